@@ -252,3 +252,76 @@ def post_sql(spark: SparkSession, records: DataFrame, queries: list[str]) -> lis
     posts.createOrReplaceTempView(POSTS_VIEW)
     spark.catalog.cacheTable(POSTS_VIEW)
     return [spark.sql(q) for q in queries]
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+_IS_OBJECT = "(coalesce(json_valid(line), false) AND json_type(line) = 'OBJECT')"
+_BLANK = "regexp_matches(line, '^\\s*$')"
+
+#: Every stored line unchanged.
+TEXT_SCAN_SQL = "SELECT batch_time, part_file, line_no, line AS value FROM archive_lines"
+
+#: The first five lines in archive order.
+HEAD_SAMPLE_SQL = """
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY batch_time, part_file, line_no) AS INTEGER) AS seq,
+         batch_time, line FROM archive_lines)
+WHERE seq <= 5
+"""
+
+#: Records parsed from the non-blank lines.
+ARCHIVE_RECORDS_SQL = f"""
+SELECT batch_time, part_file, line_no,
+  json_extract_string(j, '$.id') AS record_id,
+  json_extract_string(j, '$.createdAt') AS created_at_text,
+  json_extract_string(j, '$.text') AS text,
+  json_extract_string(j, '$.lang') AS lang,
+  TRY_CAST(json_extract_string(j, '$.user.id') AS BIGINT) AS user_id,
+  json_extract_string(j, '$.user.name') AS user_name,
+  json_extract_string(j, '$.user.screenName') AS user_screen_name,
+  json_extract_string(j, '$.user.lang') AS user_lang,
+  CASE WHEN j IS NULL THEN line END AS corrupt
+FROM (SELECT *, CASE WHEN {_IS_OBJECT} THEN line END AS j FROM archive_lines WHERE NOT {_BLANK})
+"""
+
+#: Records per author language.
+LANGUAGE_COUNTS_SQL = f"""
+SELECT user_lang AS lang, count(*) AS cnt FROM ({ARCHIVE_RECORDS_SQL}) GROUP BY user_lang
+"""
+
+#: Author languages ranked by records.
+TOP_LANGUAGES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY cnt DESC, lang ASC NULLS LAST) AS INTEGER) AS rank,
+       lang, cnt
+FROM ({LANGUAGE_COUNTS_SQL})
+"""
+
+#: Author fields of the first 1,000 records.
+POST_FIELDS_SQL = f"""
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY batch_time, part_file, line_no) AS INTEGER) AS seq,
+         user_lang AS lang, user_name AS name, text
+  FROM ({ARCHIVE_RECORDS_SQL}))
+WHERE seq <= 1000
+"""
+
+_REASON = f"""CASE WHEN {_BLANK} THEN 'empty'
+  WHEN NOT coalesce(json_valid(line), false) THEN 'not_json'
+  WHEN json_type(line) <> 'OBJECT' THEN 'not_object'
+  WHEN json_extract_string(line, '$.id') IS NULL THEN 'no_id' END"""
+
+#: Lines that are not post records, with the reason.
+ARCHIVE_QUARANTINE_SQL = f"""
+SELECT batch_time, part_file, line_no, line, reason FROM (
+  SELECT *, {_REASON} AS reason FROM archive_lines)
+WHERE reason IS NOT NULL
+"""
+
+#: The last stored line of every post id.
+COMPACT_ARCHIVE_SQL = f"""
+SELECT json_extract_string(line, '$.id') AS post_id, batch_time, part_file, line_no, line
+FROM archive_lines WHERE ({_REASON}) IS NULL
+QUALIFY row_number() OVER (PARTITION BY json_extract_string(line, '$.id')
+                           ORDER BY batch_time DESC, part_file DESC, line_no DESC) = 1
+"""

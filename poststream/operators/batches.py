@@ -138,3 +138,45 @@ def batches_within_quota(sizes: DataFrame, quota: int) -> DataFrame:
     """
     before = running_total(sizes, "batch_id", "rows", "_before", inclusive=False)
     return before.filter(F.col("_before") <= quota).drop("_before")
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+_BATCH_2S = ("CAST(floor((epoch_us(received_at) - epoch_us(TIMESTAMPTZ '2026-03-14 00:00:00+00'))"
+             " / 2000000.0) AS BIGINT)")
+
+#: Arrival batch of every post.
+MICRO_BATCHES_SQL = f"""
+SELECT post_id, received_at, batch_id,
+       TIMESTAMPTZ '2026-03-14 00:00:00+00' + batch_id * INTERVAL 2 SECOND AS batch_start
+FROM (SELECT post_id, received_at, {_BATCH_2S} AS batch_id FROM post_feed)
+"""
+
+#: Rows per batch with the running total.
+BATCH_COUNTS_SQL = f"""
+SELECT batch_id, TIMESTAMPTZ '2026-03-14 00:00:00+00' + batch_id * INTERVAL 2 SECOND AS batch_start,
+       rows, CAST(sum(rows) OVER (ORDER BY batch_id) AS BIGINT) AS running_total
+FROM (SELECT {_BATCH_2S} AS batch_id, count(*) AS rows FROM post_feed GROUP BY 1)
+"""
+
+#: The first 50 rows of every batch.
+BATCH_CAP_SQL = f"""
+SELECT batch_id, post_id, received_at, text FROM (
+  SELECT {_BATCH_2S} AS batch_id, post_id, received_at, text FROM post_feed)
+QUALIFY row_number() OVER (PARTITION BY batch_id ORDER BY received_at, post_id) <= 50
+"""
+
+#: Rows a cap of 50 keeps and drops per batch.
+BATCH_CAP_LOSS_SQL = f"""
+SELECT batch_id, rows, least(rows, 50) AS kept, rows - least(rows, 50) AS dropped
+FROM (SELECT {_BATCH_2S} AS batch_id, count(*) AS rows FROM post_feed GROUP BY 1)
+"""
+
+#: The first ten rows of every batch, numbered.
+STREAM_PREVIEW_SQL = f"""
+SELECT batch_id, CAST(seq AS INTEGER) AS seq, post_id, text FROM (
+  SELECT {_BATCH_2S} AS batch_id, post_id, text,
+         row_number() OVER (PARTITION BY {_BATCH_2S} ORDER BY received_at, post_id) AS seq
+  FROM post_feed)
+WHERE seq <= 10
+"""

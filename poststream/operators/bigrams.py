@@ -69,3 +69,23 @@ def approx_top_bigrams(posts: DataFrame, k: int = 100, error: float = 0.001) ->
         F.col("t.item").alias("gram"), F.col("t.count").cast("bigint").alias("estimate"))
     order = [F.col("estimate").desc(), F.col("gram").asc()]
     return rows.orderBy(*order).limit(k)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names). The
+# overlapping grams of a text are the pairs starting at odd positions plus
+# the pairs starting at even ones.
+
+#: The 100 most frequent character bigrams.
+TOP_BIGRAMS_SQL = """
+WITH grams AS (
+  SELECT unnest(regexp_extract_all(text, '(?s)..')) AS gram FROM post_feed WHERE length(text) >= 2
+  UNION ALL
+  SELECT unnest(regexp_extract_all(substr(text, 2), '(?s)..')) FROM post_feed WHERE length(text) >= 3
+  UNION ALL
+  SELECT text FROM post_feed WHERE length(text) = 1)
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY occurrences DESC, gram) AS INTEGER) AS rank,
+         gram, occurrences
+  FROM (SELECT gram, count(*) AS occurrences FROM grams GROUP BY gram))
+WHERE rank <= 100
+"""

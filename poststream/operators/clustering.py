@@ -326,3 +326,7 @@ def kmeans_warm_start(spark: SparkSession, posts: DataFrame, model: CenterModel,
         vectors.unpersist()
     rows = [(c, list(v), int(members[c])) for c, v in zip(model.clusters, model.centers)]
     return spark.createDataFrame(rows, "cluster int, center array<double>, members bigint")
+
+
+#: Reference SQL (DuckDB): a saved model as stored.
+SAVED_MODEL_SQL = "SELECT cluster, center, num_features FROM saved_centers"

@@ -14,3 +14,7 @@ def odd_value_filter(events: DataFrame) -> DataFrame:
     Works the same on a table and on a stream.
     """
     return events.filter(F.col("value") % 2 == 1).select("seq", "value")
+
+
+#: Reference SQL (DuckDB): events with an odd, positive remainder.
+ODD_VALUES_SQL = "SELECT seq, value FROM ring_events WHERE value % 2 = 1"

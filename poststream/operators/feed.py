@@ -92,3 +92,55 @@ def first_arrivals(posts: DataFrame, columns=("received_at", "created_at", "text
     """
     first = posts.groupBy("post_id").agg(F.min(F.struct(*columns)).alias("_first"))
     return first.select("post_id", *[F.col(f"_first.{c}").alias(c) for c in columns])
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+#: Every post's id, arrival time and text.
+POST_TEXT_SQL = "SELECT post_id, received_at, text FROM post_feed"
+
+#: Every row of the feed unchanged.
+POST_FEED_ROWS_SQL = "SELECT * FROM post_feed"
+
+#: The decimal key of every post.
+ROW_KEYS_SQL = """
+SELECT post_id, received_at, CAST(post_id AS VARCHAR) AS row_key FROM post_feed
+"""
+
+#: Text profile per author language.
+LANGUAGE_TEXT_STATS_SQL = """
+SELECT "user".lang AS lang, count(*) AS rows,
+       count(*) FILTER (WHERE text IS NULL) AS null_texts,
+       count(*) FILTER (WHERE length(text) = 0) AS empty_texts,
+       avg(length(text)) AS avg_length,
+       CAST(max(length(text)) AS INTEGER) AS max_length
+FROM post_feed GROUP BY "user".lang
+"""
+
+#: Authors ranked by distinct posts.
+TOP_AUTHORS_SQL = """
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY posts DESC, user_id) AS INTEGER) AS rank,
+         user_id, posts
+  FROM (SELECT "user".id AS user_id, count(DISTINCT post_id) AS posts
+        FROM post_feed WHERE "user".id IS NOT NULL GROUP BY "user".id))
+WHERE rank <= 100
+"""
+
+#: Running post counts per author language over the whole feed.
+LANGUAGE_COUNTS_STREAM_SQL = """
+SELECT "user".lang AS lang, count(*) AS cnt FROM post_feed GROUP BY "user".lang
+"""
+
+#: Post counts per author language and UTC hour of arrival.
+LANGUAGE_COUNTS_PER_WINDOW_SQL = """
+SELECT to_timestamp(floor(epoch(received_at) / 3600) * 3600) AS window_start,
+       "user".lang AS lang, count(*) AS cnt
+FROM post_feed GROUP BY 1, 2
+"""
+
+#: Each post id's first arrival.
+FIRST_ARRIVALS_SQL = """
+SELECT post_id, received_at, created_at, text FROM post_feed
+QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY received_at) = 1
+"""

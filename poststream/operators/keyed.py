@@ -68,3 +68,33 @@ def merge_post_writes(stored: DataFrame, writes: DataFrame) -> DataFrame:
 def rejected_writes(writes: DataFrame) -> DataFrame:
     """Writes that cannot be applied because their key is null."""
     return writes.filter(F.col("id").isNull())
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+#: The key-value table after all writes.
+KV_LATEST_SQL = """
+SELECT key, value FROM kv_writes
+QUALIFY row_number() OVER (PARTITION BY key ORDER BY write_id DESC) = 1
+"""
+
+#: The key-value table as of 2026-03-15 00:00 UTC.
+KV_AS_OF_SQL = """
+SELECT key, value, write_id FROM kv_writes
+WHERE written_at <= TIMESTAMPTZ '2026-03-15 00:00:00+00'
+QUALIFY row_number() OVER (PARTITION BY key ORDER BY write_id DESC) = 1
+"""
+
+#: The keyed post table after merging all writes.
+MERGED_POSTS_SQL = """
+SELECT id, tweet_text, written_at FROM (
+  SELECT id, tweet_text, written_at, 0 AS is_write, CAST(NULL AS BIGINT) AS write_id
+  FROM stored_posts
+  UNION ALL
+  SELECT id, tweet_text, written_at, 1, write_id FROM post_writes WHERE id IS NOT NULL)
+QUALIFY row_number() OVER (PARTITION BY id
+                           ORDER BY written_at DESC, is_write DESC, write_id DESC NULLS LAST) = 1
+"""
+
+#: Every row of the keyed post table.
+STORED_POSTS_SQL = "SELECT id, tweet_text, written_at FROM stored_posts"

@@ -193,3 +193,76 @@ def poll_counts(records: DataFrame, topic: str = "post-stream", poll_seconds: in
     start = F.timestamp_seconds(
         F.floor(F.unix_micros("timestamp") / F.lit(poll_seconds * 1_000_000)) * poll_seconds)
     return mine.groupBy(start.alias("poll_start")).agg(F.count(F.lit(1)).alias("messages"))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+#: Every record with key and value decoded.
+DECODED_RECORDS_SQL = """
+SELECT topic, "partition", "offset", "timestamp", timestampType,
+       decode(key) AS key, decode(value) AS value
+FROM topic_records
+"""
+
+#: Records at or after the archiver group's resume point.
+RESUME_FROM_OFFSETS_SQL = """
+WITH points AS (
+  SELECT topic, "partition", "offset" AS resume FROM committed_offsets
+  WHERE group_id = 'archiver'
+  QUALIFY row_number() OVER (PARTITION BY topic, "partition"
+                             ORDER BY committed_at DESC, "offset" DESC) = 1),
+records AS (SELECT DISTINCT topic, "partition", "offset", value FROM topic_records)
+SELECT r.topic, r."partition", r."offset", decode(r.value) AS value
+FROM records r LEFT JOIN points p ON r.topic = p.topic AND r."partition" = p."partition"
+WHERE p.resume IS NULL OR r."offset" >= p.resume
+"""
+
+#: Commit lag of every group on every topic partition.
+CONSUMER_LAG_SQL = """
+WITH offs AS (SELECT DISTINCT topic, "partition", "offset" FROM topic_records),
+parts AS (SELECT topic, "partition", max("offset") + 1 AS end_offset FROM offs GROUP BY 1, 2),
+groups AS (SELECT DISTINCT group_id FROM committed_offsets),
+last AS (
+  SELECT group_id, topic, "partition", "offset" AS committed_offset FROM committed_offsets
+  QUALIFY row_number() OVER (PARTITION BY group_id, topic, "partition"
+                             ORDER BY committed_at DESC, "offset" DESC) = 1)
+SELECT g.group_id, p.topic, p."partition", l.committed_offset, p.end_offset,
+       (SELECT count(*) FROM offs o WHERE o.topic = p.topic AND o."partition" = p."partition"
+          AND (l.committed_offset IS NULL OR o."offset" >= l.committed_offset)) AS pending
+FROM groups g CROSS JOIN parts p
+LEFT JOIN last l ON l.group_id = g.group_id AND l.topic = p.topic AND l."partition" = p."partition"
+"""
+
+#: Messages per one-second poll of the post-stream topic.
+POLL_COUNTS_SQL = """
+SELECT to_timestamp(floor(epoch("timestamp"))) AS poll_start, count(*) AS messages
+FROM topic_records WHERE topic = 'post-stream' GROUP BY 1
+"""
+
+_TEXT = "decode(value)"
+_OBJECT = f"(coalesce(json_valid({_TEXT}), false) AND json_type({_TEXT}) = 'OBJECT')"
+
+#: Payload kinds per topic.
+PAYLOAD_KINDS_SQL = f"""
+SELECT topic, kind, count(*) AS records FROM (
+  SELECT topic, CASE WHEN value IS NULL THEN 'null'
+                     WHEN octet_length(value) = 0 THEN 'empty'
+                     WHEN {_OBJECT} THEN 'object'
+                     WHEN regexp_matches({_TEXT}, '^[ \\t\\n\\r]*[{{\\[]') THEN 'broken'
+                     ELSE 'text' END AS kind
+  FROM topic_records)
+GROUP BY 1, 2
+"""
+
+#: The latest post per id over the post topics.
+TOPIC_KEYED_POSTS_SQL = f"""
+SELECT id, tweet_text, topic, "partition", "offset" FROM (
+  SELECT json_extract_string({_TEXT}, '$.id') AS id, {_TEXT} AS tweet_text,
+         topic, "partition", "offset", "timestamp"
+  FROM topic_records
+  WHERE topic IN ('post-stream', 'post-archive') AND {_OBJECT}
+    AND json_type({_TEXT}, '$.id') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'VARCHAR'))
+QUALIFY row_number() OVER (PARTITION BY id
+                           ORDER BY "timestamp" DESC, "offset" DESC, "partition" DESC,
+                                    topic DESC) = 1
+"""
