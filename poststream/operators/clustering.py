@@ -146,12 +146,18 @@ def nearest_center(features, model: CenterModel) -> Column:
 def assign_clusters(df: DataFrame, model: CenterModel, text_col: str = "text",
                     keep_features: bool = False) -> DataFrame:
     """Add ``cluster`` and ``sq_distance`` for the text of every row; null
-    text gives null for both."""
+    text gives null for both.
+
+    The score is produced by a one-row generator rather than a projection.
+    A later filter on the cluster then stays above it: the optimizer does not
+    copy the scoring expression into the filter, so each row is featurized
+    and scored exactly once.
+    """
     feats = featurize(df, text_col, model.num_features, "_features")
-    nearest = feats.withColumn("_nearest", nearest_center("_features", model))
-    out = (nearest.withColumn("cluster", F.col("_nearest.cluster"))
-           .withColumn("sq_distance", F.col("_nearest.sq_distance"))
-           .drop("_nearest"))
+    no_score = F.struct(F.lit(None).cast("double").alias("sq_distance"),
+                        F.lit(None).cast("int").alias("cluster"))
+    nearest = F.coalesce(nearest_center("_features", model), no_score)
+    out = feats.select("*", F.inline(F.array(nearest)))
     return out if keep_features else out.drop("_features")
 
 

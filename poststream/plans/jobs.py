@@ -24,8 +24,12 @@ from poststream.streaming import topics as topic_jobs
 from poststream.streaming.runner import await_done, read_parquet_or_empty
 
 
-def _stream(spark, base, name):
-    return read_table_stream(spark, base, name)
+def _stream(spark, base, name, spread_rows: bool = False):
+    """Stream a table. With ``spread_rows`` the rows of each micro-batch are
+    dealt over all cores before per-row scoring; the recorded tables are
+    single files, which a file source reads as one partition."""
+    stream = read_table_stream(spark, base, name)
+    return stream.repartition(spark.sparkContext.defaultParallelism) if spread_rows else stream
 
 
 def _saved_model(spark, base):
@@ -75,7 +79,7 @@ def stream_posts_to_keyed_table(spark: SparkSession, base: str) -> DataFrame:
 def score_stream_by_cluster(spark: SparkSession, base: str, cluster: int = 0) -> DataFrame:
     run = work_dir(spark, "score_stream_by_cluster")
     model = _saved_model(spark, base)
-    await_done(post_jobs.score_stream_by_cluster(_stream(spark, base, "post_feed"), model,
+    await_done(post_jobs.score_stream_by_cluster(_stream(spark, base, "post_feed", True), model,
                                                  cluster, f"{run}/out", f"{run}/cp"))
     return read_parquet_or_empty(spark, f"{run}/out",
                                  "post_id bigint, received_at timestamp, text string") \
@@ -109,7 +113,7 @@ def language_counts_per_window(spark: SparkSession, base: str) -> DataFrame:
 def cluster_counts_stream(spark: SparkSession, base: str) -> DataFrame:
     run = work_dir(spark, "cluster_counts_stream")
     table = post_jobs.counts_table(f"{run}/table", ["window_start", "cluster"], "posts")
-    await_done(post_jobs.cluster_counts_stream(_stream(spark, base, "post_feed"),
+    await_done(post_jobs.cluster_counts_stream(_stream(spark, base, "post_feed", True),
                                                _saved_model(spark, base), table, f"{run}/cp"))
     return table.scan(spark).select("window_start", "cluster", "posts")
 
