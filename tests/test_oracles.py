@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same
+from conftest import data_dir
 from poststream.operators import archive, batches, bigrams, clustering, events, feed, keyed, topics
 from poststream.plans import jobs, queries as q
 
@@ -51,3 +52,10 @@ CASES = [
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql(spark, sf001, query, sql):
     assert_same(query(spark, sf001), sf001, sql)
+
+
+@pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_matches_reference_sql_on_odd_rows(spark, query, sql):
+    """The copy of the tables with nulls, repeated rows and repeated keys."""
+    odd = data_dir("odd")
+    assert_same(query(spark, odd), odd, sql)
