@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from poststream.functions.text import NUM_FEATURES, bucket_counts, char_bigrams, gram_bucket
+from poststream.functions.text import NUM_FEATURES, char_bigrams, gram_bucket, with_bucket_counts
 
 
 def char_bigrams_of(posts: DataFrame) -> DataFrame:
@@ -21,8 +21,9 @@ def char_bigrams_of(posts: DataFrame) -> DataFrame:
 def hashed_tf(posts: DataFrame, num_features: int = NUM_FEATURES) -> DataFrame:
     """Each row's bigram counts hashed into ``num_features`` buckets, as a
     sorted list of ``(bucket, tf)`` with ``tf > 0``."""
-    return posts.select("post_id", "received_at",
-                        bucket_counts(char_bigrams("text"), num_features).alias("features"))
+    counted = with_bucket_counts(posts.select("post_id", "received_at", "text"), "text",
+                                 "features", num_features)
+    return counted.select("post_id", "received_at", "features")
 
 
 def _grams(posts: DataFrame) -> DataFrame:
@@ -31,7 +32,8 @@ def _grams(posts: DataFrame) -> DataFrame:
 
 def bigram_bucket_totals(posts: DataFrame, num_features: int = NUM_FEATURES) -> DataFrame:
     """Per bucket: gram occurrences, rows using it and distinct grams in it."""
-    feats = posts.select(F.explode(bucket_counts(char_bigrams("text"), num_features)).alias("f"))
+    counted = with_bucket_counts(posts.select("text"), "text", "features", num_features)
+    feats = counted.select(F.explode("features").alias("f"))
     load = feats.groupBy(F.col("f.bucket").alias("bucket")).agg(
         F.sum("f.tf").alias("occurrences"), F.count(F.lit(1)).alias("texts"))
     vocab = _grams(posts).distinct()

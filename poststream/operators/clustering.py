@@ -18,8 +18,8 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from poststream.functions.text import (NUM_FEATURES, bucket_counts, bucket_tokens,
-                                       char_bigrams)
+from poststream.functions.text import (NUM_FEATURES, bucket_tokens, char_bigrams,
+                                       with_bucket_counts)
 from poststream.schemas import SAVED_CENTER
 
 #: Largest model (centres times width) that is shipped to tasks as a constant.
@@ -109,7 +109,7 @@ def save_model(spark: SparkSession, model: CenterModel | DataFrame, path: str,
 def featurize(df: DataFrame, text_col: str = "text", num_features: int = NUM_FEATURES,
               out_col: str = "features") -> DataFrame:
     """Add the hashed bigram counts of ``text_col`` (null for null text)."""
-    return df.withColumn(out_col, bucket_counts(char_bigrams(text_col), num_features))
+    return with_bucket_counts(df, text_col, out_col, num_features)
 
 
 def _model_constant(model: CenterModel) -> tuple[Column, Column, Column]:
@@ -203,14 +203,18 @@ def cluster_language_mix(posts: DataFrame, model: CenterModel) -> DataFrame:
 def cluster_representatives(posts: DataFrame, model: CenterModel, n: int = 10) -> DataFrame:
     """The ``n`` distinct posts nearest to each centre.
 
-    A post counts once, from its earliest arrival. The per-cluster top-n is a
-    ranked window with a limit, which Spark evaluates partially before the
-    shuffle, so a large cluster sends only ``n`` rows per map partition.
+    A post counts once, from its earliest arrival. Rows are scored where the
+    scan left them, before any shuffle, so scoring keeps the scan's
+    parallelism; the earliest arrival per post is then a map-side combined
+    min. The per-cluster top-n is a ranked window with a limit, which Spark
+    evaluates partially before the shuffle, so a large cluster sends only
+    ``n`` rows per map partition.
     """
-    with_text = posts.filter(F.col("text").isNotNull())
-    first = with_text.groupBy("post_id").agg(
-        F.min(F.struct("received_at", "text")).alias("_first"))
-    scored = assign_clusters(first.select("post_id", F.col("_first.text").alias("text")), model)
+    with_text = posts.filter(F.col("text").isNotNull()).select("post_id", "received_at", "text")
+    scored = assign_clusters(with_text, model)
+    first = scored.groupBy("post_id").agg(
+        F.min(F.struct("received_at", "text", "cluster", "sq_distance")).alias("_f"))
+    scored = first.select("post_id", "_f.text", "_f.cluster", "_f.sq_distance")
     w = Window.partitionBy("cluster").orderBy("sq_distance", "post_id")
     ranked = scored.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= n)
     return ranked.select("cluster", F.col("rank").cast("int").alias("rank"), "post_id",
@@ -310,14 +314,22 @@ def kmeans_warm_start(spark: SparkSession, posts: DataFrame, model: CenterModel,
         for _ in range(rounds):
             scored = vectors.select(
                 "features", nearest_center("features", model)["cluster"].alias("cluster"))
-            sizes = {r["cluster"]: r["n"] for r in
-                     scored.groupBy("cluster").agg(F.count(F.lit(1)).alias("n")).collect()}
-            sums = (scored.select("cluster", F.explode("features").alias("f"))
+            # One pass per round: bucket -1 carries a count of one per vector,
+            # so the same aggregate yields cluster sizes and bucket sums.
+            counted = F.concat(F.array(F.struct(F.lit(-1).alias("bucket"),
+                                                F.lit(1).cast("bigint").alias("tf"))),
+                               F.col("features"))
+            sums = (scored.select("cluster", F.explode(counted).alias("f"))
                     .groupBy("cluster", F.col("f.bucket").alias("bucket"))
                     .agg(F.sum("f.tf").alias("mass")).collect())
+            sizes: dict[int, int] = {}
             totals: dict[int, list[float]] = {}
             for r in sums:
-                totals.setdefault(r["cluster"], [0.0] * model.num_features)[r["bucket"]] = float(r["mass"])
+                if r["bucket"] < 0:
+                    sizes[r["cluster"]] = int(r["mass"])
+                else:
+                    totals.setdefault(r["cluster"], [0.0] * model.num_features)[r["bucket"]] = \
+                        float(r["mass"])
             centers = []
             for c, old in zip(model.clusters, model.centers):
                 n = sizes.get(c, 0)

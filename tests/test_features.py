@@ -89,3 +89,11 @@ def test_approx_top_bigrams_bounds(spark, sf001, k):
     kth = sorted(exact.values(), reverse=True)[k - 1]
     listed = {r["gram"] for r in approx}
     assert all(g in listed for g, c in exact.items() if c > kth + 0.001 * n)
+
+
+def test_two_forms_of_bucket_counts_agree(spark, sf001):
+    from poststream.functions.text import with_bucket_counts
+    feed = read_table(spark, sf001, "post_feed").select("post_id", "received_at", "text")
+    one = feed.select("post_id", "received_at", bucket_counts(char_bigrams("text")).alias("f"))
+    two = with_bucket_counts(feed, "text", "f").select("post_id", "received_at", "f")
+    assert one.exceptAll(two).count() == 0 and two.exceptAll(one).count() == 0
