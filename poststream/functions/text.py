@@ -56,32 +56,38 @@ def bucket_tokens(grams, num_features: int = NUM_FEATURES) -> Column:
 _EMPTY_COUNTS = "cast(array() as array<struct<bucket:int,tf:bigint>>)"
 
 
+def _run_counts(sorted_buckets: Column) -> Column:
+    """``(bucket, tf)`` per run of equal ids in a sorted id array.
+
+    Run starts are found by zipping the array with itself shifted one place,
+    and each run's length is the distance to the next start. No lambda reads
+    an array other than its own argument, so the cost stays linear in the
+    number of grams even where the optimizer copies the expression into a
+    pushed-down filter.
+    """
+    s = sorted_buckets
+    n = F.size(s)
+    prev = F.concat(F.array(F.lit(-1)), F.slice(s, 1, F.greatest(n - 1, F.lit(0))))
+    marked = F.transform(F.arrays_zip(s.alias("b"), prev.alias("p")),
+                         lambda e, i: F.struct(i.alias("pos"), e["b"].alias("bucket"),
+                                               (e["b"] != e["p"]).alias("first")))
+    starts = F.filter(marked, lambda e: e["first"])
+    k = F.size(starts)
+    next_pos = F.concat(F.slice(F.transform(starts, lambda e: e["pos"]), 2,
+                                F.greatest(k - 1, F.lit(0))), F.array(n))
+    counts = F.zip_with(starts, next_pos, lambda a, e: F.struct(
+        a["bucket"].alias("bucket"), (e - a["pos"]).cast("bigint").alias("tf")))
+    return F.when(s.isNotNull(), F.when(n > 0, counts).otherwise(F.expr(_EMPTY_COUNTS)))
+
+
 def bucket_counts(grams, num_features: int = NUM_FEATURES) -> Column:
     """Term counts of hashed grams: ``array<struct<bucket:int, tf:bigint>>``.
 
     Buckets are sorted ascending and only buckets with a count above zero
-    appear. The counts are built in one pass over the sorted bucket ids of
-    each row, so the cost per row is n log n in its number of grams.
+    appear; a null gram list gives null. The cost per row is n log n in its
+    number of grams.
     """
-    sorted_buckets = F.array_sort(gram_buckets(grams, num_features))
-    start = F.expr(f"named_struct('out', {_EMPTY_COUNTS}, 'cur', -1, 'n', 0L)")
-
-    def flush(acc):
-        return F.concat(acc["out"], F.array(F.struct(
-            acc["cur"].alias("bucket"), acc["n"].alias("tf"))))
-
-    def step(acc, b):
-        return (F.when(b == acc["cur"], F.struct(acc["out"].alias("out"), acc["cur"].alias("cur"),
-                                                 (acc["n"] + 1).alias("n")))
-                .when(acc["n"] == 0, F.struct(acc["out"].alias("out"), b.alias("cur"),
-                                              F.lit(1).cast("bigint").alias("n")))
-                .otherwise(F.struct(flush(acc).alias("out"), b.alias("cur"),
-                                    F.lit(1).cast("bigint").alias("n"))))
-
-    def finish(acc):
-        return F.when(acc["n"] == 0, acc["out"]).otherwise(flush(acc))
-
-    return F.aggregate(sorted_buckets, start, step, finish)
+    return _run_counts(F.array_sort(gram_buckets(grams, num_features)))
 
 
 def code_points(text) -> Column:
@@ -91,23 +97,13 @@ def code_points(text) -> Column:
 
 def with_bucket_counts(df: DataFrame, text_col: str = "text", out_col: str = "features",
                        num_features: int = NUM_FEATURES) -> DataFrame:
-    """Add the term counts of :func:`bucket_counts` as ``out_col``.
+    """Add the term counts of :func:`bucket_counts` of ``text_col``'s
+    bigrams as ``out_col``.
 
-    The same counts, computed in three projections: the sorted bucket ids
-    are materialized once, the ends of runs of equal ids are found by
-    comparing neighbours, and each run becomes one ``(bucket, tf)``. This
-    avoids building a struct per gram and runs about twice as fast as the
-    single-expression form.
+    The sorted bucket ids are materialized in their own projection first, so
+    the regex and the hash run once per row however often the later steps
+    read them.
     """
-    b, e = "_sorted_buckets", "_run_ends"
+    b = "_sorted_buckets"
     ids = df.withColumn(b, F.array_sort(gram_buckets(char_bigrams(text_col), num_features)))
-    n = F.size(F.col(b))
-    ends = F.filter(F.sequence(F.lit(1), F.greatest(n, F.lit(1))),
-                    lambda i: (i == n) | (F.try_element_at(F.col(b), i)
-                                          != F.try_element_at(F.col(b), i + 1)))
-    runs = ids.withColumn(e, F.when(n > 0, ends).otherwise(F.array().cast("array<int>")))
-    counts = F.transform(F.col(e), lambda end, j: F.struct(
-        F.element_at(F.col(b), end).alias("bucket"),
-        (end - F.when(j == 0, F.lit(0)).otherwise(F.element_at(F.col(e), j)))
-        .cast("bigint").alias("tf")))
-    return runs.withColumn(out_col, F.when(F.col(b).isNotNull(), counts)).drop(b, e)
+    return ids.withColumn(out_col, _run_counts(F.col(b))).drop(b)

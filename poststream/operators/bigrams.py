@@ -31,17 +31,34 @@ def _grams(posts: DataFrame) -> DataFrame:
 
 
 def bigram_bucket_totals(posts: DataFrame, num_features: int = NUM_FEATURES) -> DataFrame:
-    """Per bucket: gram occurrences, rows using it and distinct grams in it."""
-    counted = with_bucket_counts(posts.select("text"), "text", "features", num_features)
-    feats = counted.select(F.explode("features").alias("f"))
-    load = feats.groupBy(F.col("f.bucket").alias("bucket")).agg(
-        F.sum("f.tf").alias("occurrences"), F.count(F.lit(1)).alias("texts"))
-    vocab = _grams(posts).distinct()
-    spread = vocab.groupBy(gram_bucket("gram", num_features).alias("bucket")).agg(
-        F.count(F.lit(1)).alias("distinct_grams"))
-    return load.join(spread, "bucket").select(
-        F.col("bucket").cast("int").alias("bucket"), F.col("occurrences").cast("bigint"),
-        "texts", "distinct_grams")
+    """Per bucket: gram occurrences, rows using it and distinct grams in it.
+
+    One scan and one generator feed one aggregate: every row emits each of
+    its grams (for occurrences and distinct grams) and each distinct bucket
+    it uses (for the row count). The aggregate combines map-side, so a
+    partition ships one row per distinct gram or bucket; a second, tiny
+    aggregate folds grams into their buckets. There is no join, so no
+    inferred filter can be copied below the featurizer.
+    """
+    grams = posts.select(char_bigrams("text").alias("g"))
+    as_gram = F.transform("g", lambda x: F.struct(x.alias("gram"),
+                                                  F.lit(None).cast("int").alias("bucket")))
+    as_bucket = F.transform(
+        F.array_distinct(F.transform("g", lambda x: gram_bucket(x, num_features))),
+        lambda b: F.struct(F.lit(None).cast("string").alias("gram"), b.alias("bucket")))
+    tagged = grams.select(F.explode(F.concat(as_gram, as_bucket)).alias("t")).select("t.*")
+    counted = tagged.groupBy("gram", "bucket").agg(F.count(F.lit(1)).alias("n"))
+    is_gram = F.col("gram").isNotNull()
+    folded = counted.select(
+        F.coalesce(F.col("bucket"), gram_bucket("gram", num_features)).alias("bucket"),
+        F.when(is_gram, F.col("n")).otherwise(F.lit(0)).alias("occurrences"),
+        F.when(is_gram, F.lit(0)).otherwise(F.col("n")).alias("texts"),
+        F.when(is_gram, F.lit(1)).otherwise(F.lit(0)).alias("distinct_grams"))
+    return folded.groupBy("bucket").agg(
+        F.sum("occurrences").cast("bigint").alias("occurrences"),
+        F.sum("texts").cast("bigint").alias("texts"),
+        F.sum("distinct_grams").cast("bigint").alias("distinct_grams")).select(
+        F.col("bucket").cast("int").alias("bucket"), "occurrences", "texts", "distinct_grams")
 
 
 def top_bigrams(posts: DataFrame, k: int = 100) -> DataFrame:
