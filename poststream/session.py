@@ -35,8 +35,9 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     It is the cluster's ``spark.checkpoint.dir``. When the setting is absent
-    and Spark runs in local mode, a fresh temporary folder is created and
-    recorded in the session; on a cluster the setting is required, because a
+    and Spark runs in local mode, the context's checkpoint folder is used, or
+    a fresh temporary folder is created and made the context's checkpoint
+    folder; on a cluster the setting is required, because a
     machine-local folder would not survive the loss of an executor.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
@@ -48,7 +49,6 @@ def shared_root(spark: SparkSession) -> str:
             raise RuntimeError(
                 "spark.checkpoint.dir must name a shared folder on a cluster")
         root = tempfile.mkdtemp(prefix="poststream-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

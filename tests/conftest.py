@@ -21,8 +21,9 @@ def data_dir(scale: str) -> str:
 def spark():
     conf = {"spark.sql.shuffle.partitions": "8", "spark.default.parallelism": "8"}
     session = build_session("poststream-tests", master="local[8]", conf=conf)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="poststream-tests-"))
+    if not (session.conf.get("spark.checkpoint.dir", None)
+                or session.sparkContext.getCheckpointDir()):
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="poststream-tests-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
