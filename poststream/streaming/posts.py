@@ -84,7 +84,10 @@ class ArchiveCollector:
                         .join(carried, "batch_id", "left_semi")
                         .select("batch_id", F.col("value").alias("line")).checkpoint())
             lines = lines.unionByName(previous)
-        (lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        # Rebalancing on the batch id spreads the folders over tasks; adaptive
+        # execution splits a batch too large for one task into several files.
+        (lines.hint("rebalance", "batch_id")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").text(self.archive_dir))
         self.ledger.record(allowed, epoch_id)
         written = allowed.agg(F.sum("rows").alias("n")).first()["n"] or 0

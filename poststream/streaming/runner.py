@@ -33,7 +33,18 @@ def await_done(query: StreamingQuery, timeout_seconds: float | None = None) -> N
 
 
 def path_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
-    """Whether a dataset of format ``fmt`` can be read at ``path``."""
+    """Whether a dataset of format ``fmt`` can be read at ``path``.
+
+    A missing path is found with one file-system call. A text dataset
+    needs nothing more; for other formats the folder must also hold data
+    files, which is checked by resolving the schema (a listing).
+    """
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    if not hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath):
+        return False
+    if fmt == "text":
+        return True
     try:
         spark.read.format(fmt).load(path).schema
         return True
