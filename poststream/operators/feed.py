@@ -94,6 +94,91 @@ def first_arrivals(posts: DataFrame, columns=("received_at", "created_at", "text
     return first.select("post_id", *[F.col(f"_first.{c}").alias(c) for c in columns])
 
 
+# ------------------------------------------------- clients, tags, bursts --
+
+# A posting client is written as an HTML anchor; its name is the anchor text.
+_ANCHOR_TEXT = r"^\s*<a\b[^>]*>(.*?)</a>\s*$"
+
+# A hashtag: "#" and then letters, combining marks, digits or underscores.
+_HASHTAG = r"#([\p{L}\p{M}\p{N}_]+)"
+
+
+def client_name(source) -> "F.Column":
+    """The posting client's name: the text of the anchor when ``source`` is
+    one HTML anchor, otherwise ``source`` as stored; null stays null."""
+    src = F.col(source) if isinstance(source, str) else source
+    return F.when(src.rlike(_ANCHOR_TEXT), F.regexp_extract(src, _ANCHOR_TEXT, 1)).otherwise(src)
+
+
+def source_client_counts(posts: DataFrame) -> DataFrame:
+    """Rows and distinct authors per posting client; null sources form a
+    group of their own.
+
+    Clients with the same name but different links (one client, several
+    download pages) fall in one group. Both counts combine map-side: the
+    distinct count is an aggregate on ``(client, author)`` first, so a
+    client used by one prolific account ships one row per map partition.
+    """
+    return posts.groupBy(client_name("source").alias("client")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("user.id").alias("authors"))
+
+
+def hashtag_counts(posts: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` most used hashtags per author language.
+
+    Tags are lower-cased; a post counts once per tag however often it
+    repeats it, and a post delivered twice counts once (distinct post ids).
+    Per (language, tag) the post ids are de-duplicated by an aggregate on
+    the composite key, so no language or tag lands in one task; the top
+    ``k`` per language is a ranked window with a limit that Spark applies
+    partially before its shuffle. Ties go to the tag in code-point order.
+    """
+    tags = F.array_distinct(F.transform(F.regexp_extract_all(F.col("text"), F.lit(_HASHTAG), 1),
+                                        lambda t: F.lower(t)))
+    used = (posts.filter(F.col("text").contains("#"))
+            .select(author_lang(posts).alias("lang"), "post_id",
+                    F.explode(tags).alias("hashtag")))
+    counts = used.groupBy("lang", "hashtag").agg(F.count_distinct("post_id").alias("posts"))
+    w = Window.partitionBy("lang").orderBy(F.col("posts").desc(), F.col("hashtag").asc())
+    ranked = counts.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+    return ranked.select("lang", F.col("rank").cast("int").alias("rank"), "hashtag", "posts")
+
+
+def burst_accounts(posts: DataFrame, window_seconds: int = 2, min_posts: int = 20) -> DataFrame:
+    """Accounts that deliver at least ``min_posts`` rows within
+    ``window_seconds`` of arrival time: the automated senders.
+
+    For every row the trailing window ``[received_at - window_seconds,
+    received_at]`` of its author is counted. Rows are cut into time slices
+    of ``window_seconds``; a window touches only its own slice and the one
+    before, so each row is also copied into the next slice and the count is
+    a range window partitioned by (author, slice). A prolific account is
+    thus spread over its slices instead of one task, and no pair of rows is
+    ever formed. Output per bursting account: all its rows, the rows whose
+    trailing window reaches ``min_posts`` and the largest window count.
+    """
+    span = window_seconds * 1_000_000
+    authored = posts.filter(F.col("user.id").isNotNull()).select(
+        F.col("user.id").alias("user_id"), F.col("user.screen_name").alias("screen_name"),
+        F.unix_micros("received_at").alias("t"))
+    slice_ = F.floor(F.col("t") / F.lit(span))
+    copies = authored.select(
+        "user_id", "screen_name", "t",
+        F.explode(F.array(
+            F.struct(slice_.alias("slice"), F.lit(True).alias("own")),
+            F.struct((slice_ + 1).alias("slice"), F.lit(False).alias("own")))).alias("c"))
+    w = (Window.partitionBy("user_id", "c.slice").orderBy("t")
+         .rangeBetween(-span, Window.currentRow))
+    counted = copies.withColumn("in_window", F.count(F.lit(1)).over(w)).filter(F.col("c.own"))
+    per_account = counted.groupBy("user_id").agg(
+        F.max("screen_name").alias("screen_name"),
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("in_window") >= min_posts).alias("burst_rows"),
+        F.max("in_window").alias("max_in_window"))
+    return per_account.filter(F.col("burst_rows") > 0)
+
+
 # Reference SQL (DuckDB, tables registered as views under their names).
 
 #: Every post's id, arrival time and text.
@@ -144,3 +229,37 @@ FIRST_ARRIVALS_SQL = """
 SELECT post_id, received_at, created_at, text FROM post_feed
 QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY received_at) = 1
 """
+
+#: Rows and distinct authors per posting client.
+SOURCE_CLIENT_COUNTS_SQL = r"""
+SELECT CASE WHEN regexp_matches(source, '^\s*<a\b[^>]*>(.*?)</a>\s*$')
+            THEN regexp_extract(source, '^\s*<a\b[^>]*>(.*?)</a>\s*$', 1) ELSE source END AS client,
+       count(*) AS rows, count(DISTINCT "user".id) AS authors
+FROM post_feed GROUP BY 1
+"""
+
+#: The ten most used hashtags per author language.
+HASHTAG_COUNTS_SQL = r"""
+WITH used AS (
+  SELECT DISTINCT "user".lang AS lang, post_id, lower(t.tag) AS hashtag
+  FROM post_feed, unnest(regexp_extract_all(text, '#([\p{L}\p{M}\p{N}_]+)', 1)) AS t(tag)
+  WHERE text LIKE '%#%'),
+counts AS (SELECT lang, hashtag, count(DISTINCT post_id) AS posts FROM used GROUP BY lang, hashtag)
+SELECT lang, CAST(rank AS INTEGER) AS rank, hashtag, posts FROM (
+  SELECT *, row_number() OVER (PARTITION BY lang ORDER BY posts DESC, hashtag) AS rank FROM counts)
+WHERE rank <= 10
+"""
+
+#: Accounts with at least 20 rows inside some 2-second trailing window.
+BURST_ACCOUNTS_SQL = """
+WITH a AS (SELECT "user".id AS user_id, "user".screen_name AS screen_name, received_at
+           FROM post_feed WHERE "user".id IS NOT NULL),
+w AS (SELECT x.user_id, x.screen_name, x.received_at,
+             (SELECT count(*) FROM a y WHERE y.user_id = x.user_id
+                AND y.received_at BETWEEN x.received_at - INTERVAL 2 SECOND AND x.received_at)
+             AS in_window
+      FROM a x)
+SELECT user_id, max(screen_name) AS screen_name, count(*) AS rows,
+       count(*) FILTER (WHERE in_window >= 20) AS burst_rows, max(in_window) AS max_in_window
+FROM w GROUP BY user_id HAVING count(*) FILTER (WHERE in_window >= 20) > 0
+"""

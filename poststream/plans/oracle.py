@@ -20,6 +20,9 @@ ORACLE_SQL: dict[str, str] = {
     "top_authors": feed.TOP_AUTHORS_SQL,
     "language_text_stats": feed.LANGUAGE_TEXT_STATS_SQL,
     "row_keys": feed.ROW_KEYS_SQL,
+    "source_client_counts": feed.SOURCE_CLIENT_COUNTS_SQL,
+    "hashtag_counts": feed.HASHTAG_COUNTS_SQL,
+    "burst_accounts": feed.BURST_ACCOUNTS_SQL,
     "dedupe_redelivered_posts": feed.FIRST_ARRIVALS_SQL,
     "language_counts_stream": feed.LANGUAGE_COUNTS_STREAM_SQL,
     "language_counts_per_window": feed.LANGUAGE_COUNTS_PER_WINDOW_SQL,

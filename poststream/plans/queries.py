@@ -110,6 +110,18 @@ def top_authors(spark: SparkSession, base: str) -> DataFrame:
     return feed.top_authors(_feed(spark, base), 100)
 
 
+def source_client_counts(spark: SparkSession, base: str) -> DataFrame:
+    return feed.source_client_counts(_feed(spark, base))
+
+
+def hashtag_counts(spark: SparkSession, base: str) -> DataFrame:
+    return feed.hashtag_counts(_feed_texts(spark, base), 10)
+
+
+def burst_accounts(spark: SparkSession, base: str) -> DataFrame:
+    return feed.burst_accounts(_feed(spark, base), 2, 20)
+
+
 def approx_distinct_authors_by_language(spark: SparkSession, base: str) -> DataFrame:
     return feed.approx_distinct_authors_by_language(_feed(spark, base))
 

@@ -23,6 +23,9 @@ CASES = [
     (q.top_authors, feed.TOP_AUTHORS_SQL),
     (q.language_text_stats, feed.LANGUAGE_TEXT_STATS_SQL),
     (q.row_keys, feed.ROW_KEYS_SQL),
+    (q.source_client_counts, feed.SOURCE_CLIENT_COUNTS_SQL),
+    (q.hashtag_counts, feed.HASHTAG_COUNTS_SQL),
+    (q.burst_accounts, feed.BURST_ACCOUNTS_SQL),
     (jobs.dedupe_redelivered_posts, feed.FIRST_ARRIVALS_SQL),
     (jobs.language_counts_stream, feed.LANGUAGE_COUNTS_STREAM_SQL),
     (jobs.language_counts_per_window, feed.LANGUAGE_COUNTS_PER_WINDOW_SQL),
