@@ -4,7 +4,8 @@ Each statement runs on DuckDB with the tables registered as views under
 their names and states exactly what the query of that name returns.
 """
 
-from poststream.operators import archive, batches, bigrams, clustering, events, feed, keyed, topics
+from poststream.operators import (archive, batches, bigrams, clustering, events, feed, keyed,
+                                  replies, topics)
 
 ORACLE_SQL: dict[str, str] = {
     "post_stream": feed.POST_FEED_ROWS_SQL,
@@ -23,6 +24,7 @@ ORACLE_SQL: dict[str, str] = {
     "source_client_counts": feed.SOURCE_CLIENT_COUNTS_SQL,
     "hashtag_counts": feed.HASHTAG_COUNTS_SQL,
     "burst_accounts": feed.BURST_ACCOUNTS_SQL,
+    "reply_depth": replies.REPLY_DEPTH_SQL,
     "dedupe_redelivered_posts": feed.FIRST_ARRIVALS_SQL,
     "language_counts_stream": feed.LANGUAGE_COUNTS_STREAM_SQL,
     "language_counts_per_window": feed.LANGUAGE_COUNTS_PER_WINDOW_SQL,

@@ -11,7 +11,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from poststream.operators import archive, batches, bigrams, clustering, events, feed, keyed, topics
+from poststream.operators import (archive, batches, bigrams, clustering, events, feed, keyed,
+                                  replies, topics)
 from poststream.sources.tables import read_table, spread
 
 #: Default moment of the key-value time travel.
@@ -122,6 +123,10 @@ def burst_accounts(spark: SparkSession, base: str) -> DataFrame:
     return feed.burst_accounts(_feed(spark, base), 2, 20)
 
 
+def reply_depth(spark: SparkSession, base: str) -> DataFrame:
+    return replies.reply_depth(_feed(spark, base))
+
+
 def approx_distinct_authors_by_language(spark: SparkSession, base: str) -> DataFrame:
     return feed.approx_distinct_authors_by_language(_feed(spark, base))
 

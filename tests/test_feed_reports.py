@@ -80,3 +80,49 @@ def test_hashtags_count_posts_once(spark):
                    ("en", "x_1"): (3, 1), (None, "solo"): (1, 1)}
     top1 = feed.hashtag_counts(df, 1).filter(F.col("lang") == "en").collect()
     assert [(r["hashtag"], r["posts"]) for r in top1] == [("spark", 2)]
+
+
+def brute_force_depths(links):
+    out = {}
+    for pid in links:
+        seen, cur, hops = {pid}, pid, 0
+        while True:
+            parent = links[cur]
+            if parent is None:
+                out[pid] = (hops, cur, True)
+                break
+            hops += 1
+            if parent not in links:
+                out[pid] = (hops, parent, False)
+                break
+            if parent in seen:
+                out[pid] = (None, None, None)
+                break
+            seen.add(parent)
+            cur = parent
+    return out
+
+
+def test_reply_depth_matches_brute_force(spark):
+    from poststream.operators import replies
+    # Made-up reply links: a chain of 9, a reply into a missing post, a post
+    # answering itself, a two-post cycle with a reply hanging off it, and a
+    # post with many replies.
+    links = {1: None}
+    for i in range(2, 10):
+        links[i] = i - 1
+    links.update({20: 999, 21: 20, 30: 30, 40: 41, 41: 40, 42: 41})
+    links.update({100 + i: 1 for i in range(30)})
+    rows = [_row(pid, i % 7, 1) + () for i, pid in enumerate(links)]
+    rows = [(pid, ts, None, None, None) for pid, ts, *_ in rows]
+    rows += rows[:3]  # copies of the first rows
+    df = spark.createDataFrame(rows, "post_id bigint, received_at timestamp, text string, "
+                                     "source string, user string") \
+        .withColumn("reply_to_post_id", F.lit(None).cast("bigint"))
+    mapping = spark.createDataFrame([(k, v) for k, v in links.items()],
+                                    "post_id bigint, parent bigint")
+    df = df.drop("reply_to_post_id").join(mapping, "post_id") \
+        .withColumnRenamed("parent", "reply_to_post_id")
+    got = {r["post_id"]: (r["depth"], r["root_post_id"], r["root_in_table"])
+           for r in replies.reply_depth(df).collect()}
+    assert got == brute_force_depths(links)

@@ -6,7 +6,8 @@ import pytest
 
 from compare import assert_same
 from conftest import data_dir
-from poststream.operators import archive, batches, bigrams, clustering, events, feed, keyed, topics
+from poststream.operators import (archive, batches, bigrams, clustering, events, feed, keyed,
+                                  replies, topics)
 from poststream.plans import jobs, queries as q
 
 CASES = [
@@ -26,6 +27,7 @@ CASES = [
     (q.source_client_counts, feed.SOURCE_CLIENT_COUNTS_SQL),
     (q.hashtag_counts, feed.HASHTAG_COUNTS_SQL),
     (q.burst_accounts, feed.BURST_ACCOUNTS_SQL),
+    (q.reply_depth, replies.REPLY_DEPTH_SQL),
     (jobs.dedupe_redelivered_posts, feed.FIRST_ARRIVALS_SQL),
     (jobs.language_counts_stream, feed.LANGUAGE_COUNTS_STREAM_SQL),
     (jobs.language_counts_per_window, feed.LANGUAGE_COUNTS_PER_WINDOW_SQL),
