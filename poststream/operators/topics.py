@@ -151,15 +151,38 @@ def resume_from_offsets(records: DataFrame, commits: DataFrame, group: str) -> D
     return todo.select(*IDENTITY, jsonx.utf8_text("value").alias("value"))
 
 
+def _expand(groups: DataFrame, partitions: DataFrame) -> DataFrame:
+    """Every (group, partition) pair, the rows of ``partitions`` carrying a
+    ``group_id``.
+
+    Both sides are dimensions, but either may be the larger. Groups, when
+    at most :data:`MAX_GROUPS`, are inlined as a literal array and exploded
+    against the partitions, which stay distributed; otherwise the
+    partitions, checked against the same bound, are inlined and exploded
+    against the groups. No join of the two is planned and nothing larger
+    than the bound reaches the driver.
+    """
+    ids = [r["group_id"] for r in groups.limit(MAX_GROUPS + 1).collect()]
+    if not ids:
+        return partitions.withColumn("group_id", F.lit(None).cast("string")).filter(F.lit(False))
+    if len(ids) <= MAX_GROUPS:
+        return partitions.withColumn("group_id", F.explode(F.array(*[F.lit(g) for g in ids])))
+    rows = partitions.limit(MAX_GROUPS + 1).collect()
+    if len(rows) > MAX_GROUPS:
+        raise ValueError("both consumer groups and topic partitions exceed the expansion bound")
+    cols = partitions.columns
+    inline = F.array(*[F.struct(*[F.lit(r[c]).alias(c) for c in cols]) for r in rows])
+    return groups.select("group_id", F.explode(inline).alias("_p")).select("_p.*", "group_id")
+
+
 def consumer_lag(spark: SparkSession, records: DataFrame, commits: DataFrame) -> DataFrame:
     """For every consumer group and topic partition: last commit, log end and
     the number of distinct offsets at or after the commit.
 
     Partition facts are aggregated once. Pending counts join the distinct
     offsets with the (small) table of last commits per partition and count
-    map-side, so no partition's offsets are gathered in one task. Groups are
-    a small dimension; their number is checked before they are expanded
-    against the partitions.
+    map-side, so no partition's offsets are gathered in one task. Every
+    group is paired with every partition (see :func:`_expand`).
     """
     offsets = records.select("topic", "partition", "offset").distinct()
     partitions = offsets.groupBy("topic", "partition").agg(
@@ -171,13 +194,8 @@ def consumer_lag(spark: SparkSession, records: DataFrame, commits: DataFrame) ->
                .filter(F.col("offset") >= F.col("committed_offset"))
                .groupBy("group_id", "topic", "partition")
                .agg(F.count(F.lit(1)).alias("_pending")))
-    groups = [r["group_id"] for r in commits.select("group_id").distinct().limit(MAX_GROUPS + 1).collect()]
-    if len(groups) > MAX_GROUPS:
-        raise ValueError("too many consumer groups to expand")
-    grid = partitions.withColumn("group_id", F.explode(F.array(*[F.lit(g) for g in groups]))
-                                 if groups else F.lit(None).cast("string"))
-    if not groups:
-        grid = grid.filter(F.lit(False))
+    groups = commits.select("group_id").distinct()
+    grid = _expand(groups, partitions)
     out = (grid.join(last, ["group_id", "topic", "partition"], "left")
            .join(pending, ["group_id", "topic", "partition"], "left"))
     return out.select(

@@ -126,3 +126,20 @@ def test_reply_depth_matches_brute_force(spark):
     got = {r["post_id"]: (r["depth"], r["root_post_id"], r["root_in_table"])
            for r in replies.reply_depth(df).collect()}
     assert got == brute_force_depths(links)
+
+
+def test_group_partition_expansion_either_way(spark, monkeypatch):
+    from poststream.operators import topics
+    groups = spark.createDataFrame([("g1",), ("g2",), ("g3",)], "group_id string")
+    parts = spark.createDataFrame([("t", 0, 10), ("t", 1, 20)],
+                                  "topic string, partition int, end_offset bigint")
+    want = sorted((g, p) for g in ("g1", "g2", "g3") for p in (0, 1))
+    for bound in (100, 2):  # groups inlined; then partitions inlined
+        monkeypatch.setattr(topics, "MAX_GROUPS", bound)
+        got = topics._expand(groups, parts).collect()
+        assert sorted((r["group_id"], r["partition"]) for r in got) == want
+        assert all(r["end_offset"] == (10 if r["partition"] == 0 else 20) for r in got)
+    monkeypatch.setattr(topics, "MAX_GROUPS", 1)
+    import pytest
+    with pytest.raises(ValueError):
+        topics._expand(groups, parts)
