@@ -8,7 +8,9 @@ import uuid
 from pyspark.sql import SparkSession
 
 #: Settings every job expects: UTC wall clock, adaptive execution with skew
-#: handling, and no web UI.
+#: handling, no web UI, and streaming state kept in RocksDB (on local disk,
+#: with changelog checkpoints to the checkpoint folder) rather than on the
+#: JVM heap, since the first-arrival state of a feed grows with every post id.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -17,6 +19,9 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.streaming.stopGracefullyOnShutdown": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
