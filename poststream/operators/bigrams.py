@@ -108,3 +108,11 @@ SELECT * FROM (
   FROM (SELECT gram, count(*) AS occurrences FROM grams GROUP BY gram))
 WHERE rank <= 100
 """
+
+#: Every row's overlapping grams, taken by code-point position.
+CHAR_BIGRAMS_SQL = """
+SELECT post_id, received_at,
+       CASE WHEN length(text) = 1 THEN [text]
+            ELSE list_transform(range(1, length(text)), lambda i: substr(text, i, 2)) END AS bigrams
+FROM post_feed
+"""

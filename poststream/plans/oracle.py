@@ -34,6 +34,7 @@ ORACLE_SQL: dict[str, str] = {
     "batch_cap_loss": batches.BATCH_CAP_LOSS_SQL,
     "stream_preview": batches.STREAM_PREVIEW_SQL,
     "top_bigrams": bigrams.TOP_BIGRAMS_SQL,
+    "char_bigrams": bigrams.CHAR_BIGRAMS_SQL,
     "model_save": clustering.SAVED_MODEL_SQL,
     "model_load": clustering.SAVED_MODEL_SQL,
     "kv_upsert_and_scan": keyed.KV_LATEST_SQL,

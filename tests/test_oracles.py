@@ -37,6 +37,7 @@ CASES = [
     (q.batch_cap_loss, batches.BATCH_CAP_LOSS_SQL),
     (q.stream_preview, batches.STREAM_PREVIEW_SQL),
     (q.top_bigrams, bigrams.TOP_BIGRAMS_SQL),
+    (q.char_bigrams, bigrams.CHAR_BIGRAMS_SQL),
     (jobs.model_save, clustering.SAVED_MODEL_SQL),
     (jobs.model_load, clustering.SAVED_MODEL_SQL),
     (jobs.kv_upsert_and_scan, keyed.KV_LATEST_SQL),
