@@ -35,6 +35,8 @@ ORACLE_SQL: dict[str, str] = {
     "stream_preview": batches.STREAM_PREVIEW_SQL,
     "top_bigrams": bigrams.TOP_BIGRAMS_SQL,
     "char_bigrams": bigrams.CHAR_BIGRAMS_SQL,
+    "hashed_tf": bigrams.HASHED_TF_SQL,
+    "bigram_bucket_totals": bigrams.BIGRAM_BUCKET_TOTALS_SQL,
     "model_save": clustering.SAVED_MODEL_SQL,
     "model_load": clustering.SAVED_MODEL_SQL,
     "kv_upsert_and_scan": keyed.KV_LATEST_SQL,

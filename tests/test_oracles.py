@@ -38,6 +38,8 @@ CASES = [
     (q.stream_preview, batches.STREAM_PREVIEW_SQL),
     (q.top_bigrams, bigrams.TOP_BIGRAMS_SQL),
     (q.char_bigrams, bigrams.CHAR_BIGRAMS_SQL),
+    (q.hashed_tf, bigrams.HASHED_TF_SQL),
+    (q.bigram_bucket_totals, bigrams.BIGRAM_BUCKET_TOTALS_SQL),
     (jobs.model_save, clustering.SAVED_MODEL_SQL),
     (jobs.model_load, clustering.SAVED_MODEL_SQL),
     (jobs.kv_upsert_and_scan, keyed.KV_LATEST_SQL),
