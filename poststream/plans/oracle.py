@@ -38,6 +38,8 @@ ORACLE_SQL: dict[str, str] = {
     "hashed_tf": bigrams.HASHED_TF_SQL,
     "bigram_bucket_totals": bigrams.BIGRAM_BUCKET_TOTALS_SQL,
     "model_save": clustering.SAVED_MODEL_SQL,
+    "cluster_assign": clustering.CLUSTER_ASSIGN_SQL,
+    "cluster_sizes": clustering.CLUSTER_SIZES_SQL,
     "model_load": clustering.SAVED_MODEL_SQL,
     "kv_upsert_and_scan": keyed.KV_LATEST_SQL,
     "kv_as_of": keyed.KV_AS_OF_SQL,

@@ -41,6 +41,8 @@ CASES = [
     (q.hashed_tf, bigrams.HASHED_TF_SQL),
     (q.bigram_bucket_totals, bigrams.BIGRAM_BUCKET_TOTALS_SQL),
     (jobs.model_save, clustering.SAVED_MODEL_SQL),
+    (q.cluster_assign, clustering.CLUSTER_ASSIGN_SQL),
+    (q.cluster_sizes, clustering.CLUSTER_SIZES_SQL),
     (jobs.model_load, clustering.SAVED_MODEL_SQL),
     (jobs.kv_upsert_and_scan, keyed.KV_LATEST_SQL),
     (q.kv_as_of, keyed.KV_AS_OF_SQL),
