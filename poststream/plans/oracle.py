@@ -40,6 +40,8 @@ ORACLE_SQL: dict[str, str] = {
     "model_save": clustering.SAVED_MODEL_SQL,
     "cluster_assign": clustering.CLUSTER_ASSIGN_SQL,
     "cluster_sizes": clustering.CLUSTER_SIZES_SQL,
+    "cluster_cost": clustering.CLUSTER_COST_SQL,
+    "cluster_language_mix": clustering.CLUSTER_LANGUAGE_MIX_SQL,
     "model_load": clustering.SAVED_MODEL_SQL,
     "kv_upsert_and_scan": keyed.KV_LATEST_SQL,
     "kv_as_of": keyed.KV_AS_OF_SQL,
