@@ -42,6 +42,8 @@ ORACLE_SQL: dict[str, str] = {
     "cluster_sizes": clustering.CLUSTER_SIZES_SQL,
     "cluster_cost": clustering.CLUSTER_COST_SQL,
     "cluster_language_mix": clustering.CLUSTER_LANGUAGE_MIX_SQL,
+    "cluster_examples": clustering.CLUSTER_EXAMPLES_SQL,
+    "cluster_representatives": clustering.CLUSTER_REPRESENTATIVES_SQL,
     "model_load": clustering.SAVED_MODEL_SQL,
     "kv_upsert_and_scan": keyed.KV_LATEST_SQL,
     "kv_as_of": keyed.KV_AS_OF_SQL,

@@ -45,6 +45,8 @@ CASES = [
     (q.cluster_sizes, clustering.CLUSTER_SIZES_SQL),
     (q.cluster_cost, clustering.CLUSTER_COST_SQL),
     (q.cluster_language_mix, clustering.CLUSTER_LANGUAGE_MIX_SQL),
+    (q.cluster_examples, clustering.CLUSTER_EXAMPLES_SQL),
+    (q.cluster_representatives, clustering.CLUSTER_REPRESENTATIVES_SQL),
     (jobs.model_load, clustering.SAVED_MODEL_SQL),
     (jobs.kv_upsert_and_scan, keyed.KV_LATEST_SQL),
     (q.kv_as_of, keyed.KV_AS_OF_SQL),
