@@ -44,6 +44,8 @@ ORACLE_SQL: dict[str, str] = {
     "cluster_language_mix": clustering.CLUSTER_LANGUAGE_MIX_SQL,
     "cluster_examples": clustering.CLUSTER_EXAMPLES_SQL,
     "cluster_representatives": clustering.CLUSTER_REPRESENTATIVES_SQL,
+    "score_stream_by_cluster": clustering.CLUSTER_ZERO_ROWS_SQL,
+    "cluster_counts_stream": clustering.CLUSTER_COUNTS_PER_HOUR_SQL,
     "model_load": clustering.SAVED_MODEL_SQL,
     "kv_upsert_and_scan": keyed.KV_LATEST_SQL,
     "kv_as_of": keyed.KV_AS_OF_SQL,

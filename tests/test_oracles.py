@@ -47,6 +47,8 @@ CASES = [
     (q.cluster_language_mix, clustering.CLUSTER_LANGUAGE_MIX_SQL),
     (q.cluster_examples, clustering.CLUSTER_EXAMPLES_SQL),
     (q.cluster_representatives, clustering.CLUSTER_REPRESENTATIVES_SQL),
+    (jobs.score_stream_by_cluster, clustering.CLUSTER_ZERO_ROWS_SQL),
+    (jobs.cluster_counts_stream, clustering.CLUSTER_COUNTS_PER_HOUR_SQL),
     (jobs.model_load, clustering.SAVED_MODEL_SQL),
     (jobs.kv_upsert_and_scan, keyed.KV_LATEST_SQL),
     (q.kv_as_of, keyed.KV_AS_OF_SQL),
