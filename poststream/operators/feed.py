@@ -124,25 +124,60 @@ def source_client_counts(posts: DataFrame) -> DataFrame:
         F.count_distinct("user.id").alias("authors"))
 
 
+def _top_terms_per_language(posts: DataFrame, terms, out_col: str, k: int) -> DataFrame:
+    """The ``k`` terms used by the most distinct posts per author language.
+
+    ``terms`` is an array column of a row's terms. Per (language, term) the
+    post ids are de-duplicated by an aggregate on the composite key, so no
+    language or term lands in one task; the top ``k`` per language is a
+    ranked window with a limit that Spark applies partially before its
+    shuffle. Ties go to the term in code-point order.
+    """
+    used = posts.select(author_lang(posts).alias("lang"), "post_id",
+                        F.explode(F.array_distinct(terms)).alias(out_col))
+    counts = used.groupBy("lang", out_col).agg(F.count_distinct("post_id").alias("posts"))
+    w = Window.partitionBy("lang").orderBy(F.col("posts").desc(), F.col(out_col).asc())
+    ranked = counts.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+    return ranked.select("lang", F.col("rank").cast("int").alias("rank"), out_col, "posts")
+
+
 def hashtag_counts(posts: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most used hashtags per author language.
 
     Tags are lower-cased; a post counts once per tag however often it
     repeats it, and a post delivered twice counts once (distinct post ids).
-    Per (language, tag) the post ids are de-duplicated by an aggregate on
-    the composite key, so no language or tag lands in one task; the top
-    ``k`` per language is a ranked window with a limit that Spark applies
-    partially before its shuffle. Ties go to the tag in code-point order.
     """
-    tags = F.array_distinct(F.transform(F.regexp_extract_all(F.col("text"), F.lit(_HASHTAG), 1),
-                                        lambda t: F.lower(t)))
-    used = (posts.filter(F.col("text").contains("#"))
-            .select(author_lang(posts).alias("lang"), "post_id",
-                    F.explode(tags).alias("hashtag")))
-    counts = used.groupBy("lang", "hashtag").agg(F.count_distinct("post_id").alias("posts"))
-    w = Window.partitionBy("lang").orderBy(F.col("posts").desc(), F.col("hashtag").asc())
-    ranked = counts.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
-    return ranked.select("lang", F.col("rank").cast("int").alias("rank"), "hashtag", "posts")
+    tags = F.transform(F.regexp_extract_all(F.col("text"), F.lit(_HASHTAG), 1),
+                       lambda t: F.lower(t))
+    return _top_terms_per_language(posts.filter(F.col("text").contains("#")), tags,
+                                   "hashtag", k)
+
+
+# A mention: "@" not preceded by a name character, then the account name.
+_MENTION = r"(?:^|[^A-Za-z0-9_])@([A-Za-z0-9_]+)"
+
+
+def mention_counts(posts: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` most mentioned accounts per author language.
+
+    Names are lower-cased; an ``@`` right after a name character (as in an
+    e-mail address) is not a mention. A post counts once per account, and a
+    post delivered twice counts once.
+    """
+    names = F.transform(F.regexp_extract_all(F.col("text"), F.lit(_MENTION), 1),
+                        lambda t: F.lower(t))
+    return _top_terms_per_language(posts.filter(F.col("text").contains("@")), names,
+                                   "mention", k)
+
+
+def language_pairs(posts: DataFrame) -> DataFrame:
+    """Rows and distinct posts per (language detected for the post, author's
+    interface language), both as stored with nulls as groups: how far the
+    two disagree, and so how well an author's language stands for the text.
+    """
+    return posts.groupBy(F.col("lang").alias("post_lang"),
+                         author_lang(posts).alias("user_lang")).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_distinct("post_id").alias("posts"))
 
 
 def burst_accounts(posts: DataFrame, window_seconds: int = 2, min_posts: int = 20) -> DataFrame:
@@ -263,3 +298,23 @@ SELECT user_id, max(screen_name) AS screen_name, count(*) AS rows,
        count(*) FILTER (WHERE in_window >= 20) AS burst_rows, max(in_window) AS max_in_window
 FROM w GROUP BY user_id HAVING count(*) FILTER (WHERE in_window >= 20) > 0
 """
+
+#: The ten most mentioned accounts per author language.
+MENTION_COUNTS_SQL = r"""
+WITH used AS (
+  SELECT DISTINCT "user".lang AS lang, post_id, lower(t.name) AS mention
+  FROM post_feed,
+       unnest(regexp_extract_all(text, '(?:^|[^A-Za-z0-9_])@([A-Za-z0-9_]+)', 1)) AS t(name)
+  WHERE text LIKE '%@%'),
+counts AS (SELECT lang, mention, count(DISTINCT post_id) AS posts FROM used GROUP BY lang, mention)
+SELECT lang, CAST(rank AS INTEGER) AS rank, mention, posts FROM (
+  SELECT *, row_number() OVER (PARTITION BY lang ORDER BY posts DESC, mention) AS rank FROM counts)
+WHERE rank <= 10
+"""
+
+#: Rows and distinct posts per (post language, author language).
+LANGUAGE_PAIRS_SQL = """
+SELECT lang AS post_lang, "user".lang AS user_lang, count(*) AS rows,
+       count(DISTINCT post_id) AS posts
+FROM post_feed GROUP BY 1, 2
+"""

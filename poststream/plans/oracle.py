@@ -23,6 +23,8 @@ ORACLE_SQL: dict[str, str] = {
     "row_keys": feed.ROW_KEYS_SQL,
     "source_client_counts": feed.SOURCE_CLIENT_COUNTS_SQL,
     "hashtag_counts": feed.HASHTAG_COUNTS_SQL,
+    "mention_counts": feed.MENTION_COUNTS_SQL,
+    "language_pairs": feed.LANGUAGE_PAIRS_SQL,
     "burst_accounts": feed.BURST_ACCOUNTS_SQL,
     "reply_depth": replies.REPLY_DEPTH_SQL,
     "dedupe_redelivered_posts": feed.FIRST_ARRIVALS_SQL,

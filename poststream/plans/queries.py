@@ -119,6 +119,14 @@ def hashtag_counts(spark: SparkSession, base: str) -> DataFrame:
     return feed.hashtag_counts(_feed_texts(spark, base), 10)
 
 
+def mention_counts(spark: SparkSession, base: str) -> DataFrame:
+    return feed.mention_counts(_feed_texts(spark, base), 10)
+
+
+def language_pairs(spark: SparkSession, base: str) -> DataFrame:
+    return feed.language_pairs(_feed(spark, base))
+
+
 def burst_accounts(spark: SparkSession, base: str) -> DataFrame:
     return feed.burst_accounts(_feed(spark, base), 2, 20)
 

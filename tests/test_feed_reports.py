@@ -143,3 +143,15 @@ def test_group_partition_expansion_either_way(spark, monkeypatch):
     import pytest
     with pytest.raises(ValueError):
         topics._expand(groups, parts)
+
+
+def test_mentions_skip_addresses_and_count_posts_once(spark):
+    # Made-up account names and address for the test.
+    rows = [_row(1, 0, 1, "@Ann hi @ann and @bob_2", lang="en"),
+            _row(2, 1, 2, "mail me at joe@example.org, @Bob_2", lang="en"),
+            _row(2, 4, 2, "mail me at joe@example.org, @Bob_2", lang="en"),  # redelivered copy
+            _row(3, 2, 3, None, lang="en")]
+    df = spark.createDataFrame(rows, SCHEMA)
+    got = {(r["lang"], r["mention"]): (r["rank"], r["posts"])
+           for r in feed.mention_counts(df, 10).collect()}
+    assert got == {("en", "bob_2"): (1, 2), ("en", "ann"): (2, 1)}

@@ -26,6 +26,8 @@ CASES = [
     (q.row_keys, feed.ROW_KEYS_SQL),
     (q.source_client_counts, feed.SOURCE_CLIENT_COUNTS_SQL),
     (q.hashtag_counts, feed.HASHTAG_COUNTS_SQL),
+    (q.mention_counts, feed.MENTION_COUNTS_SQL),
+    (q.language_pairs, feed.LANGUAGE_PAIRS_SQL),
     (q.burst_accounts, feed.BURST_ACCOUNTS_SQL),
     (q.reply_depth, replies.REPLY_DEPTH_SQL),
     (jobs.dedupe_redelivered_posts, feed.FIRST_ARRIVALS_SQL),
