@@ -97,3 +97,32 @@ def test_two_forms_of_bucket_counts_agree(spark, sf001):
     one = feed.select("post_id", "received_at", bucket_counts(char_bigrams("text")).alias("f"))
     two = with_bucket_counts(feed, "text", "f").select("post_id", "received_at", "f")
     assert one.exceptAll(two).count() == 0 and two.exceptAll(one).count() == 0
+
+
+def test_bucket_runs_match_python_counts_on_random_texts(spark):
+    """Both forms of the per-row counts equal a plain count of each text's
+    grams by bucket, over random made-up texts of mixed scripts."""
+    import random
+    from poststream.functions.text import with_bucket_counts
+
+    rng = random.Random(7)
+    alphabet = ["a", "b", "A", " ", "\t", "\n", "é", "é", "日", "本", "😀", "🌔", "#", "a"]
+    texts = [None, "", "a", "aa", "😀", "😀😀"]
+    for _ in range(300):
+        texts.append("".join(rng.choice(alphabet) for _ in range(rng.randint(0, 400))))
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, text string")
+    grams = sorted({g for t in texts if t is not None for g in python_bigrams(t)})
+    gdf = spark.createDataFrame([(g,) for g in grams], "g string")
+    bucket_of = {r["g"]: r["b"] for r in gdf.select("g", gram_bucket("g").alias("b")).collect()}
+    want = {}
+    for i, t in enumerate(texts):
+        if t is None:
+            want[i] = None
+        else:
+            want[i] = sorted(Counter(bucket_of[g] for g in python_bigrams(t)).items())
+    one = df.select("i", bucket_counts(char_bigrams("text")).alias("f")).collect()
+    two = with_bucket_counts(df, "text", "f").select("i", "f").collect()
+    for rows in (one, two):
+        got = {r["i"]: None if r["f"] is None else [(x["bucket"], x["tf"]) for x in r["f"]]
+               for r in rows}
+        assert got == want
