@@ -197,7 +197,8 @@ def burst_accounts(posts: DataFrame, window_seconds: int = 2, min_posts: int = 2
     authored = posts.filter(F.col("user.id").isNotNull()).select(
         F.col("user.id").alias("user_id"), F.col("user.screen_name").alias("screen_name"),
         F.unix_micros("received_at").alias("t"))
-    slice_ = F.floor(F.col("t") / F.lit(span))
+    # Exact integer floor division, also for times before 1970.
+    slice_ = F.expr(f"(t - pmod(t, {span})) div {span}")
     copies = authored.select(
         "user_id", "screen_name", "t",
         F.explode(F.array(
