@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from poststream.session import shared_root
 
+
 def reply_links(posts: DataFrame) -> DataFrame:
     """One row per post id with the post it answers (copies agree; the
     largest non-null id is taken if they do not)."""
