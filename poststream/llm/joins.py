@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, functions as F
 
 
@@ -24,7 +22,3 @@ def join_by_id(docs: DataFrame, facts: DataFrame, key: str, how: str = "left") -
     """Join per-document ``facts`` to documents; a null id matches a null id."""
     facts = facts.withColumnRenamed(key, "_fact_id")
     return docs.join(facts, docs[key].eqNullSafe(facts["_fact_id"]), how).drop("_fact_id")
-
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
