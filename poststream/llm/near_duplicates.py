@@ -9,9 +9,9 @@ banded alignment of their k-mers.
 
 Exact copies are folded into one text first. In a group of equal sketches each
 text is aligned with one pivot only, never with all others. Texts that are
-unlike the pivot go on to a further round, in which a longer sketch splits
-them before the next pivot is chosen, until no group holds texts that are
-still apart.
+unlike the pivot go on to a second and a third round, in which longer sketches
+split them into finer groups with pivots of their own. With ten hash orders a
+text meets up to thirty pivots.
 """
 
 from __future__ import annotations
@@ -152,8 +152,8 @@ def _with_pivots(members: DataFrame) -> DataFrame:
     return skew_safe_join(members, groups, keys).where("a != b")
 
 
-def _grouped(texts: DataFrame, docs: DataFrame) -> DataFrame:
-    """``node, component`` of distinct texts that are linked; ``texts`` has their sketches."""
+def _links(texts: DataFrame, docs: DataFrame) -> DataFrame:
+    """Verified pairs (a, b) of distinct texts; ``texts`` has their sketches."""
     def members(depth: int) -> DataFrame:
         return texts.select(F.col("doc_id").alias("a"),
                             F.posexplode(f"sketch{depth}").alias("order", "sketch"))
@@ -161,23 +161,17 @@ def _grouped(texts: DataFrame, docs: DataFrame) -> DataFrame:
     left = saved(_with_pivots(members(0)), "near-groups")
     involved = left.select("a").union(left.select("b")).distinct()
     bodies = saved(docs.join(involved, docs["doc_id"] == involved["a"], "left_semi"), "near-texts")
-    groups, round_number = connected_components(left.select("a", "b").limit(0)), 0
-    while not left.isEmpty():
-        pairs = left.select("a", "b").distinct()
-        with_text = pairs.join(bodies.toDF("a", "text"), "a")
-        found = (with_text.join(bodies.toDF("b", "pivot_text"), "b")
-                 .mapInArrow(_aligned, pairs.schema))
-        groups = connected_components(found.union(groups.toDF("a", "b")))
-        round_number += 1
-        # Texts now grouped with their pivot are settled; the others get a new one.
-        rest = (left.join(groups.toDF("a", "group_a"), "a", "left")
-                .join(groups.toDF("b", "group_b"), "b", "left")
-                .where("coalesce(group_a, a) != coalesce(group_b, b)")
-                .select("a", "order", "sketch"))
-        if round_number < len(DEPTHS):
-            rest = rest.drop("sketch").join(members(round_number), ["a", "order"])
-        left = saved(_with_pivots(rest), "near-groups")
-    return groups
+    links = left.select("a", "b").limit(0)
+    for depth in range(len(DEPTHS)):
+        if depth:
+            # Texts unlike their pivot meet again where a longer sketch agrees too.
+            rest = left.join(found, ["a", "b"], "left_anti").select("a", "order")
+            left = saved(_with_pivots(rest.join(members(depth), ["a", "order"])), "near-groups")
+        with_text = left.select("a", "b").distinct().join(bodies.toDF("a", "text"), "a")
+        found = saved(with_text.join(bodies.toDF("b", "pivot_text"), "b")
+                      .mapInArrow(_aligned, links.schema), "near-links")
+        links = links.union(found)
+    return links
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -201,7 +195,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     texts = saved(sketched.groupBy(same).agg(
         F.min("doc_id").alias("doc_id"),
         *(F.any_value(f"sketch{i}").alias(f"sketch{i}") for i in range(len(DEPTHS)))), "texts")
-    groups = _grouped(texts, named)
+    groups = connected_components(_links(texts, named))
     of_text = texts.select(*same, "doc_id").join(
         groups, texts["doc_id"] == groups["node"], "left").select(
         *same, F.coalesce("component", "doc_id").alias("group_id"))
