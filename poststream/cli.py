@@ -106,7 +106,7 @@ def cmd_replay(spark, args):
     messages = first.select(
         F.row_number().over(Window.orderBy(*ARCHIVE_ORDER)).alias("seq"),
         F.lit(args.topic).alias("topic"), F.lit(None).cast("binary").alias("key"),
-        F.when(valid, jsonx.indent_json("line")).otherwise(F.col("line")).alias("value"))
+        F.when(valid, jsonx.decode_escapes(jsonx.indent_json("line"))).otherwise(F.col("line")).alias("value"))
     _sink(args).publish(messages.orderBy("seq").coalesce(1), "replay")
 
 

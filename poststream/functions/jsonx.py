@@ -10,6 +10,7 @@ exactly one JSON value with nothing but white space around it.
 from __future__ import annotations
 
 import json
+import re
 import sys
 
 import pandas as pd
@@ -67,7 +68,11 @@ def is_blank(text) -> Column:
 
 
 # A JSON string token, or a run of white space outside strings.
-_COMPACT_PATTERN = '("(?:[^"\\\\]|\\\\.)*")|[ \\t\\n\\r]+'
+# Possessive, so that strings of any length match without backtracking.
+_COMPACT_PATTERN = r'("(?:[^"\\]++|\\.)*+")|[ \t\n\r]+'
+
+# Everything up to and including a comma or an opening bracket outside strings.
+_BREAK_PATTERN = r'((?:"(?:[^"\\]++|\\.)*+"|[^",{\[])*+[,{\[])'
 
 
 def compact_json(text) -> Column:
@@ -79,39 +84,34 @@ def compact_json(text) -> Column:
     return F.regexp_replace(_col(text), F.lit(_COMPACT_PATTERN), F.lit("$1"))
 
 
+def indent_json(text) -> Column:
+    """A valid JSON text over several lines with two-space indentation.
+
+    Only white space between tokens is added, so keys keep their order and
+    strings and numbers stay as written.
+    """
+    return F.regexp_replace(_col(text), F.lit(_BREAK_PATTERN), F.lit("$1\n  "))
+
+
 # The Python step below is shipped to executors by value, so they need no
 # installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-
-def _indent_one(text):
-    if text is None:
-        return None
-    try:
-        value = json.loads(text, parse_constant=_reject_constant)
-    except ValueError:
-        return None
-    out = json.dumps(value, indent=2, ensure_ascii=False)
-    try:
-        out.encode("utf-8")
-    except UnicodeEncodeError:
-        out = json.dumps(value, indent=2, ensure_ascii=True)
-    return out
+_ESCAPES = re.compile(r"(?:\\u[0-9a-fA-F]{4})+|\\.")
 
 
-def _reject_constant(name):
-    raise ValueError(f"not a JSON constant: {name}")
+def _plain_characters(found: re.Match) -> str:
+    if not found[0].startswith("\\u"):
+        return found[0]
+    return "".join(json.dumps(c, ensure_ascii="\ud800" <= c <= "\udfff")[1:-1]
+                   for c in json.loads(f'"{found[0]}"'))
 
 
 @F.pandas_udf(T.StringType())
-def indent_json(texts: pd.Series) -> pd.Series:
-    """Re-emit JSON texts over several lines with two-space indentation.
-
-    Keys keep their order, strings and numbers their values; a text that is
-    not JSON gives null. Spark has no order-preserving JSON printer, so this
-    one small step runs in Python on Arrow batches.
-    """
-    return texts.map(_indent_one)
+def decode_escapes(texts: pd.Series) -> pd.Series:
+    """Write the ``\\u`` escapes of JSON texts as the characters they stand for,
+    but for those that JSON requires to be escaped."""
+    return texts.map(lambda t: None if t is None else _ESCAPES.sub(_plain_characters, t))
 
 
 def post_json(struct_col: Column, pretty: bool = False) -> Column:

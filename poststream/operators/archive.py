@@ -161,7 +161,10 @@ def json_quarantine(lines: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- schema --
 
-_DECIMAL = re.compile(r"DECIMAL\((\d+),\s*(\d+)\)")
+#: A field name (quoted, or followed by a colon), a decimal or another type.
+_SCHEMA_TOKEN = re.compile(r"`(?:[^`]|``)*`|[^\s<>,:`]+(?=:)"
+                           r"|DECIMAL\(\d+,\s*(?P<scale>\d+)\)|(?P<type>[A-Z]+)\b")
+_DDL_TYPES = {"OBJECT": "STRUCT", "VARIANT": "STRING", "VOID": "STRING", "FLOAT": "DOUBLE"}
 
 
 def _variant_schema_to_ddl(schema: str) -> str:
@@ -170,11 +173,12 @@ def _variant_schema_to_ddl(schema: str) -> str:
     Objects become structs; whole decimals become BIGINT and other decimals
     DOUBLE; a conflict (VARIANT) and an only-null value (VOID) become STRING.
     """
-    ddl = schema.replace("OBJECT<", "STRUCT<")
-    ddl = re.sub(r"\bVARIANT\b", "STRING", ddl)
-    ddl = re.sub(r"\bVOID\b", "STRING", ddl)
-    ddl = re.sub(r"\bFLOAT\b", "DOUBLE", ddl)
-    return _DECIMAL.sub(lambda m: "BIGINT" if m.group(2) == "0" else "DOUBLE", ddl)
+    def mapped(found: re.Match) -> str:
+        if found["scale"]:
+            return "BIGINT" if found["scale"] == "0" else "DOUBLE"
+        return _DDL_TYPES.get(found["type"], found[0])
+
+    return _SCHEMA_TOKEN.sub(mapped, schema)
 
 
 def type_name(dt: T.DataType) -> str:

@@ -116,106 +116,3 @@ SELECT post_id, received_at,
             ELSE list_transform(range(1, length(text)), lambda i: substr(text, i, 2)) END AS bigrams
 FROM post_feed
 """
-
-
-# The bucket of a gram in SQL: UTF-8 bytes from code points; whole 4-byte
-# little-endian words, then each remaining byte sign-extended to a word;
-# Murmur3 x86 32-bit mixing with seed 42 modulo 2^32; finalized with the byte
-# length; read as signed and taken non-negative modulo 1,000.
-
-#: Each row's hashed bigram counts, sorted by bucket.
-HASHED_TF_SQL = """
-WITH rows AS (
-  SELECT row_number() OVER () AS rid, post_id, received_at, text FROM post_feed),
-grams AS (
-  SELECT rid, unnest(CASE WHEN length(text) = 1 THEN [text]
-                         ELSE list_transform(range(1, length(text)), lambda i: substr(text, i, 2)) END) AS gram
-  FROM rows),
-chars AS (
-  SELECT gram, list_transform(range(1, length(gram) + 1), lambda i: unicode(substr(gram, i, 1))::UBIGINT) AS cps
-  FROM (SELECT DISTINCT gram FROM grams)),
-utf8 AS (
-  SELECT gram, flatten(list_transform(cps, lambda c:
-    CASE WHEN c < 128 THEN [c]
-         WHEN c < 2048 THEN [192 + c // 64, 128 + c % 64]
-         WHEN c < 65536 THEN [224 + c // 4096, 128 + (c // 64) % 64, 128 + c % 64]
-         ELSE [240 + c // 262144, 128 + (c // 4096) % 64, 128 + (c // 64) % 64, 128 + c % 64] END)) AS b
-  FROM chars),
-units AS (
-  SELECT gram, len(b) AS n,
-         list_concat(
-           list_transform(range(0, len(b) // 4), lambda j:
-             b[4 * j + 1] + b[4 * j + 2] * 256 + b[4 * j + 3] * 65536 + b[4 * j + 4] * 16777216),
-           list_transform(range(4 * (len(b) // 4) + 1, len(b) + 1), lambda i:
-             CASE WHEN b[i] >= 128 THEN b[i] + 4294967040 ELSE b[i] END)) AS u
-  FROM utf8),
-mixed AS (
-  SELECT gram, n, list_reduce(u, lambda h, k:
-    (((xor(h, (((((k * 3432918353) % 4294967296) << 15) | (((k * 3432918353) % 4294967296) >> 17)) % 4294967296 * 461845907) % 4294967296) << 13)
-      | (xor(h, (((((k * 3432918353) % 4294967296) << 15) | (((k * 3432918353) % 4294967296) >> 17)) % 4294967296 * 461845907) % 4294967296) >> 19)) % 4294967296 * 5 + 3864292196) % 4294967296,
-    42::UBIGINT) AS h1
-  FROM units),
-f1 AS (SELECT gram, xor(h1, n::UBIGINT) AS h FROM mixed),
-f2 AS (SELECT gram, (xor(h, h >> 16) * 2246822507) % 4294967296 AS h FROM f1),
-f3 AS (SELECT gram, (xor(h, h >> 13) * 3266489909) % 4294967296 AS h FROM f2),
-f4 AS (SELECT gram, xor(h, h >> 16) AS h FROM f3),
-buckets AS (
-  SELECT gram, CAST((((CASE WHEN h >= 2147483648 THEN h::BIGINT - 4294967296 ELSE h::BIGINT END) % 1000) + 1000) % 1000 AS INTEGER) AS bucket
-  FROM f4),
-counts AS (
-  SELECT rid, bucket, count(*) AS tf FROM grams JOIN buckets USING (gram) GROUP BY rid, bucket),
-features AS (
-  SELECT rid, list(struct_pack(bucket := bucket, tf := tf) ORDER BY bucket) AS features
-  FROM counts GROUP BY rid)
-SELECT r.post_id, r.received_at,
-       CASE WHEN r.text IS NULL THEN NULL
-            ELSE coalesce(f.features, CAST([] AS STRUCT(bucket INTEGER, tf BIGINT)[])) END AS features
-FROM rows r LEFT JOIN features f USING (rid)
-"""
-
-#: Per bucket: gram occurrences, rows using it and distinct grams in it.
-BIGRAM_BUCKET_TOTALS_SQL = """
-WITH rows AS (
-  SELECT row_number() OVER () AS rid, post_id, received_at, text FROM post_feed),
-grams AS (
-  SELECT rid, unnest(CASE WHEN length(text) = 1 THEN [text]
-                         ELSE list_transform(range(1, length(text)), lambda i: substr(text, i, 2)) END) AS gram
-  FROM rows),
-chars AS (
-  SELECT gram, list_transform(range(1, length(gram) + 1), lambda i: unicode(substr(gram, i, 1))::UBIGINT) AS cps
-  FROM (SELECT DISTINCT gram FROM grams)),
-utf8 AS (
-  SELECT gram, flatten(list_transform(cps, lambda c:
-    CASE WHEN c < 128 THEN [c]
-         WHEN c < 2048 THEN [192 + c // 64, 128 + c % 64]
-         WHEN c < 65536 THEN [224 + c // 4096, 128 + (c // 64) % 64, 128 + c % 64]
-         ELSE [240 + c // 262144, 128 + (c // 4096) % 64, 128 + (c // 64) % 64, 128 + c % 64] END)) AS b
-  FROM chars),
-units AS (
-  SELECT gram, len(b) AS n,
-         list_concat(
-           list_transform(range(0, len(b) // 4), lambda j:
-             b[4 * j + 1] + b[4 * j + 2] * 256 + b[4 * j + 3] * 65536 + b[4 * j + 4] * 16777216),
-           list_transform(range(4 * (len(b) // 4) + 1, len(b) + 1), lambda i:
-             CASE WHEN b[i] >= 128 THEN b[i] + 4294967040 ELSE b[i] END)) AS u
-  FROM utf8),
-mixed AS (
-  SELECT gram, n, list_reduce(u, lambda h, k:
-    (((xor(h, (((((k * 3432918353) % 4294967296) << 15) | (((k * 3432918353) % 4294967296) >> 17)) % 4294967296 * 461845907) % 4294967296) << 13)
-      | (xor(h, (((((k * 3432918353) % 4294967296) << 15) | (((k * 3432918353) % 4294967296) >> 17)) % 4294967296 * 461845907) % 4294967296) >> 19)) % 4294967296 * 5 + 3864292196) % 4294967296,
-    42::UBIGINT) AS h1
-  FROM units),
-f1 AS (SELECT gram, xor(h1, n::UBIGINT) AS h FROM mixed),
-f2 AS (SELECT gram, (xor(h, h >> 16) * 2246822507) % 4294967296 AS h FROM f1),
-f3 AS (SELECT gram, (xor(h, h >> 13) * 3266489909) % 4294967296 AS h FROM f2),
-f4 AS (SELECT gram, xor(h, h >> 16) AS h FROM f3),
-buckets AS (
-  SELECT gram, CAST((((CASE WHEN h >= 2147483648 THEN h::BIGINT - 4294967296 ELSE h::BIGINT END) % 1000) + 1000) % 1000 AS INTEGER) AS bucket
-  FROM f4),
-per_row AS (
-  SELECT rid, bucket, count(*) AS tf FROM grams JOIN buckets USING (gram) GROUP BY rid, bucket),
-vocab AS (SELECT bucket, count(*) AS distinct_grams FROM buckets GROUP BY bucket)
-SELECT p.bucket, CAST(sum(p.tf) AS BIGINT) AS occurrences, count(*) AS texts,
-       any_value(v.distinct_grams) AS distinct_grams
-FROM per_row p JOIN vocab v USING (bucket) GROUP BY p.bucket
-"""

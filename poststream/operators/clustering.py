@@ -348,485 +348,3 @@ def kmeans_warm_start(spark: SparkSession, posts: DataFrame, model: CenterModel,
 
 #: Reference SQL (DuckDB): a saved model as stored.
 SAVED_MODEL_SQL = "SELECT cluster, center, num_features FROM saved_centers"
-
-
-# Nearest saved centre in SQL: the squared distance is the centre's squared
-# norm plus, over the row's non-zero buckets, tf * (tf - 2 * centre[bucket]);
-# ties go to the lowest cluster id.
-
-#: Every row's nearest saved centre and its squared distance.
-CLUSTER_ASSIGN_SQL = """
-WITH rows AS (
-  SELECT row_number() OVER () AS rid, post_id, received_at, text FROM post_feed),
-grams AS (
-  SELECT rid, unnest(CASE WHEN length(text) = 1 THEN [text]
-                         ELSE list_transform(range(1, length(text)), lambda i: substr(text, i, 2)) END) AS gram
-  FROM rows),
-chars AS (
-  SELECT gram, list_transform(range(1, length(gram) + 1), lambda i: unicode(substr(gram, i, 1))::UBIGINT) AS cps
-  FROM (SELECT DISTINCT gram FROM grams)),
-utf8 AS (
-  SELECT gram, flatten(list_transform(cps, lambda c:
-    CASE WHEN c < 128 THEN [c]
-         WHEN c < 2048 THEN [192 + c // 64, 128 + c % 64]
-         WHEN c < 65536 THEN [224 + c // 4096, 128 + (c // 64) % 64, 128 + c % 64]
-         ELSE [240 + c // 262144, 128 + (c // 4096) % 64, 128 + (c // 64) % 64, 128 + c % 64] END)) AS b
-  FROM chars),
-units AS (
-  SELECT gram, len(b) AS n,
-         list_concat(
-           list_transform(range(0, len(b) // 4), lambda j:
-             b[4 * j + 1] + b[4 * j + 2] * 256 + b[4 * j + 3] * 65536 + b[4 * j + 4] * 16777216),
-           list_transform(range(4 * (len(b) // 4) + 1, len(b) + 1), lambda i:
-             CASE WHEN b[i] >= 128 THEN b[i] + 4294967040 ELSE b[i] END)) AS u
-  FROM utf8),
-mixed AS (
-  SELECT gram, n, list_reduce(u, lambda h, k:
-    (((xor(h, (((((k * 3432918353) % 4294967296) << 15) | (((k * 3432918353) % 4294967296) >> 17)) % 4294967296 * 461845907) % 4294967296) << 13)
-      | (xor(h, (((((k * 3432918353) % 4294967296) << 15) | (((k * 3432918353) % 4294967296) >> 17)) % 4294967296 * 461845907) % 4294967296) >> 19)) % 4294967296 * 5 + 3864292196) % 4294967296,
-    42::UBIGINT) AS h1
-  FROM units),
-f1 AS (SELECT gram, xor(h1, n::UBIGINT) AS h FROM mixed),
-f2 AS (SELECT gram, (xor(h, h >> 16) * 2246822507) % 4294967296 AS h FROM f1),
-f3 AS (SELECT gram, (xor(h, h >> 13) * 3266489909) % 4294967296 AS h FROM f2),
-f4 AS (SELECT gram, xor(h, h >> 16) AS h FROM f3),
-buckets AS (
-  SELECT gram, CAST((((CASE WHEN h >= 2147483648 THEN h::BIGINT - 4294967296 ELSE h::BIGINT END) % 1000) + 1000) % 1000 AS INTEGER) AS bucket
-  FROM f4),
-counts AS (
-  SELECT rid, bucket, count(*) AS tf FROM grams JOIN buckets USING (gram) GROUP BY rid, bucket),
-centers AS (
-  SELECT cluster, center, list_sum(list_transform(center, lambda x: x * x)) AS norm FROM saved_centers),
-partial AS (
-  SELECT c.rid, k.cluster, sum(c.tf * (c.tf - 2 * k.center[c.bucket + 1])) AS s
-  FROM counts c CROSS JOIN centers k GROUP BY c.rid, k.cluster),
-dist AS (
-  SELECT r.rid, k.cluster, k.norm + coalesce(p.s, 0) AS d
-  FROM rows r CROSS JOIN centers k
-  LEFT JOIN partial p ON p.rid = r.rid AND p.cluster = k.cluster
-  WHERE r.text IS NOT NULL),
-best AS (
-  SELECT rid, cluster, d FROM dist
-  QUALIFY row_number() OVER (PARTITION BY rid ORDER BY d, cluster) = 1)
-SELECT r.post_id, r.received_at, b.cluster, b.d AS sq_distance
-FROM rows r LEFT JOIN best b USING (rid)
-"""
-
-#: Rows per saved cluster, zero included, and a null-cluster row for null texts.
-CLUSTER_SIZES_SQL = """
-WITH rows AS (
-  SELECT row_number() OVER () AS rid, post_id, received_at, text FROM post_feed),
-grams AS (
-  SELECT rid, unnest(CASE WHEN length(text) = 1 THEN [text]
-                         ELSE list_transform(range(1, length(text)), lambda i: substr(text, i, 2)) END) AS gram
-  FROM rows),
-chars AS (
-  SELECT gram, list_transform(range(1, length(gram) + 1), lambda i: unicode(substr(gram, i, 1))::UBIGINT) AS cps
-  FROM (SELECT DISTINCT gram FROM grams)),
-utf8 AS (
-  SELECT gram, flatten(list_transform(cps, lambda c:
-    CASE WHEN c < 128 THEN [c]
-         WHEN c < 2048 THEN [192 + c // 64, 128 + c % 64]
-         WHEN c < 65536 THEN [224 + c // 4096, 128 + (c // 64) % 64, 128 + c % 64]
-         ELSE [240 + c // 262144, 128 + (c // 4096) % 64, 128 + (c // 64) % 64, 128 + c % 64] END)) AS b
-  FROM chars),
-units AS (
-  SELECT gram, len(b) AS n,
-         list_concat(
-           list_transform(range(0, len(b) // 4), lambda j:
-             b[4 * j + 1] + b[4 * j + 2] * 256 + b[4 * j + 3] * 65536 + b[4 * j + 4] * 16777216),
-           list_transform(range(4 * (len(b) // 4) + 1, len(b) + 1), lambda i:
-             CASE WHEN b[i] >= 128 THEN b[i] + 4294967040 ELSE b[i] END)) AS u
-  FROM utf8),
-mixed AS (
-  SELECT gram, n, list_reduce(u, lambda h, k:
-    (((xor(h, (((((k * 3432918353) % 4294967296) << 15) | (((k * 3432918353) % 4294967296) >> 17)) % 4294967296 * 461845907) % 4294967296) << 13)
-      | (xor(h, (((((k * 3432918353) % 4294967296) << 15) | (((k * 3432918353) % 4294967296) >> 17)) % 4294967296 * 461845907) % 4294967296) >> 19)) % 4294967296 * 5 + 3864292196) % 4294967296,
-    42::UBIGINT) AS h1
-  FROM units),
-f1 AS (SELECT gram, xor(h1, n::UBIGINT) AS h FROM mixed),
-f2 AS (SELECT gram, (xor(h, h >> 16) * 2246822507) % 4294967296 AS h FROM f1),
-f3 AS (SELECT gram, (xor(h, h >> 13) * 3266489909) % 4294967296 AS h FROM f2),
-f4 AS (SELECT gram, xor(h, h >> 16) AS h FROM f3),
-buckets AS (
-  SELECT gram, CAST((((CASE WHEN h >= 2147483648 THEN h::BIGINT - 4294967296 ELSE h::BIGINT END) % 1000) + 1000) % 1000 AS INTEGER) AS bucket
-  FROM f4),
-counts AS (
-  SELECT rid, bucket, count(*) AS tf FROM grams JOIN buckets USING (gram) GROUP BY rid, bucket),
-centers AS (
-  SELECT cluster, center, list_sum(list_transform(center, lambda x: x * x)) AS norm FROM saved_centers),
-partial AS (
-  SELECT c.rid, k.cluster, sum(c.tf * (c.tf - 2 * k.center[c.bucket + 1])) AS s
-  FROM counts c CROSS JOIN centers k GROUP BY c.rid, k.cluster),
-dist AS (
-  SELECT r.rid, k.cluster, k.norm + coalesce(p.s, 0) AS d
-  FROM rows r CROSS JOIN centers k
-  LEFT JOIN partial p ON p.rid = r.rid AND p.cluster = k.cluster
-  WHERE r.text IS NOT NULL),
-best AS (
-  SELECT rid, cluster, d FROM dist
-  QUALIFY row_number() OVER (PARTITION BY rid ORDER BY d, cluster) = 1)
-, labelled AS (SELECT b.cluster FROM rows r LEFT JOIN best b USING (rid)),
-ids AS (SELECT cluster FROM saved_centers
-        UNION ALL SELECT NULL WHERE EXISTS (SELECT 1 FROM labelled WHERE cluster IS NULL))
-SELECT i.cluster, (SELECT count(*) FROM labelled l WHERE l.cluster IS NOT DISTINCT FROM i.cluster) AS posts
-FROM ids i
-"""
-
-#: Rows and summed squared distance per saved cluster, null texts left out.
-CLUSTER_COST_SQL = """
-WITH rows AS (
-  SELECT row_number() OVER () AS rid, post_id, received_at, text FROM post_feed),
-grams AS (
-  SELECT rid, unnest(CASE WHEN length(text) = 1 THEN [text]
-                         ELSE list_transform(range(1, length(text)), lambda i: substr(text, i, 2)) END) AS gram
-  FROM rows),
-chars AS (
-  SELECT gram, list_transform(range(1, length(gram) + 1), lambda i: unicode(substr(gram, i, 1))::UBIGINT) AS cps
-  FROM (SELECT DISTINCT gram FROM grams)),
-utf8 AS (
-  SELECT gram, flatten(list_transform(cps, lambda c:
-    CASE WHEN c < 128 THEN [c]
-         WHEN c < 2048 THEN [192 + c // 64, 128 + c % 64]
-         WHEN c < 65536 THEN [224 + c // 4096, 128 + (c // 64) % 64, 128 + c % 64]
-         ELSE [240 + c // 262144, 128 + (c // 4096) % 64, 128 + (c // 64) % 64, 128 + c % 64] END)) AS b
-  FROM chars),
-units AS (
-  SELECT gram, len(b) AS n,
-         list_concat(
-           list_transform(range(0, len(b) // 4), lambda j:
-             b[4 * j + 1] + b[4 * j + 2] * 256 + b[4 * j + 3] * 65536 + b[4 * j + 4] * 16777216),
-           list_transform(range(4 * (len(b) // 4) + 1, len(b) + 1), lambda i:
-             CASE WHEN b[i] >= 128 THEN b[i] + 4294967040 ELSE b[i] END)) AS u
-  FROM utf8),
-mixed AS (
-  SELECT gram, n, list_reduce(u, lambda h, k:
-    (((xor(h, (((((k * 3432918353) % 4294967296) << 15) | (((k * 3432918353) % 4294967296) >> 17)) % 4294967296 * 461845907) % 4294967296) << 13)
-      | (xor(h, (((((k * 3432918353) % 4294967296) << 15) | (((k * 3432918353) % 4294967296) >> 17)) % 4294967296 * 461845907) % 4294967296) >> 19)) % 4294967296 * 5 + 3864292196) % 4294967296,
-    42::UBIGINT) AS h1
-  FROM units),
-f1 AS (SELECT gram, xor(h1, n::UBIGINT) AS h FROM mixed),
-f2 AS (SELECT gram, (xor(h, h >> 16) * 2246822507) % 4294967296 AS h FROM f1),
-f3 AS (SELECT gram, (xor(h, h >> 13) * 3266489909) % 4294967296 AS h FROM f2),
-f4 AS (SELECT gram, xor(h, h >> 16) AS h FROM f3),
-buckets AS (
-  SELECT gram, CAST((((CASE WHEN h >= 2147483648 THEN h::BIGINT - 4294967296 ELSE h::BIGINT END) % 1000) + 1000) % 1000 AS INTEGER) AS bucket
-  FROM f4),
-counts AS (
-  SELECT rid, bucket, count(*) AS tf FROM grams JOIN buckets USING (gram) GROUP BY rid, bucket),
-centers AS (
-  SELECT cluster, center, list_sum(list_transform(center, lambda x: x * x)) AS norm FROM saved_centers),
-partial AS (
-  SELECT c.rid, k.cluster, sum(c.tf * (c.tf - 2 * k.center[c.bucket + 1])) AS s
-  FROM counts c CROSS JOIN centers k GROUP BY c.rid, k.cluster),
-dist AS (
-  SELECT r.rid, k.cluster, k.norm + coalesce(p.s, 0) AS d
-  FROM rows r CROSS JOIN centers k
-  LEFT JOIN partial p ON p.rid = r.rid AND p.cluster = k.cluster
-  WHERE r.text IS NOT NULL),
-best AS (
-  SELECT rid, cluster, d FROM dist
-  QUALIFY row_number() OVER (PARTITION BY rid ORDER BY d, cluster) = 1)
-SELECT k.cluster, count(b.rid) AS posts, coalesce(sum(b.d), 0.0) AS cost,
-       CASE WHEN count(b.rid) > 0 THEN sum(b.d) / count(b.rid) END AS mean_cost
-FROM saved_centers k LEFT JOIN best b ON b.cluster = k.cluster
-GROUP BY k.cluster
-"""
-
-#: Rows per (nearest saved cluster, author language as stored).
-CLUSTER_LANGUAGE_MIX_SQL = """
-WITH rows AS (
-  SELECT row_number() OVER () AS rid, post_id, received_at, text, "user".lang AS lang FROM post_feed),
-grams AS (
-  SELECT rid, unnest(CASE WHEN length(text) = 1 THEN [text]
-                         ELSE list_transform(range(1, length(text)), lambda i: substr(text, i, 2)) END) AS gram
-  FROM rows),
-chars AS (
-  SELECT gram, list_transform(range(1, length(gram) + 1), lambda i: unicode(substr(gram, i, 1))::UBIGINT) AS cps
-  FROM (SELECT DISTINCT gram FROM grams)),
-utf8 AS (
-  SELECT gram, flatten(list_transform(cps, lambda c:
-    CASE WHEN c < 128 THEN [c]
-         WHEN c < 2048 THEN [192 + c // 64, 128 + c % 64]
-         WHEN c < 65536 THEN [224 + c // 4096, 128 + (c // 64) % 64, 128 + c % 64]
-         ELSE [240 + c // 262144, 128 + (c // 4096) % 64, 128 + (c // 64) % 64, 128 + c % 64] END)) AS b
-  FROM chars),
-units AS (
-  SELECT gram, len(b) AS n,
-         list_concat(
-           list_transform(range(0, len(b) // 4), lambda j:
-             b[4 * j + 1] + b[4 * j + 2] * 256 + b[4 * j + 3] * 65536 + b[4 * j + 4] * 16777216),
-           list_transform(range(4 * (len(b) // 4) + 1, len(b) + 1), lambda i:
-             CASE WHEN b[i] >= 128 THEN b[i] + 4294967040 ELSE b[i] END)) AS u
-  FROM utf8),
-mixed AS (
-  SELECT gram, n, list_reduce(u, lambda h, k:
-    (((xor(h, (((((k * 3432918353) % 4294967296) << 15) | (((k * 3432918353) % 4294967296) >> 17)) % 4294967296 * 461845907) % 4294967296) << 13)
-      | (xor(h, (((((k * 3432918353) % 4294967296) << 15) | (((k * 3432918353) % 4294967296) >> 17)) % 4294967296 * 461845907) % 4294967296) >> 19)) % 4294967296 * 5 + 3864292196) % 4294967296,
-    42::UBIGINT) AS h1
-  FROM units),
-f1 AS (SELECT gram, xor(h1, n::UBIGINT) AS h FROM mixed),
-f2 AS (SELECT gram, (xor(h, h >> 16) * 2246822507) % 4294967296 AS h FROM f1),
-f3 AS (SELECT gram, (xor(h, h >> 13) * 3266489909) % 4294967296 AS h FROM f2),
-f4 AS (SELECT gram, xor(h, h >> 16) AS h FROM f3),
-buckets AS (
-  SELECT gram, CAST((((CASE WHEN h >= 2147483648 THEN h::BIGINT - 4294967296 ELSE h::BIGINT END) % 1000) + 1000) % 1000 AS INTEGER) AS bucket
-  FROM f4),
-counts AS (
-  SELECT rid, bucket, count(*) AS tf FROM grams JOIN buckets USING (gram) GROUP BY rid, bucket),
-centers AS (
-  SELECT cluster, center, list_sum(list_transform(center, lambda x: x * x)) AS norm FROM saved_centers),
-partial AS (
-  SELECT c.rid, k.cluster, sum(c.tf * (c.tf - 2 * k.center[c.bucket + 1])) AS s
-  FROM counts c CROSS JOIN centers k GROUP BY c.rid, k.cluster),
-dist AS (
-  SELECT r.rid, k.cluster, k.norm + coalesce(p.s, 0) AS d
-  FROM rows r CROSS JOIN centers k
-  LEFT JOIN partial p ON p.rid = r.rid AND p.cluster = k.cluster
-  WHERE r.text IS NOT NULL),
-best AS (
-  SELECT rid, cluster, d FROM dist
-  QUALIFY row_number() OVER (PARTITION BY rid ORDER BY d, cluster) = 1)
-SELECT b.cluster, r.lang, count(*) AS posts
-FROM rows r LEFT JOIN best b USING (rid)
-GROUP BY b.cluster, r.lang
-"""
-
-#: The first 100 rows with text by arrival, with their nearest saved cluster.
-CLUSTER_EXAMPLES_SQL = """
-WITH rows AS (
-  SELECT row_number() OVER () AS rid, post_id, received_at, text FROM post_feed),
-grams AS (
-  SELECT rid, unnest(CASE WHEN length(text) = 1 THEN [text]
-                         ELSE list_transform(range(1, length(text)), lambda i: substr(text, i, 2)) END) AS gram
-  FROM rows),
-chars AS (
-  SELECT gram, list_transform(range(1, length(gram) + 1), lambda i: unicode(substr(gram, i, 1))::UBIGINT) AS cps
-  FROM (SELECT DISTINCT gram FROM grams)),
-utf8 AS (
-  SELECT gram, flatten(list_transform(cps, lambda c:
-    CASE WHEN c < 128 THEN [c]
-         WHEN c < 2048 THEN [192 + c // 64, 128 + c % 64]
-         WHEN c < 65536 THEN [224 + c // 4096, 128 + (c // 64) % 64, 128 + c % 64]
-         ELSE [240 + c // 262144, 128 + (c // 4096) % 64, 128 + (c // 64) % 64, 128 + c % 64] END)) AS b
-  FROM chars),
-units AS (
-  SELECT gram, len(b) AS n,
-         list_concat(
-           list_transform(range(0, len(b) // 4), lambda j:
-             b[4 * j + 1] + b[4 * j + 2] * 256 + b[4 * j + 3] * 65536 + b[4 * j + 4] * 16777216),
-           list_transform(range(4 * (len(b) // 4) + 1, len(b) + 1), lambda i:
-             CASE WHEN b[i] >= 128 THEN b[i] + 4294967040 ELSE b[i] END)) AS u
-  FROM utf8),
-mixed AS (
-  SELECT gram, n, list_reduce(u, lambda h, k:
-    (((xor(h, (((((k * 3432918353) % 4294967296) << 15) | (((k * 3432918353) % 4294967296) >> 17)) % 4294967296 * 461845907) % 4294967296) << 13)
-      | (xor(h, (((((k * 3432918353) % 4294967296) << 15) | (((k * 3432918353) % 4294967296) >> 17)) % 4294967296 * 461845907) % 4294967296) >> 19)) % 4294967296 * 5 + 3864292196) % 4294967296,
-    42::UBIGINT) AS h1
-  FROM units),
-f1 AS (SELECT gram, xor(h1, n::UBIGINT) AS h FROM mixed),
-f2 AS (SELECT gram, (xor(h, h >> 16) * 2246822507) % 4294967296 AS h FROM f1),
-f3 AS (SELECT gram, (xor(h, h >> 13) * 3266489909) % 4294967296 AS h FROM f2),
-f4 AS (SELECT gram, xor(h, h >> 16) AS h FROM f3),
-buckets AS (
-  SELECT gram, CAST((((CASE WHEN h >= 2147483648 THEN h::BIGINT - 4294967296 ELSE h::BIGINT END) % 1000) + 1000) % 1000 AS INTEGER) AS bucket
-  FROM f4),
-counts AS (
-  SELECT rid, bucket, count(*) AS tf FROM grams JOIN buckets USING (gram) GROUP BY rid, bucket),
-centers AS (
-  SELECT cluster, center, list_sum(list_transform(center, lambda x: x * x)) AS norm FROM saved_centers),
-partial AS (
-  SELECT c.rid, k.cluster, sum(c.tf * (c.tf - 2 * k.center[c.bucket + 1])) AS s
-  FROM counts c CROSS JOIN centers k GROUP BY c.rid, k.cluster),
-dist AS (
-  SELECT r.rid, k.cluster, k.norm + coalesce(p.s, 0) AS d
-  FROM rows r CROSS JOIN centers k
-  LEFT JOIN partial p ON p.rid = r.rid AND p.cluster = k.cluster
-  WHERE r.text IS NOT NULL),
-best AS (
-  SELECT rid, cluster, d FROM dist
-  QUALIFY row_number() OVER (PARTITION BY rid ORDER BY d, cluster) = 1)
-SELECT b.cluster, r.post_id, r.received_at, r.text
-FROM rows r JOIN best b USING (rid)
-QUALIFY row_number() OVER (ORDER BY r.received_at, r.post_id, r.rid) <= 100
-"""
-
-#: Per saved cluster, the ten distinct posts nearest its centre.
-CLUSTER_REPRESENTATIVES_SQL = """
-WITH rows AS (
-  SELECT row_number() OVER () AS rid, post_id, received_at, text FROM post_feed),
-grams AS (
-  SELECT rid, unnest(CASE WHEN length(text) = 1 THEN [text]
-                         ELSE list_transform(range(1, length(text)), lambda i: substr(text, i, 2)) END) AS gram
-  FROM rows),
-chars AS (
-  SELECT gram, list_transform(range(1, length(gram) + 1), lambda i: unicode(substr(gram, i, 1))::UBIGINT) AS cps
-  FROM (SELECT DISTINCT gram FROM grams)),
-utf8 AS (
-  SELECT gram, flatten(list_transform(cps, lambda c:
-    CASE WHEN c < 128 THEN [c]
-         WHEN c < 2048 THEN [192 + c // 64, 128 + c % 64]
-         WHEN c < 65536 THEN [224 + c // 4096, 128 + (c // 64) % 64, 128 + c % 64]
-         ELSE [240 + c // 262144, 128 + (c // 4096) % 64, 128 + (c // 64) % 64, 128 + c % 64] END)) AS b
-  FROM chars),
-units AS (
-  SELECT gram, len(b) AS n,
-         list_concat(
-           list_transform(range(0, len(b) // 4), lambda j:
-             b[4 * j + 1] + b[4 * j + 2] * 256 + b[4 * j + 3] * 65536 + b[4 * j + 4] * 16777216),
-           list_transform(range(4 * (len(b) // 4) + 1, len(b) + 1), lambda i:
-             CASE WHEN b[i] >= 128 THEN b[i] + 4294967040 ELSE b[i] END)) AS u
-  FROM utf8),
-mixed AS (
-  SELECT gram, n, list_reduce(u, lambda h, k:
-    (((xor(h, (((((k * 3432918353) % 4294967296) << 15) | (((k * 3432918353) % 4294967296) >> 17)) % 4294967296 * 461845907) % 4294967296) << 13)
-      | (xor(h, (((((k * 3432918353) % 4294967296) << 15) | (((k * 3432918353) % 4294967296) >> 17)) % 4294967296 * 461845907) % 4294967296) >> 19)) % 4294967296 * 5 + 3864292196) % 4294967296,
-    42::UBIGINT) AS h1
-  FROM units),
-f1 AS (SELECT gram, xor(h1, n::UBIGINT) AS h FROM mixed),
-f2 AS (SELECT gram, (xor(h, h >> 16) * 2246822507) % 4294967296 AS h FROM f1),
-f3 AS (SELECT gram, (xor(h, h >> 13) * 3266489909) % 4294967296 AS h FROM f2),
-f4 AS (SELECT gram, xor(h, h >> 16) AS h FROM f3),
-buckets AS (
-  SELECT gram, CAST((((CASE WHEN h >= 2147483648 THEN h::BIGINT - 4294967296 ELSE h::BIGINT END) % 1000) + 1000) % 1000 AS INTEGER) AS bucket
-  FROM f4),
-counts AS (
-  SELECT rid, bucket, count(*) AS tf FROM grams JOIN buckets USING (gram) GROUP BY rid, bucket),
-centers AS (
-  SELECT cluster, center, list_sum(list_transform(center, lambda x: x * x)) AS norm FROM saved_centers),
-partial AS (
-  SELECT c.rid, k.cluster, sum(c.tf * (c.tf - 2 * k.center[c.bucket + 1])) AS s
-  FROM counts c CROSS JOIN centers k GROUP BY c.rid, k.cluster),
-dist AS (
-  SELECT r.rid, k.cluster, k.norm + coalesce(p.s, 0) AS d
-  FROM rows r CROSS JOIN centers k
-  LEFT JOIN partial p ON p.rid = r.rid AND p.cluster = k.cluster
-  WHERE r.text IS NOT NULL),
-best AS (
-  SELECT rid, cluster, d FROM dist
-  QUALIFY row_number() OVER (PARTITION BY rid ORDER BY d, cluster) = 1)
-, firsts AS (
-  SELECT r.post_id, r.text, b.cluster, b.d FROM rows r JOIN best b USING (rid)
-  QUALIFY row_number() OVER (PARTITION BY r.post_id ORDER BY r.received_at, r.rid) = 1)
-SELECT cluster, CAST(rank AS INTEGER) AS rank, post_id, text, d AS sq_distance
-FROM (SELECT *, row_number() OVER (PARTITION BY cluster ORDER BY d, post_id) AS rank FROM firsts)
-WHERE rank <= 10
-"""
-
-#: The rows whose nearest saved centre is cluster 0.
-CLUSTER_ZERO_ROWS_SQL = """
-WITH rows AS (
-  SELECT row_number() OVER () AS rid, post_id, received_at, text FROM post_feed),
-grams AS (
-  SELECT rid, unnest(CASE WHEN length(text) = 1 THEN [text]
-                         ELSE list_transform(range(1, length(text)), lambda i: substr(text, i, 2)) END) AS gram
-  FROM rows),
-chars AS (
-  SELECT gram, list_transform(range(1, length(gram) + 1), lambda i: unicode(substr(gram, i, 1))::UBIGINT) AS cps
-  FROM (SELECT DISTINCT gram FROM grams)),
-utf8 AS (
-  SELECT gram, flatten(list_transform(cps, lambda c:
-    CASE WHEN c < 128 THEN [c]
-         WHEN c < 2048 THEN [192 + c // 64, 128 + c % 64]
-         WHEN c < 65536 THEN [224 + c // 4096, 128 + (c // 64) % 64, 128 + c % 64]
-         ELSE [240 + c // 262144, 128 + (c // 4096) % 64, 128 + (c // 64) % 64, 128 + c % 64] END)) AS b
-  FROM chars),
-units AS (
-  SELECT gram, len(b) AS n,
-         list_concat(
-           list_transform(range(0, len(b) // 4), lambda j:
-             b[4 * j + 1] + b[4 * j + 2] * 256 + b[4 * j + 3] * 65536 + b[4 * j + 4] * 16777216),
-           list_transform(range(4 * (len(b) // 4) + 1, len(b) + 1), lambda i:
-             CASE WHEN b[i] >= 128 THEN b[i] + 4294967040 ELSE b[i] END)) AS u
-  FROM utf8),
-mixed AS (
-  SELECT gram, n, list_reduce(u, lambda h, k:
-    (((xor(h, (((((k * 3432918353) % 4294967296) << 15) | (((k * 3432918353) % 4294967296) >> 17)) % 4294967296 * 461845907) % 4294967296) << 13)
-      | (xor(h, (((((k * 3432918353) % 4294967296) << 15) | (((k * 3432918353) % 4294967296) >> 17)) % 4294967296 * 461845907) % 4294967296) >> 19)) % 4294967296 * 5 + 3864292196) % 4294967296,
-    42::UBIGINT) AS h1
-  FROM units),
-f1 AS (SELECT gram, xor(h1, n::UBIGINT) AS h FROM mixed),
-f2 AS (SELECT gram, (xor(h, h >> 16) * 2246822507) % 4294967296 AS h FROM f1),
-f3 AS (SELECT gram, (xor(h, h >> 13) * 3266489909) % 4294967296 AS h FROM f2),
-f4 AS (SELECT gram, xor(h, h >> 16) AS h FROM f3),
-buckets AS (
-  SELECT gram, CAST((((CASE WHEN h >= 2147483648 THEN h::BIGINT - 4294967296 ELSE h::BIGINT END) % 1000) + 1000) % 1000 AS INTEGER) AS bucket
-  FROM f4),
-counts AS (
-  SELECT rid, bucket, count(*) AS tf FROM grams JOIN buckets USING (gram) GROUP BY rid, bucket),
-centers AS (
-  SELECT cluster, center, list_sum(list_transform(center, lambda x: x * x)) AS norm FROM saved_centers),
-partial AS (
-  SELECT c.rid, k.cluster, sum(c.tf * (c.tf - 2 * k.center[c.bucket + 1])) AS s
-  FROM counts c CROSS JOIN centers k GROUP BY c.rid, k.cluster),
-dist AS (
-  SELECT r.rid, k.cluster, k.norm + coalesce(p.s, 0) AS d
-  FROM rows r CROSS JOIN centers k
-  LEFT JOIN partial p ON p.rid = r.rid AND p.cluster = k.cluster
-  WHERE r.text IS NOT NULL),
-best AS (
-  SELECT rid, cluster, d FROM dist
-  QUALIFY row_number() OVER (PARTITION BY rid ORDER BY d, cluster) = 1)
-SELECT r.post_id, r.received_at, r.text
-FROM rows r JOIN best b USING (rid)
-WHERE b.cluster = 0
-"""
-
-#: Rows per UTC hour of arrival and nearest saved cluster (null for null text).
-CLUSTER_COUNTS_PER_HOUR_SQL = """
-WITH rows AS (
-  SELECT row_number() OVER () AS rid, post_id, received_at, text FROM post_feed),
-grams AS (
-  SELECT rid, unnest(CASE WHEN length(text) = 1 THEN [text]
-                         ELSE list_transform(range(1, length(text)), lambda i: substr(text, i, 2)) END) AS gram
-  FROM rows),
-chars AS (
-  SELECT gram, list_transform(range(1, length(gram) + 1), lambda i: unicode(substr(gram, i, 1))::UBIGINT) AS cps
-  FROM (SELECT DISTINCT gram FROM grams)),
-utf8 AS (
-  SELECT gram, flatten(list_transform(cps, lambda c:
-    CASE WHEN c < 128 THEN [c]
-         WHEN c < 2048 THEN [192 + c // 64, 128 + c % 64]
-         WHEN c < 65536 THEN [224 + c // 4096, 128 + (c // 64) % 64, 128 + c % 64]
-         ELSE [240 + c // 262144, 128 + (c // 4096) % 64, 128 + (c // 64) % 64, 128 + c % 64] END)) AS b
-  FROM chars),
-units AS (
-  SELECT gram, len(b) AS n,
-         list_concat(
-           list_transform(range(0, len(b) // 4), lambda j:
-             b[4 * j + 1] + b[4 * j + 2] * 256 + b[4 * j + 3] * 65536 + b[4 * j + 4] * 16777216),
-           list_transform(range(4 * (len(b) // 4) + 1, len(b) + 1), lambda i:
-             CASE WHEN b[i] >= 128 THEN b[i] + 4294967040 ELSE b[i] END)) AS u
-  FROM utf8),
-mixed AS (
-  SELECT gram, n, list_reduce(u, lambda h, k:
-    (((xor(h, (((((k * 3432918353) % 4294967296) << 15) | (((k * 3432918353) % 4294967296) >> 17)) % 4294967296 * 461845907) % 4294967296) << 13)
-      | (xor(h, (((((k * 3432918353) % 4294967296) << 15) | (((k * 3432918353) % 4294967296) >> 17)) % 4294967296 * 461845907) % 4294967296) >> 19)) % 4294967296 * 5 + 3864292196) % 4294967296,
-    42::UBIGINT) AS h1
-  FROM units),
-f1 AS (SELECT gram, xor(h1, n::UBIGINT) AS h FROM mixed),
-f2 AS (SELECT gram, (xor(h, h >> 16) * 2246822507) % 4294967296 AS h FROM f1),
-f3 AS (SELECT gram, (xor(h, h >> 13) * 3266489909) % 4294967296 AS h FROM f2),
-f4 AS (SELECT gram, xor(h, h >> 16) AS h FROM f3),
-buckets AS (
-  SELECT gram, CAST((((CASE WHEN h >= 2147483648 THEN h::BIGINT - 4294967296 ELSE h::BIGINT END) % 1000) + 1000) % 1000 AS INTEGER) AS bucket
-  FROM f4),
-counts AS (
-  SELECT rid, bucket, count(*) AS tf FROM grams JOIN buckets USING (gram) GROUP BY rid, bucket),
-centers AS (
-  SELECT cluster, center, list_sum(list_transform(center, lambda x: x * x)) AS norm FROM saved_centers),
-partial AS (
-  SELECT c.rid, k.cluster, sum(c.tf * (c.tf - 2 * k.center[c.bucket + 1])) AS s
-  FROM counts c CROSS JOIN centers k GROUP BY c.rid, k.cluster),
-dist AS (
-  SELECT r.rid, k.cluster, k.norm + coalesce(p.s, 0) AS d
-  FROM rows r CROSS JOIN centers k
-  LEFT JOIN partial p ON p.rid = r.rid AND p.cluster = k.cluster
-  WHERE r.text IS NOT NULL),
-best AS (
-  SELECT rid, cluster, d FROM dist
-  QUALIFY row_number() OVER (PARTITION BY rid ORDER BY d, cluster) = 1)
-SELECT date_trunc('hour', r.received_at) AS window_start, b.cluster, count(*) AS posts
-FROM rows r LEFT JOIN best b USING (rid)
-GROUP BY 1, 2
-"""

@@ -140,6 +140,15 @@ def resume_points(commits: DataFrame, group: str) -> DataFrame:
     return last.select("topic", "partition", F.col("_c.offset").alias("resume_offset"))
 
 
+def commits_after(records: DataFrame, group: str) -> DataFrame:
+    """The group's commits once ``records`` are processed: per partition, the
+    offset after the last one."""
+    return records.groupBy("topic", "partition").agg(
+        (F.max("offset") + 1).alias("offset")).select(
+        F.lit(group).alias("group_id"), "topic", "partition", "offset",
+        F.current_timestamp().alias("committed_at"))
+
+
 def resume_from_offsets(records: DataFrame, commits: DataFrame, group: str) -> DataFrame:
     """The distinct records at or after the group's resume point; partitions
     it never committed start at their earliest record."""

@@ -25,7 +25,9 @@ def explore_and_train(spark: SparkSession, lines: DataFrame, model_dir: str, rep
     lines = spread(lines)
     # Sample: the first lines of the archive as indented JSON.
     head = archive.head_sample(lines, sample)
-    head = head.withColumn("pretty", F.coalesce(jsonx.indent_json("line"), F.col("line")))
+    head = head.withColumn("pretty", F.when(
+        jsonx.is_json_value(jsonx.wrapped_variant("line")), jsonx.indent_json("line"))
+        .otherwise(F.col("line")))
     head.write.mode("overwrite").parquet(f"{report_dir}/sample")
     for row in spark.read.parquet(f"{report_dir}/sample").orderBy("seq").collect():
         print(row["pretty"])

@@ -9,6 +9,8 @@ back as a DataFrame.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -104,18 +106,17 @@ def language_counts_stream(spark: SparkSession, base: str) -> DataFrame:
 
 def language_counts_per_window(spark: SparkSession, base: str) -> DataFrame:
     run = work_dir(spark, "language_counts_per_window")
-    table = post_jobs.counts_table(f"{run}/table", ["window_start", "lang"], "cnt")
-    await_done(post_jobs.language_counts_per_window(_stream(spark, base, "post_feed"), table,
-                                                    f"{run}/cp"))
-    return table.scan(spark).select("window_start", "lang", "cnt")
+    await_done(post_jobs.language_counts_per_window(_stream(spark, base, "post_feed"),
+                                                    f"{run}/counts", f"{run}/cp"))
+    return post_jobs.read_window_counts(spark, f"{run}/counts", "lang", "cnt")
 
 
 def cluster_counts_stream(spark: SparkSession, base: str) -> DataFrame:
     run = work_dir(spark, "cluster_counts_stream")
-    table = post_jobs.counts_table(f"{run}/table", ["window_start", "cluster"], "posts")
     await_done(post_jobs.cluster_counts_stream(_stream(spark, base, "post_feed", True),
-                                               _saved_model(spark, base), table, f"{run}/cp"))
-    return table.scan(spark).select("window_start", "cluster", "posts")
+                                               _saved_model(spark, base), f"{run}/counts",
+                                               f"{run}/cp"))
+    return post_jobs.read_window_counts(spark, f"{run}/counts", "cluster", "posts", "int")
 
 
 def odd_value_filter_stream(spark: SparkSession, base: str) -> DataFrame:
@@ -177,6 +178,37 @@ def stream_upsert(spark: SparkSession, base: str) -> DataFrame:
 
 # ------------------------------------------------------- batch writers --
 
+def json_reformat(spark: SparkSession, base: str) -> DataFrame:
+    """Indent the archive's JSON lines; lines that are not JSON are also
+    written, as they are, to a quarantine folder of the run."""
+    lines = spread(read_table(spark, base, "archive_lines"))
+    archive.json_quarantine(lines).write.parquet(
+        f"{work_dir(spark, 'json_reformat')}/quarantine")
+    return archive.json_reformat(lines)
+
+
+def resume_from_offsets(spark: SparkSession, base: str, group: str = "archiver",
+                        progress: str | None = None) -> DataFrame:
+    """Process what a consumer group has not committed yet, then commit it.
+
+    ``progress`` names the folder that holds the runs' output and the group's
+    own commit log (a new one by default). A run starts after the group's
+    latest commit in the table or the log, writes the pending records and only
+    then commits, so a failed run is repeated and a finished one is not.
+    """
+    progress = progress or work_dir(spark, "resume_from_offsets")
+    commits = read_table(spark, base, "committed_offsets")
+    commits = commits.unionByName(
+        read_parquet_or_empty(spark, f"{progress}/commits", commits.schema).select(commits.columns))
+    pending = topic_ops.resume_from_offsets(read_table(spark, base, "topic_records"), commits, group)
+    out = f"{progress}/records/{uuid.uuid4().hex}"
+    pending.write.parquet(out)
+    done = spark.read.schema(pending.schema).parquet(out)
+    topic_ops.commits_after(done, group).select(commits.columns).write.mode("append").parquet(
+        f"{progress}/commits")
+    return done
+
+
 def replay_archive_to_topic(spark: SparkSession, base: str, n: int = 5,
                             topic: str = "poc") -> DataFrame:
     """Publish the first ``n`` non-blank archived lines, in archive order,
@@ -190,7 +222,7 @@ def replay_archive_to_topic(spark: SparkSession, base: str, n: int = 5,
         F.row_number().over(Window.orderBy(*archive.ARCHIVE_ORDER)).cast("int").alias("seq"),
         F.lit(topic).alias("topic"), F.lit(None).cast("binary").alias("key"),
         valid.alias("valid"),
-        F.when(valid, jsonx.indent_json("line")).otherwise(F.col("line")).alias("value"))
+        F.when(valid, jsonx.decode_escapes(jsonx.indent_json("line"))).otherwise(F.col("line")).alias("value"))
     messages = messages.orderBy("seq")
     TopicSink("parquet", f"{run}/topic").publish(messages, "0")
     messages.write.mode("overwrite").parquet(f"{run}/published")

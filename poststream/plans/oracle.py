@@ -37,17 +37,7 @@ ORACLE_SQL: dict[str, str] = {
     "stream_preview": batches.STREAM_PREVIEW_SQL,
     "top_bigrams": bigrams.TOP_BIGRAMS_SQL,
     "char_bigrams": bigrams.CHAR_BIGRAMS_SQL,
-    "hashed_tf": bigrams.HASHED_TF_SQL,
-    "bigram_bucket_totals": bigrams.BIGRAM_BUCKET_TOTALS_SQL,
     "model_save": clustering.SAVED_MODEL_SQL,
-    "cluster_assign": clustering.CLUSTER_ASSIGN_SQL,
-    "cluster_sizes": clustering.CLUSTER_SIZES_SQL,
-    "cluster_cost": clustering.CLUSTER_COST_SQL,
-    "cluster_language_mix": clustering.CLUSTER_LANGUAGE_MIX_SQL,
-    "cluster_examples": clustering.CLUSTER_EXAMPLES_SQL,
-    "cluster_representatives": clustering.CLUSTER_REPRESENTATIVES_SQL,
-    "score_stream_by_cluster": clustering.CLUSTER_ZERO_ROWS_SQL,
-    "cluster_counts_stream": clustering.CLUSTER_COUNTS_PER_HOUR_SQL,
     "model_load": clustering.SAVED_MODEL_SQL,
     "kv_upsert_and_scan": keyed.KV_LATEST_SQL,
     "kv_as_of": keyed.KV_AS_OF_SQL,

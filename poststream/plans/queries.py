@@ -85,10 +85,6 @@ def archive_quarantine(spark: SparkSession, base: str) -> DataFrame:
     return archive.archive_quarantine(_lines_spread(spark, base))
 
 
-def json_reformat(spark: SparkSession, base: str) -> DataFrame:
-    return archive.json_reformat(_lines_spread(spark, base))
-
-
 # ---------------------------------------------------------------- feed --
 
 def post_text(spark: SparkSession, base: str) -> DataFrame:
@@ -240,11 +236,6 @@ def kv_as_of(spark: SparkSession, base: str) -> DataFrame:
     return keyed.kv_as_of(read_table(spark, base, "kv_writes"), DEFAULT_AS_OF)
 
 
-def merge_post_writes_table(spark: SparkSession, base: str) -> DataFrame:
-    return keyed.merge_post_writes(read_table(spark, base, "stored_posts"),
-                                   read_table(spark, base, "post_writes"))
-
-
 # -------------------------------------------------------------- topics --
 
 def topic_payload_check(spark: SparkSession, base: str) -> DataFrame:
@@ -258,19 +249,10 @@ def topic_to_keyed_table(spark: SparkSession, base: str) -> DataFrame:
     return topics.topic_to_keyed_table(records)
 
 
-def resume_from_offsets(spark: SparkSession, base: str) -> DataFrame:
-    return topics.resume_from_offsets(read_table(spark, base, "topic_records"),
-                                      read_table(spark, base, "committed_offsets"), "archiver")
-
-
 def topic_consumer_lag(spark: SparkSession, base: str) -> DataFrame:
     return topics.consumer_lag(spark, read_table(spark, base, "topic_records"),
                                read_table(spark, base, "committed_offsets"))
 
 
-def count_topic_polls(spark: SparkSession, base: str) -> DataFrame:
-    return topics.poll_counts(read_table(spark, base, "topic_records"), "post-stream", 1)
-
-
 def odd_value_filter(spark: SparkSession, base: str) -> DataFrame:
     return events.odd_value_filter(read_table(spark, base, "ring_events"))

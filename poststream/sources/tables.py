@@ -24,17 +24,25 @@ def read_table_stream(spark: SparkSession, base_dir: str, name: str,
 
     The schema is declared, never inferred: it defaults to the table's entry
     in :data:`poststream.schemas.TABLE_SCHEMAS`, and a table without one is
-    refused. The file source watches the folder and picks the table's files
-    by name, so new files that land there are processed by later triggers.
+    refused. A table may be one file or a folder of part files; part files
+    added to the folder later are processed by later triggers.
     """
     schema = schema if schema is not None else TABLE_SCHEMAS.get(name)
     if schema is None:
         raise ValueError(f"no declared schema for streamed table {name!r}")
-    reader = (spark.readStream.schema(schema)
-              .option("pathGlobFilter", f"{name}.parquet"))
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(base_dir)
+    path = table_path(base_dir, name)
+    if _is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir)
+
+
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.exists(hpath) and files.getFileStatus(hpath).isDirectory()
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:

@@ -26,8 +26,7 @@ def read_kafka_stream(spark: SparkSession, bootstrap_servers: str, topics: list[
     reader = (spark.readStream.format("kafka")
               .option("kafka.bootstrap.servers", bootstrap_servers)
               .option("subscribe", ",".join(topics))
-              .option("startingOffsets", starting_offsets)
-              .option("failOnDataLoss", "false"))
+              .option("startingOffsets", starting_offsets))
     for key, value in (options or {}).items():
         reader = reader.option(key, value)
     return reader.load()

@@ -23,7 +23,8 @@ from poststream.operators.clustering import CenterModel, assign_clusters
 from poststream.operators.feed import post_struct
 from poststream.sources.keyed import KeyedTable
 from poststream.sources.topics import TopicSink
-from poststream.streaming.runner import path_exists, start, write_epoch
+from poststream.streaming.runner import (path_exists, read_parquet_or_empty, start,
+                                         write_epoch)
 
 
 class BatchLedger:
@@ -66,34 +67,26 @@ class ArchiveCollector:
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        before = self.ledger.earlier(spark, epoch_id).agg(F.sum("rows").alias("n")).first()["n"] or 0
-        if before > self.quota:
-            self.quota_passed = True
-            return
         rows = B.with_batch(batch, self.interval, self.origin)
-        sizes = rows.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows"))
-        allowed = B.batches_within_quota(sizes, self.quota - before).persist()
-        kept = rows.join(allowed.select("batch_id"), "batch_id", "left_semi")
-        lines = archive_line(kept).select("batch_id", "line")
-        # An arrival batch cut by a micro-batch boundary already has a folder;
-        # its earlier lines are carried over so the rewritten folder is whole.
-        earlier = self.ledger.earlier(spark, epoch_id).select("batch_id").distinct()
-        carried = allowed.select("batch_id").join(earlier, "batch_id")
-        if carried.limit(1).count() > 0:
-            previous = (spark.read.text(self.archive_dir)
-                        .join(carried, "batch_id", "left_semi")
-                        .select("batch_id", F.col("value").alias("line")).checkpoint())
-            lines = lines.unionByName(previous)
-        # Rebalancing on the batch id spreads the folders over tasks; adaptive
-        # execution splits a batch too large for one task into several files.
-        (lines.hint("rebalance", "batch_id")
+        sizes = rows.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows")).persist()
+        # An arrival batch is judged by the rows of the batches before it only, so
+        # one that a micro-batch boundary cuts is written whole.
+        so_far = (self.ledger.earlier(spark, epoch_id).unionByName(sizes)
+                  .groupBy("batch_id").agg(F.sum("rows").alias("rows")))
+        within = B.batches_within_quota(so_far, self.quota).select("batch_id")
+        allowed = sizes.join(within, "batch_id", "left_semi").persist()
+        kept = rows.join(allowed, "batch_id", "left_semi")
+        # Each micro-batch has its own folder within an arrival batch; a replay
+        # replaces what it wrote. Rebalancing spreads the folders over tasks.
+        (archive_line(kept).select("batch_id", F.lit(epoch_id).alias("epoch"), "line")
+         .hint("rebalance", "batch_id")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").text(self.archive_dir))
+         .partitionBy("batch_id", "epoch").text(self.archive_dir))
         self.ledger.record(allowed, epoch_id)
-        written = allowed.agg(F.sum("rows").alias("n")).first()["n"] or 0
-        allowed.unpersist()
-        if before + written > self.quota:
+        if allowed.count() < sizes.count():
             self.quota_passed = True
+        allowed.unpersist()
+        sizes.unpersist()
 
 
 def collect_posts_to_archive(posts: DataFrame, archive_dir: str, checkpoint: str,
@@ -105,9 +98,9 @@ def collect_posts_to_archive(posts: DataFrame, archive_dir: str, checkpoint: str
     Rows are grouped into arrival batches of ``interval_seconds``; each
     non-empty batch goes, whole, to its own folder ``batch_id=N`` as one
     compact JSON object per line with null fields left out. A batch is
-    written while the rows archived before it number at most ``quota``; the
-    batch that lifts the total above the quota is the last one. The caller
-    stops the query once ``collector.quota_passed`` is set (see
+    written while the rows of the batches before it number at most ``quota``;
+    the batch that lifts the total above the quota is the last one, and the
+    collector is done when a later batch arrives. The caller stops the query once ``collector.quota_passed`` is set (see
     :func:`run_collector`).
     """
     collector = ArchiveCollector(archive_dir, f"{checkpoint}-ledger", quota,
@@ -292,35 +285,45 @@ def counts_table(path: str, keys: list[str], value: str) -> KeyedTable:
     return KeyedTable(path, keys, ["epoch"], [value])
 
 
-def language_counts_per_window(posts: DataFrame, table: KeyedTable, checkpoint: str,
-                               window: str = "1 hour", lateness: str = "15 minutes",
-                               trigger: str | None = None) -> StreamingQuery:
-    """Post counts per author language in arrival-time windows.
+def _window_counts(rows: DataFrame, out_dir: str, checkpoint: str, window: str,
+                   trigger: str | None, name: str) -> StreamingQuery:
+    """Write every micro-batch's counts per arrival window and key to a folder
+    of its own, which a replay overwrites. No state is kept between
+    micro-batches and no row is too late to count."""
+    key = next(c for c in rows.columns if c != "received_at")
 
-    The watermark trails the latest arrival by ``lateness``; a window's state
-    is dropped once the watermark passes its end, so state stays bounded.
-    Updated counts are upserted into ``table`` (key ``window_start, lang``).
-    """
-    counts = (posts.withWatermark("received_at", lateness)
-              .groupBy(F.window("received_at", window).alias("w"), F.col("user.lang").alias("lang"))
-              .agg(F.count(F.lit(1)).alias("cnt"))
-              .select(F.col("w.start").alias("window_start"), "lang", "cnt"))
-    return _running_counts(counts, ["window_start", "lang"], table, checkpoint, trigger,
-                           "language_counts_per_window")
+    def add(batch: DataFrame, epoch_id: int) -> None:
+        counts = (batch.groupBy(F.window("received_at", window).start.alias("window_start"), key)
+                  .agg(F.count(F.lit(1)).alias("rows")))
+        write_epoch(counts.coalesce(1), out_dir, epoch_id)
+
+    return start(rows.writeStream.foreachBatch(add), checkpoint, trigger, name)
+
+
+def read_window_counts(spark: SparkSession, out_dir: str, key: str, value: str,
+                       key_type: str = "string") -> DataFrame:
+    """The counts of all micro-batches added up: ``window_start``, key and count."""
+    parts = read_parquet_or_empty(spark, out_dir,
+                                  f"window_start timestamp, {key} {key_type}, rows long")
+    return parts.groupBy("window_start", key).agg(F.sum("rows").alias(value))
+
+
+def language_counts_per_window(posts: DataFrame, out_dir: str, checkpoint: str,
+                               window: str = "1 hour",
+                               trigger: str | None = None) -> StreamingQuery:
+    """Post counts per author language in arrival-time windows, late rows
+    included; :func:`read_window_counts` gives the totals."""
+    return _window_counts(posts.select("received_at", F.col("user.lang").alias("lang")), out_dir,
+                          checkpoint, window, trigger, "language_counts_per_window")
 
 
-def cluster_counts_stream(posts: DataFrame, model: CenterModel, table: KeyedTable,
-                          checkpoint: str, window: str = "1 hour", lateness: str = "15 minutes",
-                          trigger: str | None = None) -> StreamingQuery:
+def cluster_counts_stream(posts: DataFrame, model: CenterModel, out_dir: str, checkpoint: str,
+                          window: str = "1 hour", trigger: str | None = None) -> StreamingQuery:
     """Posts per saved-model cluster in arrival-time windows (null cluster
     for posts without text); the model is shipped once at start."""
     scored = assign_clusters(posts.select("received_at", "text"), model)
-    counts = (scored.withWatermark("received_at", lateness)
-              .groupBy(F.window("received_at", window).alias("w"), "cluster")
-              .agg(F.count(F.lit(1)).alias("posts"))
-              .select(F.col("w.start").alias("window_start"), "cluster", "posts"))
-    return _running_counts(counts, ["window_start", "cluster"], table, checkpoint, trigger,
-                           "cluster_counts_stream")
+    return _window_counts(scored.select("received_at", "cluster"), out_dir, checkpoint, window,
+                          trigger, "cluster_counts_stream")
 
 
 def post_stream(posts: DataFrame, out_dir: str, checkpoint: str,

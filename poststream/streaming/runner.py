@@ -49,8 +49,8 @@ def path_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
         spark.read.format(fmt).load(path).schema
         return True
     except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err) \
-                or "UNABLE_TO_INFER_SCHEMA" in str(err):
+        said = str(err).upper().replace("_", " ")
+        if any(m in said for m in ("PATH NOT FOUND", "DOES NOT EXIST", "UNABLE TO INFER SCHEMA")):
             return False
         raise
 

@@ -135,7 +135,7 @@ def duck_valid(lines):
 
 
 def test_json_reformat(spark, sf001):
-    out = q.json_reformat(spark, sf001).collect()
+    out = jobs.json_reformat(spark, sf001).collect()
     lines = {(r["batch_time"], r["part_file"], r["line_no"]): r["line"]
              for r in read_table(spark, sf001, "archive_lines").collect()}
     keys = list(lines)

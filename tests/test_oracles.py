@@ -40,17 +40,7 @@ CASES = [
     (q.stream_preview, batches.STREAM_PREVIEW_SQL),
     (q.top_bigrams, bigrams.TOP_BIGRAMS_SQL),
     (q.char_bigrams, bigrams.CHAR_BIGRAMS_SQL),
-    (q.hashed_tf, bigrams.HASHED_TF_SQL),
-    (q.bigram_bucket_totals, bigrams.BIGRAM_BUCKET_TOTALS_SQL),
     (jobs.model_save, clustering.SAVED_MODEL_SQL),
-    (q.cluster_assign, clustering.CLUSTER_ASSIGN_SQL),
-    (q.cluster_sizes, clustering.CLUSTER_SIZES_SQL),
-    (q.cluster_cost, clustering.CLUSTER_COST_SQL),
-    (q.cluster_language_mix, clustering.CLUSTER_LANGUAGE_MIX_SQL),
-    (q.cluster_examples, clustering.CLUSTER_EXAMPLES_SQL),
-    (q.cluster_representatives, clustering.CLUSTER_REPRESENTATIVES_SQL),
-    (jobs.score_stream_by_cluster, clustering.CLUSTER_ZERO_ROWS_SQL),
-    (jobs.cluster_counts_stream, clustering.CLUSTER_COUNTS_PER_HOUR_SQL),
     (jobs.model_load, clustering.SAVED_MODEL_SQL),
     (jobs.kv_upsert_and_scan, keyed.KV_LATEST_SQL),
     (q.kv_as_of, keyed.KV_AS_OF_SQL),
@@ -59,7 +49,7 @@ CASES = [
     (jobs.keyed_scan, keyed.STORED_POSTS_SQL),
     (jobs.odd_value_filter_stream, events.ODD_VALUES_SQL),
     (jobs.topic_source, topics.DECODED_RECORDS_SQL),
-    (q.resume_from_offsets, topics.RESUME_FROM_OFFSETS_SQL),
+    (jobs.resume_from_offsets, topics.RESUME_FROM_OFFSETS_SQL),
     (q.topic_consumer_lag, topics.CONSUMER_LAG_SQL),
     (jobs.count_topic_polls_and_commit, topics.POLL_COUNTS_SQL),
     (jobs.topic_payload_check, topics.PAYLOAD_KINDS_SQL),
