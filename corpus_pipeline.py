@@ -13,7 +13,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from poststream.llm.benchmark_leaks import find_leaks
-from poststream.llm.joins import join_by_id
 from poststream.llm.languages import UNKNOWN, fit_languages, identify_languages
 from poststream.llm.near_duplicates import near_duplicate_groups
 from poststream.llm.packing import pack_pieces, token_pieces
@@ -30,13 +29,12 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop lines that many documents share, and documents left without text."""
-    kept = drop_repeated_lines(docs).select("doc_id", "kept_text", "n_dropped").where("n_dropped > 0")
-    changed = join_by_id(docs, kept.dropDuplicates(["doc_id"]), "doc_id")
-    text = F.when(F.col("n_dropped") > 0, F.col("kept_text")).otherwise(F.col("text"))
-    out = changed.withColumn("text", text).where("n_dropped IS NULL OR text RLIKE '\\\\S'")
-    if "n_chars" in docs.columns:
-        kind = docs.schema["n_chars"].dataType
-        out = out.withColumn("n_chars", F.length("text").cast(kind))
+    others = [c for c in docs.columns if c != "text"]
+    rows = docs.select("doc_id", "text", F.struct(*others).alias("row"))
+    found = drop_repeated_lines(rows, carry=("row",)).where("n_dropped = 0 OR kept_text RLIKE '\\\\S'")
+    out = found.select("row.*", F.col("kept_text").alias("text"))
+    if "n_chars" in others:
+        out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return out.select(docs.columns)
 
 

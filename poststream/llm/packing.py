@@ -26,7 +26,9 @@ END_ID = 1
 FULL_ENOUGH = 0.98
 #: Underfull bins per partition in the merging rounds.
 BINS_PER_TASK = 50_000
-_CACHED_WORDS = 400_000
+_CACHED_WORDS = 250_000
+#: The library's results take far more memory than the ids kept from them.
+_ENCODED_AT_ONCE = 2000
 _tokenizers: dict[str, WordIds] = {}
 
 
@@ -49,9 +51,11 @@ class WordIds(dict):
             if len(self) + len(missing) > _CACHED_WORDS:
                 self.clear()
                 missing = list(set(words))
-            for word, found in zip(missing, self._encode([w.decode() for w in missing],
-                                                         add_special_tokens=False)):
-                self[word] = np.array(found.ids, dtype="<u4").tobytes()
+            for at in range(0, len(missing), _ENCODED_AT_ONCE):
+                part = missing[at:at + _ENCODED_AT_ONCE]
+                for word, found in zip(part, self._encode([w.decode() for w in part],
+                                                          add_special_tokens=False)):
+                    self[word] = np.array(found.ids, dtype="<u4").tobytes()
         return b"".join(map(self.__getitem__, words))
 
 

@@ -118,23 +118,25 @@ def _without_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 lines = [line for line, key in zip(lines, line_hashes(text)) if key not in gone]
             dropped.append(total[-1] - len(lines))
             kept.append("\n".join(lines))
+        own = [n for n in batch.schema.names if n not in ("text", "repeats")]
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(total, pa.int64()), pa.array(dropped, pa.int64()),
-             pa.array(kept, pa.string())], ["doc_id", "n_lines", "n_dropped", "kept_text"])
+            [*map(batch.column, own), pa.array(total, pa.int64()), pa.array(dropped, pa.int64()),
+             pa.array(kept, pa.string())], [*own, "n_lines", "n_dropped", "kept_text"])
 
 
-def drop_repeated_lines(docs: DataFrame, filter_bits: int = FILTER_BITS) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, filter_bits: int = FILTER_BITS,
+                        carry: tuple[str, ...] = ()) -> DataFrame:
     """Drop lines of 20 or more characters that three or more documents hold.
 
     Such a line stays only in the document with the largest ``doc_id`` that
     holds it (there with all its occurrences). ``docs`` needs ``doc_id`` and
-    ``text``; other columns are ignored. Returns ``doc_id, n_lines, n_dropped,
-    kept_text`` for every row. A null or empty text is one empty line. Rows
+    ``text``; of other columns, those named in ``carry`` are handed through.
+    Returns ``doc_id``, these, and ``n_lines, n_dropped, kept_text`` for every row. A null or empty text is one empty line. Rows
     that share an id count as documents of their own but keep and lose the
     same lines; a null id counts as the smallest.
     """
     spark = docs.sparkSession
-    docs = docs.select("doc_id", "text")
+    docs = docs.select("doc_id", *carry, "text")
     id_type = docs.schema["doc_id"].dataType.simpleString()
     blocks = (docs.select("text")
               .mapInArrow(partial(_partial_filters, bits=filter_bits),
@@ -145,7 +147,7 @@ def drop_repeated_lines(docs: DataFrame, filter_bits: int = FILTER_BITS) -> Data
     for block, bits in blocks.collect():
         seen_twice[block * size:(block + 1) * size] = bits
     shared = spark.sparkContext.broadcast(bytes(seen_twice))
-    lines = docs.mapInArrow(partial(_suspected, seen_twice=shared, bits=filter_bits),
+    lines = docs.select("doc_id", "text").mapInArrow(partial(_suspected, seen_twice=shared, bits=filter_bits),
                             f"line_a long, line_b long, doc_id {id_type}")
     key = ["line_a", "line_b"]
     repeated = (lines.groupBy(key).agg(F.count("*").alias("n"), F.max("doc_id").alias("last"))
@@ -153,8 +155,9 @@ def drop_repeated_lines(docs: DataFrame, filter_bits: int = FILTER_BITS) -> Data
     dropped = (skew_safe_join(lines, repeated, key)
                .where(~F.col("doc_id").eqNullSafe(F.col("last")))
                .groupBy("doc_id").agg(F.collect_list(F.struct(key)).alias("repeats")))
-    return join_by_id(docs, dropped, "doc_id").mapInArrow(
-        _without_lines, f"doc_id {id_type}, n_lines long, n_dropped long, kept_text string")
+    schema = docs.drop("text").selectExpr(
+        "*", "0L AS n_lines", "0L AS n_dropped", "'' AS kept_text").schema
+    return join_by_id(docs, dropped, "doc_id").mapInArrow(_without_lines, schema)
 
 
 def repeated_lines(spark, sf_dir: str) -> DataFrame:

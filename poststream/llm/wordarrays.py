@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 
 BLOCK_BYTES = 1 << 20
+BLOCK_ROWS = 1000
 
 _rng = np.random.default_rng(20240229)
 _BYTE_VALUE = _rng.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -126,12 +127,13 @@ def words_of(column: pa.Array, plain: bool = False) -> Words:
 
 def blocks(batches: Iterator[pa.RecordBatch], column: str = "text",
            most: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that the texts of each piece hold about ``most`` bytes."""
+    """Cut batches into pieces of at most ``BLOCK_ROWS`` texts that hold about
+    ``most`` bytes."""
     for batch in batches:
         limits = text_buffers(batch.column(column))[1]
         at = 0
         while at < batch.num_rows:
             end = int(np.searchsorted(limits, limits[at] + most, side="right")) - 1
-            end = min(max(end, at + 1), batch.num_rows)
+            end = min(max(end, at + 1), at + BLOCK_ROWS, batch.num_rows)
             yield batch.slice(at, end - at)
             at = end

@@ -4,12 +4,10 @@ from __future__ import annotations
 
 import random
 
-import pytest
+import corpus_pipeline
 from corpus import documents, words
 
 
-
-
 def test_stages(spark, tmp_path):
     rng = random.Random(13)
     text = [" ".join(words(rng, 80)).replace("w", "wo ra ") for _ in range(30)]
@@ -23,7 +21,7 @@ def test_stages(spark, tmp_path):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         docs = stage(spark, docs, str(tmp_path)).cache()
         assert docs.schema == documents(spark, []).schema
-    # Kept: the thirty texts, the one with a benchmark item and the last notice leave or stay once.
+    # Kept: the thirty texts, once each, and the notice where it was kept as a line.
     assert sorted(r.doc_id for r in docs.collect()) == [*range(3, 33), len(texts) - 1]
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert {r.doc_id for r in packed.collect()} == {*range(3, 33), len(texts) - 1}
