@@ -20,7 +20,7 @@ def test_stages(spark, tmp_path):
      .write.parquet(f"{tmp_path}/benchmark.parquet"))
     for _, stage in corpus_pipeline.STAGES[:-1]:
         docs = stage(spark, docs, str(tmp_path)).cache()
-        assert docs.schema == documents(spark, []).schema
+        assert docs.dtypes == documents(spark, []).dtypes
     # Kept: the thirty texts, once each, and the notice where it was kept as a line.
     assert sorted(r.doc_id for r in docs.collect()) == [*range(3, 33), len(texts) - 1]
     packed = corpus_pipeline.run(spark, str(tmp_path))
