@@ -9,6 +9,8 @@ packed again, until a round no longer reduces them.
 from __future__ import annotations
 
 import os
+import re
+import unicodedata
 import zlib
 from collections.abc import Iterator
 from functools import partial
@@ -26,17 +28,28 @@ END_ID = 1
 FULL_ENOUGH = 0.98
 #: Underfull bins per partition in the merging rounds.
 BINS_PER_TASK = 50_000
-_CACHED_WORDS = 250_000
+_CACHED_WORDS = 500_000
 #: The library's results take far more memory than the ids kept from them.
 _ENCODED_AT_ONCE = 2000
 _tokenizers: dict[str, WordIds] = {}
 
+# Up to U+02FF a word is its own normal form and falls into letters, digits and
+# other signs, as the vocabulary's own split has it. Apostrophes and "<" are left
+# to the tokenizer, which gives them a meaning in endings and special tokens.
+_PLAIN = [c for c in map(chr, range(0x21, 0x300)) if c.isprintable() and c not in "'< "]
+_LETTERS = "".join(c for c in _PLAIN if c.isalpha())
+_DIGITS = "".join(c for c in _PLAIN if unicodedata.category(c)[0] == "N")
+_PLAIN_WORD = re.compile(f"[{re.escape(''.join(_PLAIN))}]+")
+_PARTS = re.compile(f"[{_LETTERS}]+|[{_DIGITS}]|[^{_LETTERS}{_DIGITS}]+")
+
 
 class WordIds(dict):
     """Token ids of white-space separated words, as little-endian 32-bit bytes.
 
     The vocabularies this serves never merge across white space, so a text's
     ids are those of its words in a row, and frequent words are encoded once.
+    Words are put together from their lower-case letter and sign parts, of which
+    there are far fewer.
     """
 
     def __init__(self, path: str):
@@ -44,19 +57,29 @@ class WordIds(dict):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._encode = Tokenizer.from_file(path).encode_batch
 
+    def _learn(self, words: list[str]) -> None:
+        for at in range(0, len(words), _ENCODED_AT_ONCE):
+            part = words[at:at + _ENCODED_AT_ONCE]
+            for word, found in zip(part, self._encode(part, add_special_tokens=False)):
+                self[word] = np.array(found.ids, dtype="<u4").tobytes()
+
     def of_text(self, text: bytes) -> bytes:
-        words = text.split()
-        missing = list({w for w in words if w not in self})
+        parts: list[str] = []
+        for word in text.decode().lower().encode().split() if text.isascii() else text.split():
+            word = word.decode()
+            if word in self:
+                parts.append(word)
+            elif _PLAIN_WORD.fullmatch(word):
+                parts += _PARTS.findall(word.lower())
+            else:
+                parts.append(word)
+        missing = {p for p in parts if p not in self}
         if missing:
             if len(self) + len(missing) > _CACHED_WORDS:
                 self.clear()
-                missing = list(set(words))
-            for at in range(0, len(missing), _ENCODED_AT_ONCE):
-                part = missing[at:at + _ENCODED_AT_ONCE]
-                for word, found in zip(part, self._encode([w.decode() for w in part],
-                                                          add_special_tokens=False)):
-                    self[word] = np.array(found.ids, dtype="<u4").tobytes()
-        return b"".join(map(self.__getitem__, words))
+                missing = set(parts)
+            self._learn(list(missing))
+        return b"".join(map(self.__getitem__, parts))
 
 
 def _pieces(batches: Iterator[pa.RecordBatch], tokenizer: str, with_ids: bool
