@@ -65,7 +65,8 @@ class WordIds(dict):
 
     def of_text(self, text: bytes) -> bytes:
         parts: list[str] = []
-        for word in text.decode().lower().encode().split() if text.isascii() else text.split():
+        # Special tokens are case-sensitive, all else is lower-cased by the tokenizer.
+        for word in (text if b"<|" in text else text.lower()).split():
             word = word.decode()
             if word in self:
                 parts.append(word)

@@ -18,7 +18,7 @@ PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 def test_round_trip(spark):
     rng = random.Random(8)
-    texts = [None, "", "Été ÇA\tva?\x0b don't 3.14 é \x1cx İI", "<|endoftext|> a<|endoftext|>b",
+    texts = [None, "", "Été ÇA\tva?\x0b don't 3.14 é \x1cx İI", "<|endoftext|> A<|endoftext|>b", "<|ENDOFTEXT|> DON'T",
              " ".join(words(rng, 9000)), "ΑΣ ΑΣ. 漢字 🙂"]
     texts += [" ".join(words(rng, int(900 * rng.random() ** 3))) for _ in range(300)]
     pieces = token_pieces(documents(spark, texts).repartition(6), PATH)
