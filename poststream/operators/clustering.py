@@ -12,8 +12,12 @@ shuffle and no join. Distances use the sparse bucket counts of a text:
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -204,21 +208,23 @@ def cluster_representatives(posts: DataFrame, model: CenterModel, n: int = 10) -
     """The ``n`` distinct posts nearest to each centre.
 
     A post counts once, from its earliest arrival. Rows are scored where the
-    scan left them, before any shuffle, so scoring keeps the scan's
-    parallelism; the earliest arrival per post is then a map-side combined
-    min. The per-cluster top-n is a ranked window with a limit, which Spark
-    evaluates partially before the shuffle, so a large cluster sends only
-    ``n`` rows per map partition.
+    scan left them; only ids, times and scores are shuffled to find the
+    nearest posts, and their texts (at most ``n`` per cluster) are looked up
+    at the end.
     """
     with_text = posts.filter(F.col("text").isNotNull()).select("post_id", "received_at", "text")
-    scored = assign_clusters(with_text, model)
+    scored = assign_clusters(with_text, model).withColumn("text_key", F.xxhash64("text"))
     first = scored.groupBy("post_id").agg(
-        F.min(F.struct("received_at", "text", "cluster", "sq_distance")).alias("_f"))
-    scored = first.select("post_id", "_f.text", "_f.cluster", "_f.sq_distance")
+        F.min(F.struct("received_at", "text_key", "cluster", "sq_distance")).alias("_f"))
     w = Window.partitionBy("cluster").orderBy("sq_distance", "post_id")
-    ranked = scored.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= n)
-    return ranked.select("cluster", F.col("rank").cast("int").alias("rank"), "post_id",
-                         "text", "sq_distance")
+    ranked = (first.select("post_id", "_f.*").withColumn("rank", F.row_number().over(w))
+              .filter(F.col("rank") <= n).withColumnsRenamed({"post_id": "_id", "received_at": "_at"}))
+    same = (F.col("post_id").eqNullSafe(F.col("_id")) & F.col("received_at").eqNullSafe(F.col("_at"))
+            & (F.xxhash64("text") == F.col("text_key")))
+    found = with_text.join(F.broadcast(ranked), same)
+    return (found.groupBy("cluster", F.col("rank").cast("int").alias("rank"), "post_id", "sq_distance")
+            .agg(F.first("text").alias("text"))
+            .select("cluster", "rank", "post_id", "text", "sq_distance"))
 
 
 def cluster_examples(posts: DataFrame, model: CenterModel, n: int = 100,
@@ -256,23 +262,20 @@ def training_vectors(posts: DataFrame, text_col: str = "text",
 
 def fit_kmeans(vectors: DataFrame, k: int = 10, max_iter: int = 100, seed: int = 42,
                tol: float = 1e-4, num_features: int = NUM_FEATURES):
-    """Fit k-means (k-means|| start, Euclidean) on persisted vectors.
+    """Fit k-means (k-means|| start, Euclidean).
 
-    Returns ``(CenterModel, training_cost)``. The row solver is used so a
+    Returns ``(CenterModel, training_cost)``. Vectors that the caller has not
+    persisted are kept by the trainer while it runs. The row solver is used so a
     corpus with fewer distinct vectors than ``k`` yields fewer centres
     instead of failing.
     """
     from pyspark.ml.clustering import KMeans
 
-    vectors = vectors.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        km = KMeans(k=k, maxIter=max_iter, seed=seed, tol=tol, featuresCol="features",
-                    initMode="k-means||", solver="row")
-        fitted = km.fit(vectors)
-        centers = tuple(tuple(float(x) for x in c) for c in fitted.clusterCenters())
-        cost = float(fitted.summary.trainingCost)
-    finally:
-        vectors.unpersist()
+    km = KMeans(k=k, maxIter=max_iter, seed=seed, tol=tol, featuresCol="features",
+                initMode="k-means||", solver="row")
+    fitted = km.fit(vectors)
+    centers = tuple(tuple(float(x) for x in c) for c in fitted.clusterCenters())
+    cost = float(fitted.summary.trainingCost)
     return CenterModel(tuple(range(len(centers))), centers, num_features), cost
 
 
@@ -297,31 +300,46 @@ def kmeans_cost_by_k(spark: SparkSession, posts: DataFrame, ks=(2, 4, 6, 8, 10,
     return spark.createDataFrame(rows, "k int, clusters int, cost double")
 
 
+def _sums_per_cluster(batches: Iterator[pa.RecordBatch], model: CenterModel
+                      ) -> Iterator[pa.RecordBatch]:
+    """Sum of the vectors nearest to each centre, by bucket. Bucket -1 holds
+    their number."""
+    ids, centers = (np.array(part) for part in zip(*sorted(zip(model.clusters, model.centers))))
+    norms, width = (centers ** 2).sum(axis=1), model.num_features
+    sums, members = np.zeros(len(ids) * width), np.zeros(len(ids), np.int64)
+    for batch in batches:
+        buckets, counts = (c.flatten().to_numpy() for c in batch.columns)
+        row = np.repeat(np.arange(batch.num_rows), batch.column(0).value_lengths().to_numpy())
+        products = np.stack([np.bincount(row, counts * center[buckets], batch.num_rows)
+                             for center in centers], axis=1)
+        nearest = (norms - 2 * products).argmin(axis=1)     # the lowest id of equals
+        sums += np.bincount(nearest[row] * width + buckets, counts, len(sums))
+        members += np.bincount(nearest, minlength=len(ids))
+    at = np.flatnonzero(sums)
+    yield pa.RecordBatch.from_arrays(
+        [pa.array(np.concatenate([ids, ids[at // width]]), pa.int32()),
+         pa.array(np.concatenate([np.full(len(ids), -1), at % width]), pa.int32()),
+         pa.array(np.concatenate([members, sums[at]]), pa.float64())], ["cluster", "bucket", "mass"])
+
+
 def kmeans_warm_start(spark: SparkSession, posts: DataFrame, model: CenterModel,
                       rounds: int = 5) -> DataFrame:
     """Refine a model by ``rounds`` assign-and-average rounds on the feed.
 
-    Each round scores every vector against the current centres in place,
-    then sums the vectors per cluster and bucket with a map-side combined
-    aggregate, so the shuffle carries at most ``k * num_features`` rows per
-    map partition. A centre with no vectors is kept unchanged.
+    Bucket counts are computed once and kept. Each round scores them against
+    the current centres in place and sums them per partition, so the shuffle
+    carries at most ``k * num_features`` rows per partition. A centre with no
+    vectors is kept unchanged.
     """
     vectors = featurize(posts.filter(F.col("text").isNotNull()).select("text"),
-                        "text", model.num_features).select("features")
+                        "text", model.num_features).select("features.bucket", "features.tf")
     vectors = vectors.persist(StorageLevel.MEMORY_AND_DISK)
     members = {c: 0 for c in model.clusters}
     try:
         for _ in range(rounds):
-            scored = vectors.select(
-                "features", nearest_center("features", model)["cluster"].alias("cluster"))
-            # One pass per round: bucket -1 carries a count of one per vector,
-            # so the same aggregate yields cluster sizes and bucket sums.
-            counted = F.concat(F.array(F.struct(F.lit(-1).alias("bucket"),
-                                                F.lit(1).cast("bigint").alias("tf"))),
-                               F.col("features"))
-            sums = (scored.select("cluster", F.explode(counted).alias("f"))
-                    .groupBy("cluster", F.col("f.bucket").alias("bucket"))
-                    .agg(F.sum("f.tf").alias("mass")).collect())
+            sums = (vectors.mapInArrow(partial(_sums_per_cluster, model=model),
+                                       "cluster int, bucket int, mass double")
+                    .groupBy("cluster", "bucket").agg(F.sum("mass").alias("mass")).collect())
             sizes: dict[int, int] = {}
             totals: dict[int, list[float]] = {}
             for r in sums:

@@ -7,15 +7,17 @@ sequences replaced, before any JSON test.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from poststream.functions import jsonx
 
 IDENTITY = ["topic", "partition", "offset"]
 
-#: Upper bound on consumer groups expanded against the topic partitions.
-MAX_GROUPS = 100_000
+#: Offsets are counted in blocks of 2**BLOCK_BITS.
+BLOCK_BITS = 16
+#: Tasks that share the pairing of consumer groups with topic partitions.
+PAIR_BUCKETS = 64
 
 
 def decode_records(records: DataFrame) -> DataFrame:
@@ -160,57 +162,51 @@ def resume_from_offsets(records: DataFrame, commits: DataFrame, group: str) -> D
     return todo.select(*IDENTITY, jsonx.utf8_text("value").alias("value"))
 
 
-def _expand(groups: DataFrame, partitions: DataFrame) -> DataFrame:
-    """Every (group, partition) pair, the rows of ``partitions`` carrying a
-    ``group_id``.
+def _every_pair(groups: DataFrame, partitions: DataFrame) -> DataFrame:
+    """Every (group, partition) pair. Partitions are dealt into buckets and the
+    groups copied to each, so the pairs are made in many tasks."""
+    bucket = F.pmod(F.hash("topic", "partition"), F.lit(PAIR_BUCKETS))
+    copies = groups.withColumn(
+        "_bucket", F.explode(F.sequence(F.lit(0), F.lit(PAIR_BUCKETS - 1))))
+    return partitions.withColumn("_bucket", bucket).join(copies, "_bucket").drop("_bucket")
 
-    Both sides are dimensions, but either may be the larger. Groups, when
-    at most :data:`MAX_GROUPS`, are inlined as a literal array and exploded
-    against the partitions, which stay distributed; otherwise the
-    partitions, checked against the same bound, are inlined and exploded
-    against the groups. No join of the two is planned and nothing larger
-    than the bound reaches the driver.
-    """
-    ids = [r["group_id"] for r in groups.limit(MAX_GROUPS + 1).collect()]
-    if not ids:
-        return partitions.withColumn("group_id", F.lit(None).cast("string")).filter(F.lit(False))
-    if len(ids) <= MAX_GROUPS:
-        return partitions.withColumn("group_id", F.explode(F.array(*[F.lit(g) for g in ids])))
-    rows = partitions.limit(MAX_GROUPS + 1).collect()
-    if len(rows) > MAX_GROUPS:
-        raise ValueError("both consumer groups and topic partitions exceed the expansion bound")
-    cols = partitions.columns
-    inline = F.array(*[F.struct(*[F.lit(r[c]).alias(c) for c in cols]) for r in rows])
-    return groups.select("group_id", F.explode(inline).alias("_p")).select("_p.*", "group_id")
-
-
-def consumer_lag(spark: SparkSession, records: DataFrame, commits: DataFrame) -> DataFrame:
-    """For every consumer group and topic partition: last commit, log end and
-    the number of distinct offsets at or after the commit.
 
-    Partition facts are aggregated once. Pending counts join the distinct
-    offsets with the (small) table of last commits per partition and count
-    map-side, so no partition's offsets are gathered in one task. Every
-    group is paired with every partition (see :func:`_expand`).
+def _offsets_from(offsets: DataFrame, marks: DataFrame) -> DataFrame:
+    """``topic, partition, offset, pending``: for each of ``marks``, the number
+    of ``offsets`` in its partition at or after it.
+
+    Offsets are counted in blocks. Only within a block are single offsets put
+    in order, so neither a long partition nor many marks meet in one task.
     """
-    offsets = records.select("topic", "partition", "offset").distinct()
+    points = (offsets.withColumn("read", F.lit(1))
+              .unionByName(marks.withColumn("read", F.lit(0)))
+              .groupBy(*IDENTITY).agg(F.max("read").alias("read"), F.min("read").alias("_first"))
+              .withColumn("block", F.shiftright("offset", BLOCK_BITS)))
+    keys = ["topic", "partition", "block"]
+    later_blocks = (Window.partitionBy("topic", "partition").orderBy(F.desc("block"))
+                    .rowsBetween(Window.unboundedPreceding, -1))
+    blocks = (points.groupBy(*keys).agg(F.sum("read").alias("total"))
+              .select(*keys, F.coalesce(F.sum("total").over(later_blocks), F.lit(0)).alias("later")))
+    within = Window.partitionBy(*keys).orderBy(F.desc("offset"))
+    marked = points.withColumn("here", F.sum("read").over(within)).filter("_first = 0")
+    return marked.join(blocks, keys).select(*IDENTITY, (F.col("here") + F.col("later")).alias("pending"))
+
+
+def consumer_lag(records: DataFrame, commits: DataFrame) -> DataFrame:
+    """For every consumer group and topic partition: last commit, log end and
+    the number of distinct offsets at or after the commit (all of them where
+    the group never committed)."""
+    offsets = records.select(*IDENTITY).distinct()
     partitions = offsets.groupBy("topic", "partition").agg(
         (F.max("offset") + 1).alias("end_offset"), F.count(F.lit(1)).alias("_all"))
     last = commits.groupBy("group_id", "topic", "partition").agg(
         F.max(F.struct("committed_at", "offset")).alias("_c")).select(
-        "group_id", "topic", "partition", F.col("_c.offset").alias("committed_offset"))
-    pending = (offsets.join(last, ["topic", "partition"])
-               .filter(F.col("offset") >= F.col("committed_offset"))
-               .groupBy("group_id", "topic", "partition")
-               .agg(F.count(F.lit(1)).alias("_pending")))
-    groups = commits.select("group_id").distinct()
-    grid = _expand(groups, partitions)
-    out = (grid.join(last, ["group_id", "topic", "partition"], "left")
-           .join(pending, ["group_id", "topic", "partition"], "left"))
-    return out.select(
-        "group_id", "topic", "partition", "committed_offset", "end_offset",
-        F.when(F.col("committed_offset").isNull(), F.col("_all"))
-        .otherwise(F.coalesce("_pending", F.lit(0))).cast("bigint").alias("pending"))
+        "group_id", "topic", "partition", F.col("_c.offset").alias("offset"))
+    pending = _offsets_from(offsets, last.select(*IDENTITY).filter("offset IS NOT NULL").distinct())
+    grid = _every_pair(commits.select("group_id").distinct(), partitions)
+    out = grid.join(last.join(pending, IDENTITY, "left"), ["group_id", "topic", "partition"], "left")
+    return out.select("group_id", "topic", "partition", F.col("offset").alias("committed_offset"),
+                      "end_offset", F.coalesce("pending", "_all").alias("pending"))
 
 
 def poll_counts(records: DataFrame, topic: str = "post-stream", poll_seconds: int = 1) -> DataFrame:

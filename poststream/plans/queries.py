@@ -250,7 +250,7 @@ def topic_to_keyed_table(spark: SparkSession, base: str) -> DataFrame:
 
 
 def topic_consumer_lag(spark: SparkSession, base: str) -> DataFrame:
-    return topics.consumer_lag(spark, read_table(spark, base, "topic_records"),
+    return topics.consumer_lag(read_table(spark, base, "topic_records"),
                                read_table(spark, base, "committed_offsets"))
 
 

@@ -154,6 +154,16 @@ def test_kmeans_train_laws(spark, sf001, scored):
     assert all(np.allclose(first[i], again[i]) for i in range(10))
 
 
+def test_cost_by_k_is_the_cost_of_each_fit(spark, sf001, scored):
+    x = np.array([v for v in scored[2] if v is not None])
+    posts = read_table(spark, sf001, "post_feed")
+    vectors = clustering.training_vectors(posts)
+    for k, clusters, cost in clustering.kmeans_cost_by_k(spark, posts, ks=(2, 5)).collect():
+        centers = np.array(clustering.fit_kmeans(vectors, k)[0].centers)
+        fitted = ((x[:, None, :] - centers[None]) ** 2).sum(axis=2).min(axis=1).sum()
+        assert clusters == k and cost == pytest.approx(fitted, rel=1e-6)
+
+
 def test_model_save_is_save_if_absent(spark, sf001, tmp_path):
     model = q._model(spark, sf001)
     path = str(tmp_path / "model")

@@ -128,21 +128,22 @@ def test_reply_depth_matches_brute_force(spark):
     assert got == brute_force_depths(links)
 
 
-def test_group_partition_expansion_either_way(spark, monkeypatch):
+def test_consumer_lag_over_many_offset_blocks(spark, monkeypatch):
     from poststream.operators import topics
-    groups = spark.createDataFrame([("g1",), ("g2",), ("g3",)], "group_id string")
-    parts = spark.createDataFrame([("t", 0, 10), ("t", 1, 20)],
-                                  "topic string, partition int, end_offset bigint")
-    want = sorted((g, p) for g in ("g1", "g2", "g3") for p in (0, 1))
-    for bound in (100, 2):  # groups inlined; then partitions inlined
-        monkeypatch.setattr(topics, "MAX_GROUPS", bound)
-        got = topics._expand(groups, parts).collect()
-        assert sorted((r["group_id"], r["partition"]) for r in got) == want
-        assert all(r["end_offset"] == (10 if r["partition"] == 0 else 20) for r in got)
-    monkeypatch.setattr(topics, "MAX_GROUPS", 1)
-    import pytest
-    with pytest.raises(ValueError):
-        topics._expand(groups, parts)
+    monkeypatch.setattr(topics, "BLOCK_BITS", 2)
+    offsets = {0: [3, 4, 5, 9, 17, 18, 40], 1: [100]}
+    commits = {("a", 0): 5, ("b", 0): 6, ("c", 0): 0, ("d", 0): 41, ("e", 0): 500, ("a", 1): 100}
+    records = spark.createDataFrame([("t", p, o) for p, found in offsets.items() for o in found * 2],
+                                    "topic string, partition int, offset bigint")
+    log = spark.createDataFrame(
+        [(g, "t", p, o, at) for (g, p), o in commits.items() for o, at in ((o, 2), (7, 1))],
+        "group_id string, topic string, partition int, offset bigint, committed_at int")
+    got = {(r["group_id"], r["partition"]): (r["committed_offset"], r["end_offset"], r["pending"])
+           for r in topics.consumer_lag(records, log).collect()}
+    assert got == {
+        (g, p): (commits.get((g, p)), max(found) + 1,
+                 sum(o >= commits.get((g, p), 0) for o in found))
+        for g in "abcde" for p, found in offsets.items()}
 
 
 def test_mentions_skip_addresses_and_count_posts_once(spark):
