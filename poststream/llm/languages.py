@@ -83,13 +83,20 @@ def fit_languages(labelled: DataFrame, train_texts: int = TRAIN_TEXTS,
                   landmarks: int = LANDMARKS) -> LanguageModel:
     """Fit on at most ``train_texts`` texts per language of ``text, lang``.
 
-    The texts are chosen by the hash of their content, so equal input gives an
-    equal model however it is partitioned. Rows without text or language are
-    left out. Only presence bits (1 KB a text) of the chosen rows reach Spark's
-    driver.
+    The different texts with the smallest content hashes are chosen, so equal
+    input gives an equal model however it is partitioned. Rows without text or
+    language are left out. Only hashes below a limit that about twice the wanted
+    number of texts pass are ranked, so a common language does not fill one task.
+    Only presence bits (1 KB a text) of the chosen rows reach Spark's driver.
     """
-    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("text"), F.length("text"))
-    chosen = (labelled.where("lang IS NOT NULL AND text RLIKE '\\\\p{L}'").select("text", "lang")
+    texts = (labelled.where("lang IS NOT NULL AND text RLIKE '\\\\p{L}'")
+             .select("lang", F.xxhash64("text").alias("hash"), "text"))
+    # One row per language, far less than the model holds for it.
+    sizes = F.broadcast(texts.groupBy("lang").agg(F.approx_count_distinct("hash").alias("size")))
+    place = F.col("hash").cast("double") / 2.0**64 + 0.5
+    low = texts.join(sizes, "lang").where(place * F.col("size") <= 2 * train_texts)
+    by_hash = Window.partitionBy("lang").orderBy("hash")
+    chosen = (low.groupBy("lang", "hash").agg(F.min("text").alias("text"))
               .withColumn("rank", F.row_number().over(by_hash))
               .where(F.col("rank") <= train_texts))
     rows = sorted(map(tuple, chosen.mapInArrow(
