@@ -14,10 +14,12 @@ from __future__ import annotations
 
 import argparse
 import datetime as dt
+import json
 import sys
 
 from poststream.operators import clustering
 from poststream.operators.batches import DEFAULT_ORIGIN
+from poststream.plans import workflows
 from poststream.session import build_session
 from poststream.sources.keyed import KeyedTable
 from poststream.sources.tables import read_table, read_table_stream
@@ -27,6 +29,10 @@ from poststream.streaming import topics as topic_jobs
 from poststream.streaming.runner import await_done
 
 
+WORKFLOWS = ["collect_train_and_score", "retrain_and_promote", "publish_post_table",
+             "push_writes_to_database", "catch_up_keyed_table", "route_topic_posts_by_cluster"]
+
+
 def _origin(text: str | None) -> dt.datetime:
     if not text:
         return DEFAULT_ORIGIN
@@ -140,6 +146,19 @@ def cmd_odd(spark, args):
     await_done(query)
 
 
+def _setting(text: str) -> tuple[str, object]:
+    name, value = text.split("=", 1)
+    try:
+        return name, json.loads(value)
+    except ValueError:
+        return name, value
+
+
+def cmd_run(spark, args):
+    found = getattr(workflows, args.workflow)(spark, args.tables, args.out, **dict(args.set))
+    found.show(args.show, truncate=80)
+
+
 def parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="poststream", description=__doc__,
                                 formatter_class=argparse.RawDescriptionHelpFormatter)
@@ -213,6 +232,12 @@ def parser() -> argparse.ArgumentParser:
 
     c = add("odd-filter", cmd_odd, "keep events with an odd value")
     c.add_argument("--out", required=True)
+
+    c = add("run", cmd_run, "run a whole workflow", False)
+    c.add_argument("workflow", choices=WORKFLOWS)
+    c.add_argument("--out", default=None, help="folder for all that the workflow writes")
+    c.add_argument("--set", type=_setting, nargs="*", default=[], metavar="NAME=VALUE",
+                   help="parameters of the workflow, e.g. k=12")
     return p
 
 

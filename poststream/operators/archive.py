@@ -32,6 +32,11 @@ RECORD_FIELDS = [
     ("user_lang", "$.user.lang", "string"),
 ]
 
+#: The same fields under the names that the feed collector writes.
+FEED_FIELDS = [(name, {"$.id": "$.post_id", "$.createdAt": "$.created_at",
+                       "$.user.screenName": "$.user.screen_name"}.get(path, path), kind)
+               for name, path, kind in RECORD_FIELDS]
+
 
 def text_scan(lines: DataFrame) -> DataFrame:
     """Every stored line unchanged, as ``value``, with its location."""
@@ -44,7 +49,7 @@ def _with_parse(lines: DataFrame) -> DataFrame:
             .withColumn("_object", jsonx.is_json_object(F.col("line"), F.col("_w"))))
 
 
-def parse_records(lines: DataFrame) -> DataFrame:
+def parse_records(lines: DataFrame, fields=RECORD_FIELDS) -> DataFrame:
     """Parse archive lines into post records (one per non-blank line).
 
     A line that is one JSON object gives its fields; a missing key or JSON
@@ -56,9 +61,8 @@ def parse_records(lines: DataFrame) -> DataFrame:
     """
     parsed = _with_parse(lines.filter(~jsonx.is_blank("line")))
     value = F.when(F.col("_object"), jsonx.json_value("_w"))
-    fields = [F.try_variant_get(value, path, kind).alias(name)
-              for name, path, kind in RECORD_FIELDS]
-    return parsed.select(*ARCHIVE_ORDER, *fields,
+    found = [F.try_variant_get(value, path, kind).alias(name) for name, path, kind in fields]
+    return parsed.select(*ARCHIVE_ORDER, *found,
                          F.when(~F.col("_object"), F.col("line")).alias("corrupt"))
 
 
@@ -70,16 +74,16 @@ def head_sample(lines: DataFrame, n: int = 5) -> DataFrame:
         "batch_time", "line")
 
 
-def first_records(lines: DataFrame, n: int) -> DataFrame:
+def first_records(lines: DataFrame, n: int, fields=RECORD_FIELDS) -> DataFrame:
     """The first ``n`` records in archive order (top-n before parsing, so
     only ``n`` lines are parsed)."""
     first = lines.filter(~jsonx.is_blank("line")).orderBy(*ARCHIVE_ORDER).limit(n)
-    return parse_records(first)
+    return parse_records(first, fields)
 
 
-def post_fields(lines: DataFrame, n: int = 1000) -> DataFrame:
+def post_fields(lines: DataFrame, n: int = 1000, fields=RECORD_FIELDS) -> DataFrame:
     """Author language, author name and text of the first ``n`` records."""
-    records = first_records(lines, n)
+    records = first_records(lines, n, fields)
     return records.select(
         F.row_number().over(Window.orderBy(*ARCHIVE_ORDER)).alias("seq"),
         F.col("user_lang").alias("lang"), F.col("user_name").alias("name"), "text")
@@ -100,7 +104,7 @@ def top_languages(counts: DataFrame, k: int = 1000) -> DataFrame:
                       "lang", "cnt")
 
 
-def quarantine_reasons(lines: DataFrame) -> DataFrame:
+def quarantine_reasons(lines: DataFrame, fields=RECORD_FIELDS) -> DataFrame:
     """Each line with the reason it is not a post record, or null if it is.
 
     Reasons: ``empty`` (no characters or only white space), ``not_json``
@@ -110,7 +114,8 @@ def quarantine_reasons(lines: DataFrame) -> DataFrame:
     parsed = lines.withColumn("_w", jsonx.wrapped_variant("line"))
     valid = jsonx.is_json_value(F.col("_w"))
     is_object = valid & (jsonx.first_char("line") == "{")
-    post_id = F.try_variant_get(F.col("_w"), "$[0].id", "string")
+    id_path = next(path for name, path, _ in fields if name == "record_id")
+    post_id = F.try_variant_get(F.col("_w"), id_path.replace("$", "$[0]"), "string")
     reason = (F.when(jsonx.is_blank("line"), "empty")
               .when(~valid, "not_json")
               .when(~is_object, "not_object")
@@ -124,7 +129,7 @@ def archive_quarantine(lines: DataFrame) -> DataFrame:
             .select(*ARCHIVE_ORDER, "line", "reason"))
 
 
-def compact_archive(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def compact_archive(lines: DataFrame, fields=RECORD_FIELDS) -> tuple[DataFrame, DataFrame]:
     """One line per post id, the one stored last in archive order.
 
     Returns ``(compacted, quarantined)``. The latest copy is chosen with a
@@ -132,7 +137,7 @@ def compact_archive(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     combined map-side, so a post saved many times costs one row per map
     partition in the shuffle.
     """
-    classified = quarantine_reasons(lines)
+    classified = quarantine_reasons(lines, fields)
     posts = classified.filter(F.col("reason").isNull())
     latest = posts.groupBy("post_id").agg(
         F.max(F.struct(*ARCHIVE_ORDER, "line")).alias("_last"))
@@ -143,6 +148,31 @@ def compact_archive(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return compacted, quarantined
 
 
+def typed_posts(posts: DataFrame) -> DataFrame:
+    """Archived posts (``post_id, line``) with typed columns, as in the live feed.
+
+    ``createdAt`` is read as English text in UTC, such as
+    ``Mar 14, 2026 1:02:03 AM``; other forms give null. Missing fields and JSON
+    nulls give null, as does the reply id -1, which means no reply.
+    """
+    def field(path: str, kind: str = "string"):
+        return F.try_variant_get(jsonx.wrapped_variant("line"), f"$[0].{path}", kind)
+
+    created = F.try_to_timestamp(F.concat(field("createdAt"), F.lit(" +0000")),
+                                 F.lit("MMM d, yyyy h:mm:ss a Z"))
+    user = F.struct(field("user.id", "bigint").alias("id"),
+                    field("user.screenName").alias("screen_name"),
+                    field("user.name").alias("name"), field("user.lang").alias("lang"),
+                    field("user.followersCount", "bigint").alias("followers_count"),
+                    field("user.isVerified", "boolean").alias("verified"))
+    has_user = F.schema_of_variant(field("user", "variant")).startswith("OBJECT")
+    return posts.select(
+        "post_id", created.alias("created_at"), field("text").alias("text"),
+        field("lang").alias("lang"), F.when(has_user, user).alias("user"),
+        field("source").alias("source"),
+        F.nullif(field("inReplyToStatusId", "bigint"), F.lit(-1)).alias("reply_to_post_id"))
+
+
 def json_reformat(lines: DataFrame) -> DataFrame:
     """Each line re-emitted as indented JSON, with a validity flag.
 

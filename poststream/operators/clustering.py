@@ -77,7 +77,10 @@ def model_from_frame(centers: DataFrame) -> CenterModel:
 
 def load_model(spark: SparkSession, path: str) -> CenterModel:
     """Load a saved model; the numbering comes from the stored cluster ids."""
-    return model_from_frame(spark.read.parquet(path))
+    saved = spark.read.parquet(path)
+    if "version" in saved.columns:
+        saved = saved.where(F.col("version") == saved.agg(F.max("version")).first()[0])
+    return model_from_frame(saved)
 
 
 def model_exists(spark: SparkSession, path: str) -> bool:
@@ -94,17 +97,19 @@ def save_model(spark: SparkSession, model: CenterModel | DataFrame, path: str,
                overwrite: bool = False) -> bool:
     """Save centres with their ids and width unless a model is already there.
 
-    Returns whether the model was written. With ``overwrite`` an existing
-    model is replaced; otherwise it is left untouched (the write uses mode
-    ``ignore``, so two writers racing for an empty location cannot both win).
+    Returns whether the model was written. With ``overwrite`` a new version is
+    stored beside the existing one and loaded from then on, so a failed write
+    leaves a usable model; otherwise an existing model is left untouched (the
+    write uses mode ``ignore``, so two writers racing for an empty location
+    cannot both win).
     """
     if isinstance(model, DataFrame):
         model = model_from_frame(model)
     exists = model_exists(spark, path)
     if exists and not overwrite:
         return False
-    frame = model.to_frame(spark).coalesce(1)
-    frame.write.mode("overwrite" if overwrite else "ignore").parquet(path)
+    version = spark.read.parquet(path).agg(F.max("version")).first()[0] + 1 if exists else 0
+    model.to_frame(spark).coalesce(1).write.mode("ignore").parquet(f"{path}/version={version}")
     return True
 
 
@@ -198,6 +203,14 @@ def cluster_cost(spark: SparkSession, posts: DataFrame, model: CenterModel) -> D
                          .alias("mean_cost"))
 
 
+def total_cost(posts: DataFrame, model: CenterModel) -> tuple[int, float]:
+    """Number of rows with a text, and the sum of their squared distances to
+    the nearest centre."""
+    scored = assign_clusters(posts.filter(F.col("text").isNotNull()).select("text"), model)
+    row = scored.agg(F.count(F.lit(1)), F.coalesce(F.sum("sq_distance"), F.lit(0.0))).first()
+    return row[0], row[1]
+
+
 def cluster_language_mix(posts: DataFrame, model: CenterModel) -> DataFrame:
     """Rows per (cluster, author language as stored)."""
     scored = assign_clusters(posts.select("text", F.col("user.lang").alias("lang")), model)

@@ -65,6 +65,19 @@ def merge_post_writes(stored: DataFrame, writes: DataFrame) -> DataFrame:
     return merged.select("id", "tweet_text", "written_at")
 
 
+def newer_writes(stored: DataFrame, writes: DataFrame) -> DataFrame:
+    """Per id, its winning row if that is a write, and whether the id is new.
+
+    Put in place of the stored rows they give :func:`merge_post_writes`, so a
+    table that keeps no versions can take them in any order, and again.
+    """
+    best = post_write_candidates(stored, writes).groupBy("id").agg(
+        F.max(F.struct("written_at", "is_write", "write_id", "tweet_text")).alias("last"),
+        (F.min("is_write") == 1).alias("is_new"))
+    return best.where("last.is_write = 1").select("id", "last.tweet_text", "last.written_at",
+                                                  "is_new")
+
+
 def rejected_writes(writes: DataFrame) -> DataFrame:
     """Writes that cannot be applied because their key is null."""
     return writes.filter(F.col("id").isNull())

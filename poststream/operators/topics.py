@@ -122,6 +122,16 @@ def keyed_posts_from_topics(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     return candidates, rejected
 
 
+def post_text(value) -> F.Column:
+    """The top-level ``text`` of a payload that is one JSON object, if it is a
+    string; null otherwise."""
+    wrapped = jsonx.wrapped_variant(jsonx.utf8_text(value))
+    text = F.try_variant_get(wrapped, "$[0].text", "variant")
+    is_post = (jsonx.is_json_object(jsonx.utf8_text(value), wrapped)
+               & (F.schema_of_variant(text) == "STRING"))
+    return F.when(is_post, F.try_variant_get(wrapped, "$[0].text", "string"))
+
+
 def topic_to_keyed_table(records: DataFrame) -> DataFrame:
     """Per post id, the winning record: latest timestamp, then larger
     offset, larger partition and later topic."""
@@ -151,15 +161,19 @@ def commits_after(records: DataFrame, group: str) -> DataFrame:
         F.current_timestamp().alias("committed_at"))
 
 
-def resume_from_offsets(records: DataFrame, commits: DataFrame, group: str) -> DataFrame:
+def pending_records(records: DataFrame, commits: DataFrame, group: str) -> DataFrame:
     """The distinct records at or after the group's resume point; partitions
     it never committed start at their earliest record."""
     points = resume_points(commits, group)
-    unique = distinct_records(records.select(*IDENTITY, "value"))
-    joined = unique.join(points, ["topic", "partition"], "left")
+    joined = records.join(points, ["topic", "partition"], "left")
     todo = joined.filter(F.col("resume_offset").isNull() |
                          (F.col("offset") >= F.col("resume_offset")))
-    return todo.select(*IDENTITY, jsonx.utf8_text("value").alias("value"))
+    return distinct_records(todo.select(records.columns))
+
+
+def resume_from_offsets(records: DataFrame, commits: DataFrame, group: str) -> DataFrame:
+    """Identity and decoded value of the group's :func:`pending_records`."""
+    return pending_records(records.select(*IDENTITY, "value"), commits, group).select(*IDENTITY, jsonx.utf8_text("value").alias("value"))
 
 
 def _every_pair(groups: DataFrame, partitions: DataFrame) -> DataFrame:

@@ -21,7 +21,10 @@ from poststream.sources.tables import spread
 
 def explore_and_train(spark: SparkSession, lines: DataFrame, model_dir: str, report_dir: str,
                       k: int = 10, max_iter: int = 100, seed: int = 42, examples: int = 100,
-                      sample: int = 5, fields: int = 1000) -> DataFrame:
+                      sample: int = 5, first: int = 1000,
+                      fields=archive.RECORD_FIELDS) -> DataFrame:
+    """Run the job. ``fields`` says where records keep their fields, see
+    :data:`poststream.operators.archive.RECORD_FIELDS`."""
     lines = spread(lines)
     # Sample: the first lines of the archive as indented JSON.
     head = archive.head_sample(lines, sample)
@@ -33,13 +36,14 @@ def explore_and_train(spark: SparkSession, lines: DataFrame, model_dir: str, rep
         print(row["pretty"])
 
     # Records are parsed once and kept for the reports and the training set.
-    records = archive.parse_records(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    records = archive.parse_records(lines, fields).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         schema = archive.schema_report(spark, lines)
         schema.write.mode("overwrite").parquet(f"{report_dir}/schema")
         spark.read.parquet(f"{report_dir}/schema").orderBy("path").show(200, truncate=False)
 
-        archive.post_fields(lines, fields).write.mode("overwrite").parquet(f"{report_dir}/fields")
+        archive.post_fields(lines, first, fields).write.mode("overwrite").parquet(
+            f"{report_dir}/fields")
         counts = archive.top_languages(archive.language_counts(records), 1000)
         counts.write.mode("overwrite").parquet(f"{report_dir}/languages")
         spark.read.parquet(f"{report_dir}/languages").orderBy("rank").show(20, truncate=False)
@@ -52,8 +56,7 @@ def explore_and_train(spark: SparkSession, lines: DataFrame, model_dir: str, rep
               f"model {'written to' if wrote else 'already present at'} {model_dir}")
 
         order = archive.ARCHIVE_ORDER
-        first = texts.orderBy(*order).limit(examples)
-        scored = clustering.assign_clusters(first, model)
+        scored = clustering.assign_clusters(texts.orderBy(*order).limit(examples), model)
         return scored.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("seq"),
                              "text", "cluster")
     finally:

@@ -7,25 +7,34 @@ JSON object per line. Reading it back yields the archive-line layout
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from poststream.operators.batches import DEFAULT_ORIGIN, batch_start
+
 
-def read_archive_folder(spark: SparkSession, path: str,
-                        batch_column: str = "batch_time") -> DataFrame:
+def read_archive_folder(spark: SparkSession, path: str, interval_seconds: float = 2.0,
+                        origin: dt.datetime = DEFAULT_ORIGIN) -> DataFrame:
     """Lines of every part file under ``path`` with their location.
 
-    The batch comes from the partition folder name (``batch_time=...`` or
-    another ``batch_column``), the part file from the file name, and the line
-    number from the position of the line in its file: lines are numbered in
+    The batch comes from the partition folder name: ``batch_time=...``, or
+    ``batch_id=...`` as the collector writes it, which gives the start of that
+    batch by ``interval_seconds`` and ``origin``. The part file comes from the
+    file name, and the line number from the position of the line in its file: lines are numbered in
     order of the split they were read from and then of reading, so files
     split over several tasks are numbered correctly. Only the lines of one
     file meet in one task.
     """
     raw = spark.read.option("recursiveFileLookup", "false").text(path)
+    batch = F.lit(None)
+    if "batch_id" in raw.columns:
+        batch = batch_start(F.col("batch_id"), interval_seconds, origin)
+    elif "batch_time" in raw.columns:
+        batch = F.col("batch_time")
     located = raw.select(
-        F.col(batch_column).alias("batch_time") if batch_column in raw.columns
-        else F.lit(None).cast("timestamp").alias("batch_time"),
+        batch.cast("timestamp").alias("batch_time"),
         F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1).alias("part_file"),
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_block"),

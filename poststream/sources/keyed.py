@@ -1,11 +1,11 @@
-"""A keyed table kept as an append log of versioned writes.
-
-Each write lands in its own folder, named by the caller (a micro-batch id or
-a merge version), and is written with overwrite, so repeating a write is a
-no-op. A scan returns, for every key, the row with the greatest version. A
-database with native upserts (such as the Cassandra connector) can be used
-instead by passing its format and options: its writes go straight to the
-table and its scans are distributed reads of the table.
+"""A keyed table kept as a log of versioned writes.
+
+Each write lands in its own folder and is written with overwrite, so
+repeating a write is a no-op. A scan returns, for every key, the row with the
+greatest version. Numbered writes (micro-batches) are merged as they come in,
+so their folders do not pile up. A database with native upserts (such as the
+Cassandra connector) can be used instead by passing its format and options;
+its table holds the key, version and value columns.
 """
 
 from __future__ import annotations
@@ -13,13 +13,17 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from poststream.operators.keyed import latest_per_key
 
 
 @dataclass
 class KeyedTable:
-    """A table with primary key ``keys``; ``version`` orders writes to a key."""
+    """A table with primary key ``keys``; ``version`` orders writes to a key.
+
+    ``merge_every`` numbered writes are merged into one.
+    """
 
     path: str | None
     keys: list[str]
@@ -27,33 +31,65 @@ class KeyedTable:
     values: list[str]
     format: str = "parquet"
     options: dict[str, str] = field(default_factory=dict)
+    merge_every: int = 32
 
     @property
     def is_log(self) -> bool:
         return self.format == "parquet"
 
-    def write(self, rows: DataFrame, write_name: str) -> None:
-        """Write ``rows`` (keys, version and value columns) as one write."""
-        cols = self.keys + self.version + self.values
-        if self.is_log:
-            rows.select(*cols).write.mode("overwrite").parquet(f"{self.path}/write={write_name}")
+    @property
+    def columns(self) -> list[str]:
+        return self.keys + self.version + self.values
+
+    def write(self, rows: DataFrame, write: str | int) -> None:
+        """Write ``rows`` (keys, version and value columns) as one write.
+
+        ``write`` names it; numbers must follow each other from 0, as those of
+        a stream's micro-batches do.
+        """
+        rows = rows.select(*self.columns)
+        if not self.is_log:
+            (self._newer(rows).write.format(self.format).options(**self.options)
+             .mode("append").save())
+        elif isinstance(write, int):
+            self._write_numbered(rows, write)
         else:
-            (rows.select(*self.keys, *self.values).write.format(self.format)
-             .options(**self.options).mode("append").save())
+            rows.write.mode("overwrite").parquet(f"{self.path}/write={write}")
+
+    def _newer(self, rows: DataFrame) -> DataFrame:
+        """One row per key, without those older than what the database holds."""
+        newest = latest_per_key(rows, self.keys, self.version, self.values)
+        held = self.scan(rows.sparkSession, with_version=True).select(
+            *self.keys, F.struct(*self.version).alias("_held"))
+        return (newest.join(held, self.keys, "left")
+                .where(F.col("_held").isNull() | (F.struct(*self.version) >= F.col("_held")))
+                .select(*self.columns))
+
+    def _folder(self, level: int, number: int) -> str:
+        return f"{self.path}/write=level{level}-{number % (2 * self.merge_every)}"
+
+    def _write_numbered(self, rows: DataFrame, number: int) -> None:
+        """Write, then merge each full group of folders into one of the next level.
+
+        A merged folder is overwritten only after another whole group was
+        written. Until then scans read its rows twice, which changes nothing,
+        and a scan under way can finish. Replaying a write finds all folders
+        that it merges as they were.
+        """
+        rows.write.mode("overwrite").parquet(self._folder(0, number))
+        level = 0
+        while number % self.merge_every == self.merge_every - 1:
+            group = range(number - self.merge_every + 1, number + 1)
+            merged = rows.sparkSession.read.schema(rows.schema).parquet(
+                *[self._folder(level, n) for n in group])
+            level, number = level + 1, number // self.merge_every
+            (latest_per_key(merged, self.keys, self.version, self.values)
+             .write.mode("overwrite").parquet(self._folder(level, number)))
 
     def scan(self, spark: SparkSession, with_version: bool = False) -> DataFrame:
         """Every key of the table with its latest values (a distributed scan)."""
+        cols = self.keys + (self.version if with_version else []) + self.values
         if not self.is_log:
-            return spark.read.format(self.format).options(**self.options).load()
+            return spark.read.format(self.format).options(**self.options).load().select(*cols)
         log = spark.read.parquet(self.path)
-        latest = latest_per_key(log, self.keys, self.version, self.values)
-        cols = self.keys + (self.version if with_version else []) + self.values
-        return latest.select(*cols)
-
-    def compact(self, spark: SparkSession, write_name: str) -> "KeyedTable":
-        """Write the current state as a single write into a new table folder
-        next to this one and return that table; this one is left intact."""
-        target = KeyedTable(f"{self.path}-compacted-{write_name}", self.keys, self.version,
-                            self.values, self.format, self.options)
-        target.write(self.scan(spark, with_version=True), write_name)
-        return target
+        return latest_per_key(log, self.keys, self.version, self.values).select(*cols)

@@ -28,24 +28,25 @@ from poststream.streaming.runner import (path_exists, read_parquet_or_empty, sta
 
 
 class BatchLedger:
-    """Rows written per (micro-batch, arrival batch), for totals and caps.
+    """Rows written per arrival batch, for totals and caps.
 
-    One small Parquet folder per micro-batch, overwritten on replay. Only
-    rows from earlier micro-batches are read back.
+    Two folders take turns: a micro-batch reads what its predecessor left in
+    one and writes the new totals to the other. A replay starts from the same
+    totals, and the number of folders does not grow.
     """
 
     def __init__(self, path: str):
         self.path = path
 
     def earlier(self, spark: SparkSession, epoch_id: int) -> DataFrame:
-        if not path_exists(spark, self.path):
-            return spark.createDataFrame([], "batch_id bigint, rows bigint")
-        log = spark.read.parquet(self.path)
-        return log.filter(F.col("epoch") < epoch_id).select("batch_id", "rows")
+        return read_parquet_or_empty(spark, f"{self.path}/turn={(epoch_id + 1) % 2}",
+                                     "batch_id bigint, rows bigint")
 
     def record(self, counts: DataFrame, epoch_id: int) -> None:
-        counts.select("batch_id", "rows").coalesce(1).write.mode("overwrite") \
-            .parquet(f"{self.path}/epoch={epoch_id}")
+        totals = (self.earlier(counts.sparkSession, epoch_id)
+                  .unionByName(counts.select("batch_id", "rows"))
+                  .groupBy("batch_id").agg(F.sum("rows").alias("rows")))
+        totals.coalesce(1).write.mode("overwrite").parquet(f"{self.path}/turn={epoch_id % 2}")
 
 
 def archive_line(posts: DataFrame) -> DataFrame:
@@ -100,8 +101,8 @@ def collect_posts_to_archive(posts: DataFrame, archive_dir: str, checkpoint: str
     compact JSON object per line with null fields left out. A batch is
     written while the rows of the batches before it number at most ``quota``;
     the batch that lifts the total above the quota is the last one, and the
-    collector is done when a later batch arrives. The caller stops the query once ``collector.quota_passed`` is set (see
-    :func:`run_collector`).
+    collector is done when a later batch arrives. The caller stops the query
+    once ``collector.quota_passed`` is set (see :func:`run_collector`).
     """
     collector = ArchiveCollector(archive_dir, f"{checkpoint}-ledger", quota,
                                  interval_seconds, origin)
@@ -200,7 +201,7 @@ def stream_posts_to_keyed_table(posts: DataFrame, table: KeyedTable, checkpoint:
         try:
             rows = kept.select(F.col("post_id").cast("string").alias("id"), "received_at",
                                jsonx.post_json(post_struct(kept), pretty=True).alias("tweet_text"))
-            table.write(rows, str(epoch_id))
+            table.write(rows, epoch_id)
             capper.record(kept, epoch_id)
         finally:
             kept.unpersist()
@@ -240,6 +241,25 @@ def score_stream_by_cluster(posts: DataFrame, model: CenterModel, cluster: int,
                  "score_stream_by_cluster")
 
 
+def label_posts(posts: DataFrame, model: CenterModel, collected: DataFrame, out_dir: str,
+                checkpoint: str, interval_seconds: float = 2.0,
+                origin: dt.datetime = B.DEFAULT_ORIGIN, trigger: str | None = None
+                ) -> StreamingQuery:
+    """Label every post with its cluster and with whether it was collected.
+
+    ``collected`` lists the ``batch_start`` of the archived arrival batches, each
+    of which the collector writes whole; its quota bounds their number.
+    """
+    start_time = B.batch_start(F.col("batch_id"), interval_seconds, origin)
+    rows = B.with_batch(posts, interval_seconds, origin).withColumn("batch_start", start_time)
+    held = F.broadcast(collected.withColumn("held", F.lit(True)))
+    labelled = assign_clusters(
+        rows.join(held, "batch_start", "left").select(
+            "post_id", "received_at", "text", F.col("held").isNotNull().alias("collected")), model)
+    return start(labelled.drop("sq_distance").writeStream.format("parquet").option("path", out_dir),
+                 checkpoint, trigger, "label_posts")
+
+
 def dedupe_redelivered_posts(posts: DataFrame, table: KeyedTable, checkpoint: str,
                              trigger: str | None = None) -> StreamingQuery:
     """Keep each post id's first arrival.
@@ -254,7 +274,7 @@ def dedupe_redelivered_posts(posts: DataFrame, table: KeyedTable, checkpoint: st
     rows = first.select("post_id", "_f.received_at", "_f.created_at", "_f.text")
 
     def upsert(batch: DataFrame, epoch_id: int) -> None:
-        table.write(batch.withColumn("epoch", F.lit(epoch_id).cast("bigint")), str(epoch_id))
+        table.write(batch.withColumn("epoch", F.lit(epoch_id).cast("bigint")), epoch_id)
 
     return start(rows.writeStream.outputMode("update").foreachBatch(upsert), checkpoint,
                  trigger, "dedupe_redelivered_posts")
@@ -267,7 +287,7 @@ def first_arrivals_table(path: str) -> KeyedTable:
 def _running_counts(rows: DataFrame, keys: list[str], table: KeyedTable, checkpoint: str,
                     trigger: str | None, name: str) -> StreamingQuery:
     def upsert(batch: DataFrame, epoch_id: int) -> None:
-        table.write(batch.withColumn("epoch", F.lit(epoch_id).cast("bigint")), str(epoch_id))
+        table.write(batch.withColumn("epoch", F.lit(epoch_id).cast("bigint")), epoch_id)
 
     return start(rows.writeStream.outputMode("update").foreachBatch(upsert), checkpoint,
                  trigger, name)

@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from poststream.operators import topics as ops
+from poststream.operators.clustering import CenterModel, assign_clusters
 from poststream.operators.events import odd_value_filter
 from poststream.operators.keyed import post_write_candidates, rejected_writes
 from poststream.sources.keyed import KeyedTable
+from poststream.sources.topics import TopicSink
 from poststream.streaming.runner import start, write_epoch
 
 
@@ -100,7 +102,7 @@ def topic_to_keyed_table(records: DataFrame, table: KeyedTable, quarantine_dir:
 
     def upsert(batch: DataFrame, epoch_id: int) -> None:
         candidates, rejected = ops.keyed_posts_from_topics(batch)
-        table.write(candidates, str(epoch_id))
+        table.write(candidates, epoch_id)
         write_epoch(rejected, quarantine_dir, epoch_id)
 
     return start(mine.writeStream.foreachBatch(upsert), checkpoint, trigger,
@@ -127,11 +129,38 @@ def stream_upsert(writes: DataFrame, stored: DataFrame, table: KeyedTable, quara
     def upsert(batch: DataFrame, epoch_id: int) -> None:
         write_epoch(rejected_writes(batch), quarantine_dir, epoch_id)
         table.write(post_write_candidates(batch.sparkSession.createDataFrame([], stored.schema),
-                                          batch), str(epoch_id))
+                                          batch), epoch_id)
 
     return start(writes.writeStream.foreachBatch(upsert), checkpoint, trigger, "stream_upsert")
 
 
+def route_posts_by_cluster(records: DataFrame, model: CenterModel, sink: TopicSink, routed_dir: str,
+                           quarantine_dir: str, checkpoint: str, topics: list[str],
+                           trigger: str | None = None) -> StreamingQuery:
+    """Publish each post of ``topics`` unchanged to topic ``cluster-N`` of its
+    nearest centre and note its route; other records go to the quarantine.
+
+    A record read twice is forwarded once. A failed publish fails the batch.
+    """
+    # A post may repeat a field; the last one counts.
+    records.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    unique = ops.subscribe(records, topics).dropDuplicates(ops.IDENTITY)
+
+    def route(batch: DataFrame, epoch_id: int) -> None:
+        scored = assign_clusters(batch.withColumn("text", ops.post_text("value")), model).persist()
+        try:
+            posts = scored.where("text IS NOT NULL").withColumn(
+                "out_topic", F.concat(F.lit("cluster-"), "cluster"))
+            sink.publish(posts.select(F.col("out_topic").alias("topic"), "key", "value"), str(epoch_id))
+            write_epoch(posts.select(*ops.IDENTITY, "out_topic", "key", "value"), routed_dir, epoch_id)
+            write_epoch(scored.where("text IS NULL").select(*ops.IDENTITY, "value"), quarantine_dir,
+                        epoch_id)
+        finally:
+            scored.unpersist()
+
+    return start(unique.writeStream.foreachBatch(route), checkpoint, trigger, "route_posts_by_cluster")
+
+
 def odd_value_stream(events: DataFrame, out_dir: str, checkpoint: str,
                      trigger: str | None = None) -> StreamingQuery:
     """Keep the events whose value leaves remainder 1 on division by 2."""
