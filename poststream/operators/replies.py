@@ -6,12 +6,14 @@ table does not hold. The walk is pointer doubling: every post keeps a link
 to a post further up its chain and the hops to it, and each round joins the
 posts still walking with the whole table, so a post's link jumps twice as
 far. A chain of length d is resolved in about log2(d) rounds, each one
-shuffle join; the table is checkpointed between rounds so lineage stays one
-round long and a lost executor recomputes one round only.
+shuffle join. Posts that are done are written once; a round checkpoints only
+those that were still walking, so a lost executor recomputes one round only.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,19 +51,20 @@ def reply_depth(posts: DataFrame) -> DataFrame:
         .alias("root_in_table")).checkpoint()
     n_posts = state.count()
     walks = F.col("next").isNotNull() & (F.col("hops") < F.lit(n_posts))
-    while state.filter(walks).limit(1).count() > 0:
-        done = state.filter(~walks)
-        walking = state.filter(walks).alias("a")
-        ahead = state.select(F.col("post_id").alias("_at"), F.col("next").alias("_next"),
+    done, walking = [state.filter(~walks)], state.filter(walks)
+    while not walking.isEmpty():
+        known = reduce(DataFrame.unionByName, done, walking)
+        ahead = known.select(F.col("post_id").alias("_at"), F.col("next").alias("_next"),
                              F.col("hops").alias("_hops"), F.col("root").alias("_root"),
                              F.col("root_in_table").alias("_root_in_table"))
-        jumped = walking.join(ahead, F.col("a.next") == F.col("_at")).select(
+        jumped = walking.alias("a").join(ahead, F.col("a.next") == F.col("_at")).select(
             "post_id", "reply_to_post_id", F.col("_next").alias("next"),
             (F.col("hops") + F.col("_hops")).alias("hops"), F.col("_root").alias("root"),
-            F.col("_root_in_table").alias("root_in_table"))
-        state = done.unionByName(jumped).checkpoint()
+            F.col("_root_in_table").alias("root_in_table")).checkpoint()
+        done.append(jumped.filter(~walks))
+        walking = jumped.filter(walks)
     on_cycle = F.col("next").isNotNull()
-    return state.select(
+    return reduce(DataFrame.unionByName, done).select(
         "post_id", "reply_to_post_id",
         F.when(on_cycle, F.lit(None)).otherwise(F.col("hops")).cast("bigint").alias("depth"),
         F.when(on_cycle, F.lit(None)).otherwise(F.col("root")).cast("bigint").alias("root_post_id"),

@@ -75,6 +75,19 @@ def test_posts_are_routed_to_their_cluster(spark, sf0001, tmp_path):
     assert len({(r.topic, r.partition, r.offset) for r in got}) == len(got) > 0
 
 
+def test_repeated_records_and_fields_are_routed_once(spark, sf0001, tmp_path):
+    # Made-up records for the test.
+    values = [b'{"text": 1, "text": "last"}', b'{"text": "last"} x', b'{"text": 5}', None, b'{"text": ""}']
+    at = dt.datetime(2026, 3, 14, tzinfo=dt.timezone.utc)
+    records = [(None, v, "post-stream", 0, i, at, 0) for i, v in enumerate(values)]
+    (spark.createDataFrame(records * 2, TABLE_SCHEMAS["topic_records"])
+     .write.parquet(f"{tmp_path}/topic_records.parquet"))
+    read_table(spark, sf0001, "saved_centers").write.parquet(f"{tmp_path}/saved_centers.parquet")
+    got = workflows.route_topic_posts_by_cluster(spark, str(tmp_path), f"{tmp_path}/out")
+    assert sorted(r.offset for r in got.collect()) == [0, 4]
+    assert spark.read.parquet(f"{tmp_path}/out/rejected").count() == 3
+
+
 def test_the_better_model_is_kept(spark, sf0001, tmp_path):
     row = workflows.retrain_and_promote(spark, sf0001, str(tmp_path)).first()
     kept = clustering.load_model(spark, f"{tmp_path}/model")
