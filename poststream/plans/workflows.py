@@ -37,10 +37,12 @@ def collect_train_and_score(spark: SparkSession, base: str, out: str | None = No
         read_table_stream(spark, base, "post_feed"), f"{out}/archive", f"{out}/collecting",
         quota=quota, interval_seconds=interval)
     post_jobs.run_collector(query, collector)
-    lines = read_archive_folder(spark, f"{out}/archive", interval)
+    # The archive has a small file or more per batch, so it is read only once.
+    read_archive_folder(spark, f"{out}/archive", interval).write.parquet(f"{out}/lines")
+    lines = spark.read.parquet(f"{out}/lines")
     explore_and_train(spark, lines, f"{out}/model", f"{out}/reports", k=k, max_iter=max_iter,
                       seed=seed, fields=archive.FEED_FIELDS)
-    collected = post_jobs.read_archive(spark, f"{out}/archive", interval).select("batch_start")
+    collected = lines.select(F.col("batch_time").alias("batch_start"))
     await_done(post_jobs.label_posts(
         read_table_stream(spark, base, "post_feed"), clustering.load_model(spark, f"{out}/model"),
         collected.distinct(), f"{out}/labelled", f"{out}/labelling", interval))
