@@ -8,10 +8,11 @@ plain MinHash ignores order. Texts that agree in a sketch are compared by a
 banded alignment of their k-mers.
 
 Exact copies are folded into one text first. In a group of equal sketches each
-text is aligned with one pivot only, never with all others. Texts that are
-unlike the pivot go on to a second and a third round, in which longer sketches
-split them into finer groups with pivots of their own. With ten hash orders a
-text meets up to thirty pivots.
+text is aligned with one pivot, which unites most groups at the cost of one
+alignment per text. Where that leaves texts apart, all texts of the group are
+compared with each other in blocks of bounded size. Such a task skips texts that
+are united already and those that share too few k-mers, and hands on no more
+links than it unites texts.
 """
 
 from __future__ import annotations
@@ -30,8 +31,10 @@ from poststream.llm.wordarrays import Words, blocks, mixed, span_hashes, words_o
 SHINGLE = 5
 SIMILARITY = 0.8
 ORDERS = 10
-#: Smallest k-mers that make up a sketch, in the first and in later rounds.
-DEPTHS = (2, 4, 8)
+#: Smallest k-mers that make up a sketch.
+DEPTH = 2
+#: Words in a block of texts that are compared with each other.
+BLOCK_WORDS = 1 << 18
 
 
 def shingles(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -57,29 +60,28 @@ def _occurrences(values: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return out
 
 
+def _labelled(values: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """K-mers that differ by how often they occurred before in their text."""
+    return mixed(values + _occurrences(values, rows) * np.uint64(0x9E3779B97F4A7C15))
+
+
 def order_sketches(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Sketches of each text with k-mers: (texts, orders, depths) 64-bit hashes."""
+    """Sketches of each text with k-mers: (texts, orders) 64-bit hashes."""
     full = np.flatnonzero(np.diff(offsets))
     starts, sizes = offsets[full], np.diff(offsets)[full]
     rows = np.repeat(np.arange(len(full)), sizes)
-    labelled = mixed(values + _occurrences(values, rows) * np.uint64(0x9E3779B97F4A7C15))
-    out = np.zeros((len(full), ORDERS, len(DEPTHS)), np.uint64)
+    labelled = _labelled(values, rows)
+    out = np.zeros((len(full), ORDERS), np.uint64)
     none = np.uint64(2**64 - 1)
     for number in range(ORDERS if len(full) else 0):
         left = mixed(labelled + np.uint64(number * 0x632BE59BD9B4E019 % 2**64)) >> np.uint64(1)
-        places = np.full((len(full), DEPTHS[-1]), len(values))
-        for rank in range(DEPTHS[-1]):
-            least = np.minimum.reduceat(left, starts)
-            if rank >= DEPTHS[0]:
-                least[sizes <= rank] = none - np.uint64(1)
-            hit = np.flatnonzero(left == np.repeat(least, sizes))
+        places = np.zeros((len(full), DEPTH), np.int64)
+        for rank in range(DEPTH):
+            hit = np.flatnonzero(left == np.repeat(np.minimum.reduceat(left, starts), sizes))
             places[rows[hit], rank] = hit
             left[hit] = none
-        for i, depth in enumerate(DEPTHS):
-            found = np.sort(places[:, :depth], axis=1)
-            kmers = np.append(labelled, np.uint64(0))[found]
-            for column in kmers.T:
-                out[:, number, i] = mixed(out[:, number, i] * np.uint64(3) + column)
+        for kmers in labelled[np.sort(places, axis=1)].T:
+            out[:, number] = mixed(out[:, number] * np.uint64(3) + kmers)
     return out
 
 
@@ -87,16 +89,15 @@ def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in blocks(batches):
         words = words_of(block.column("text"))
         full = np.flatnonzero(words.counts)
-        sketch = order_sketches(*shingles(words)).view(np.int64)
+        sketches = order_sketches(*shingles(words)).view(np.int64)
         limits = words.offsets[full], words.offsets[full + 1]
         same = [span_hashes(h, *limits).view(np.int64)
                 for h in (words.hashes, mixed(words.hashes + np.uint64(1)))]
-        lists = [pa.FixedSizeListArray.from_arrays(np.ascontiguousarray(sketch[:, :, i]).ravel(),
-                                                   ORDERS).cast(pa.list_(pa.int64()))
-                 for i in range(len(DEPTHS))]
+        lists = pa.FixedSizeListArray.from_arrays(sketches.ravel(), ORDERS)
         yield pa.RecordBatch.from_arrays(
-            [block.column("doc_id").take(pa.array(full)), *map(pa.array, same), *lists],
-            ["doc_id", "text_a", "text_b", *(f"sketch{i}" for i in range(len(DEPTHS)))])
+            [block.column("doc_id").take(pa.array(full)), *map(pa.array, same),
+             pa.array(words.counts[full].astype(np.int64)), lists.cast(pa.list_(pa.int64()))],
+            ["doc_id", "text_a", "text_b", "n_words", "sketches"])
 
 
 def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float:
@@ -144,34 +145,78 @@ def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield block.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
 
 
-def _with_pivots(members: DataFrame) -> DataFrame:
-    """Members (a, order, sketch) of groups of two or more, each with its pivot b."""
+def _united(group: pa.Table) -> pa.Table:
+    """Pairs that unite components, from the texts of two blocks of a group (or
+    of one)."""
+    group = group.combine_chunks()
+    low, high, first = (group.column(c).to_numpy() for c in ("low", "high", "first"))
+    values, offsets = shingles(words_of(group.column("text").chunk(0)))
+    sizes = np.diff(offsets)
+    rows = np.repeat(np.arange(len(sizes)), sizes)
+    _, kmers, holders = np.unique(_labelled(values, rows), return_inverse=True, return_counts=True)
+    held_by, ends = rows[np.argsort(kmers, kind="stable")], np.cumsum(holders)
+    root = group.column("component").chunk(0).dictionary_encode().indices.to_numpy().copy()
+    waiting, links = np.ones(len(sizes), bool), []
+    # Of two texts in different components, one at least is outside the largest.
+    for i in np.flatnonzero(root != np.bincount(root).argmax()).tolist():
+        waiting[i] = False
+        likely = waiting & (root != root[i])
+        if low[0] != high[0]:
+            likely &= first != first[i]
+        if not likely.any():
+            continue
+        own = kmers[offsets[i]:offsets[i + 1]]
+        n = holders[own]
+        shared = np.bincount(held_by[np.repeat(ends[own] - np.cumsum(n), n) + np.arange(n.sum())],
+                             minlength=len(sizes))
+        likely &= shared >= SIMILARITY / (1 + SIMILARITY) * (sizes + sizes[i]) - 1e-9
+        for j in np.flatnonzero(likely).tolist():
+            if root[j] != root[i] and aligned_similarity(
+                    values[offsets[i]:offsets[i + 1]],
+                    values[offsets[j]:offsets[j + 1]]) >= SIMILARITY - 1e-9:
+                root[root == root[j]] = root[i]
+                links.append((i, j))
+    one, two = (pa.array([pair[side] for pair in links], pa.int64()) for side in (0, 1))
+    return pa.table({"a": group.column("a").take(one), "b": group.column("a").take(two)})
+
+
+def _still_apart(members: DataFrame, components: DataFrame) -> DataFrame:
+    """Texts of the groups that hold several components, dealt to pairs of blocks."""
     keys = ["order", "sketch"]
-    groups = (members.groupBy(keys).agg(F.min("a").alias("b"), F.count("*").alias("n"))
-              .where("n > 1").drop("n"))
-    return skew_safe_join(members, groups, keys).where("a != b")
+    members = members.join(components.toDF("a", "component"), "a", "left").withColumn(
+        "component", F.coalesce("component", "a"))
+    # A group of two was compared when one was the other's pivot.
+    groups = (members.groupBy(keys).agg(
+        F.ceil(F.sum("n_words") / BLOCK_WORDS).alias("blocks"), F.count("*").alias("n"),
+        F.min("component").alias("least"), F.max("component").alias("most"))
+        .where("n > 2 AND least != most").select(*keys, "blocks"))
+    own = F.pmod(F.xxhash64("a"), F.col("blocks"))
+    return (skew_safe_join(members, groups, keys).withColumn("own", own)
+            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+            .select(*keys, F.least("own", "other").alias("low"),
+                    F.greatest("own", "other").alias("high"),
+                    (F.col("own") <= F.col("other")).cast("int").alias("first"), "a", "component"))
 
 
 def _links(texts: DataFrame, docs: DataFrame) -> DataFrame:
-    """Verified pairs (a, b) of distinct texts; ``texts`` has their sketches."""
-    def members(depth: int) -> DataFrame:
-        return texts.select(F.col("doc_id").alias("a"),
-                            F.posexplode(f"sketch{depth}").alias("order", "sketch"))
-
-    left = saved(_with_pivots(members(0)), "near-groups")
-    involved = left.select("a").union(left.select("b")).distinct()
+    """Links (a, b) that tie each distinct text to all that it resembles;
+    ``texts`` has their sketches."""
+    keys = ["order", "sketch"]
+    every = texts.select(F.col("doc_id").alias("a"), "n_words",
+                         F.posexplode("sketches").alias("order", "sketch"))
+    groups = (every.groupBy(keys).agg(F.min("a").alias("b"), F.count("*").alias("n"))
+              .where("n > 1").drop("n"))
+    members = saved(skew_safe_join(every, groups, keys), "near-groups")
+    involved = members.select("a").distinct()
     bodies = saved(docs.join(involved, docs["doc_id"] == involved["a"], "left_semi"), "near-texts")
-    links = left.select("a", "b").limit(0)
-    for depth in range(len(DEPTHS)):
-        if depth:
-            # Texts unlike their pivot meet again where a longer sketch agrees too.
-            rest = left.join(found, ["a", "b"], "left_anti").select("a", "order")
-            left = saved(_with_pivots(rest.join(members(depth), ["a", "order"])), "near-groups")
-        with_text = left.select("a", "b").distinct().join(bodies.toDF("a", "text"), "a")
-        found = saved(with_text.join(bodies.toDF("b", "pivot_text"), "b")
-                      .mapInArrow(_aligned, links.schema), "near-links")
-        links = links.union(found)
-    return links
+    pairs = members.where("a != b").select("a", "b").distinct()
+    alike = (pairs.join(bodies.toDF("a", "text"), "a").join(bodies.toDF("b", "pivot_text"), "b")
+             .mapInArrow(_aligned, pairs.schema))
+    components = saved(connected_components(alike), "near-components")
+    apart = saved(_still_apart(members.drop("b"), components), "near-apart")
+    more = (apart.join(bodies.toDF("a", "text"), "a").groupBy(*keys, "low", "high")
+            .applyInArrow(_united, pairs.schema))
+    return components.toDF("a", "b").union(more)
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -188,13 +233,13 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", "text")
     id_type = docs.schema["doc_id"].dataType.simpleString()
     named = docs.where("doc_id IS NOT NULL")
-    sketches = "".join(f", sketch{i} array<long>" for i in range(len(DEPTHS)))
     sketched = saved(named.mapInArrow(
-        _sketched, f"doc_id {id_type}, text_a long, text_b long{sketches}"), "sketches")
+        _sketched, f"doc_id {id_type}, text_a long, text_b long, n_words long, "
+                   "sketches array<long>"), "sketches")
     same = ["text_a", "text_b"]
     texts = saved(sketched.groupBy(same).agg(
-        F.min("doc_id").alias("doc_id"),
-        *(F.any_value(f"sketch{i}").alias(f"sketch{i}") for i in range(len(DEPTHS)))), "texts")
+        F.min("doc_id").alias("doc_id"), F.any_value("n_words").alias("n_words"),
+        F.any_value("sketches").alias("sketches")), "texts")
     groups = connected_components(_links(texts, named))
     of_text = texts.select(*same, "doc_id").join(
         groups, texts["doc_id"] == groups["node"], "left").select(

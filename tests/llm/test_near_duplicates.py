@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from corpus import documents, words
 
+from poststream.llm import near_duplicates
 from poststream.llm.components import connected_components
 from poststream.llm.near_duplicates import aligned_similarity, near_duplicate_groups, shingles
 from poststream.llm.wordarrays import words_of
@@ -68,6 +69,21 @@ def test_finds_planted_groups(spark):
     assert got == {i: (g, g == i) for i, g in enumerate(group)}
 
 
+def test_joins_copies_that_only_resemble_their_source(spark, monkeypatch):
+    rng = random.Random(8)
+    hub = [f"h{i}" for i in range(204)]
+    texts = []
+    for copy in range(90):
+        text = hub.copy()
+        for part in range(3):        # of 200 shingles, 15 change
+            text[68 * part + rng.randrange(5, 60)] = f"c{copy}"
+        texts.append(" ".join(text))
+    df = documents(spark, [*texts, " ".join(hub)])
+    for words_at_once in (1 << 18, 5000):
+        monkeypatch.setattr(near_duplicates, "BLOCK_WORDS", words_at_once)
+        assert {r.group_id for r in near_duplicate_groups(df).collect()} == {0}
+
+
 def test_odd_rows(spark):
     df = spark.createDataFrame([(None, "a b c"), (None, "a b c"), (2, "a b c"), (2, "a b c"),
                                 (3, "a b c"), (4, None)], "doc_id long, text string")
