@@ -18,8 +18,12 @@ from pyspark.sql import DataFrame
 from poststream.llm.wordarrays import blocks
 
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
-_HIDDEN = set("head script style template noscript iframe object svg math audio video datalist"
-              .split())
+_HIDDEN = set("head title script style template noscript iframe object audio video datalist "
+              "desc metadata defs annotation annotation-xml".split())
+#: Elements that can stand in a head; any other start tag ends it.
+_IN_HEAD = set("html head title base link meta style script noscript template".split())
+#: Drawings and formulas, in which a tag can close itself.
+_FOREIGN = {"svg", "math"}
 _SPACED = set("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure hr".split())
 _BLOCKS = _SPACED | set(
     "html body div article section nav header footer main aside address form fieldset li dt dd "
@@ -65,9 +69,17 @@ class PageText(HTMLParser):
         self._open: list[tuple[str, bool]] = []     # element and whether it hides its content
         self._hidden = 0
         self._pre = 0
+        self._foreign = 0
         self._flows = [_Flow()]
 
+    def _end_head(self) -> None:
+        """A page may leave its head open: what cannot stand in it ends it."""
+        if self._open and self._open[-1][0] == "head":
+            self._close_to(len(self._open) - 1)
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if tag not in _IN_HEAD:
+            self._end_head()
         closes, bounds = _CLOSES.get(tag, ((), ()))
         if tag in _BLOCKS and tag not in ("td", "th", "li", "tr", "option"):
             closes, bounds = {*closes, "p"}, {*bounds, "table", "td", "th", "li", "div", "button"}
@@ -85,16 +97,19 @@ class PageText(HTMLParser):
             return
         hides = (tag in _HIDDEN or "hidden" in given
                  or bool(_UNSEEN.search(given.get("style") or "")))
-        if tag == "body":        # a page may leave its head open
+        if tag == "body":        # ends the head from inside its elements too
             while any(name == "head" for name, _ in self._open):
                 self._close_to(len(self._open) - 1)
         self._open.append((tag, hides))
         self._hidden += hides
+        self._foreign += tag in _FOREIGN
         if not self._hidden:
             self._begin(tag)
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
         self.handle_starttag(tag, attrs)
+        if self._foreign and tag not in _VOID:
+            self._close_to(len(self._open) - 1)
 
     def handle_endtag(self, tag: str) -> None:
         for at in range(len(self._open) - 1, -1, -1):
@@ -105,6 +120,8 @@ class PageText(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
+        if data.strip(" \t\n\r\f"):
+            self._end_head()
         if self._hidden:
             return
         flow = self._flows[-1]
@@ -123,6 +140,7 @@ class PageText(HTMLParser):
             if not self._hidden:
                 self._end(tag)
             self._hidden -= hides
+            self._foreign -= tag in _FOREIGN
 
     def _void(self, tag: str, given: dict) -> None:
         flow = self._flows[-1]
@@ -138,6 +156,9 @@ class PageText(HTMLParser):
         if tag in _BLOCKS:
             nested = tag in ("ul", "ol") and flow.tag == "li"
             flow.end_line(tag in _SPACED and not nested)
+        if tag == "text" and flow.run and not flow.run[-1].endswith(" "):
+            # Labels of a drawing stand apart.
+            flow.run.append(" ")
         if tag == "pre":
             self._pre += 1
         elif tag in ("ul", "ol", "table"):
@@ -152,6 +173,8 @@ class PageText(HTMLParser):
 
     def _end(self, tag: str) -> None:
         flow = self._flows[-1]
+        if tag == "text":
+            flow.run.append(" ")
         if tag == "pre":
             if flow.run:
                 flow.add(["".join(flow.run).rstrip()])

@@ -26,6 +26,20 @@ def test_layout():
     assert render("<b>" * 20_000 + "deep") == "deep"
 
 
+def test_head_left_open():
+    assert render("<html><head><title>t</title><p>text") == "text"
+    assert render("<head><meta charset=utf-8><style>p{}</style>\n bare <b>text</b>") == "bare text"
+    assert render("<title>t</title><p>text") == "text"
+    assert render("<head><noscript><img alt=x></noscript><title>t</title><img alt=seen>") == "seen"
+
+
+def test_drawings_and_formulas():
+    assert render("<p>so <math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x=2</annotation></math>") \
+        == "so x=2"
+    assert render("<svg><title>t</title><defs/><path d='M0'/><text>north</text><text>south</text>"
+                  "</svg><p>end") == "north south\n\nend"
+
+
 def test_odd_rows(spark):
     df = spark.createDataFrame([(1, None, "u"), (1, "", "u"), (None, "<p>a", "u")],
                                "page_id long, html string, text string")
