@@ -11,6 +11,8 @@ similarity of weighted shingles.
 
 Item lengths are grouped so that a corpus pass needs few window sizes: an item
 is looked up by its first and its last words, as many as its group's window has.
+Documents shorter than that window are looked up by the shingles that they share
+with an item.
 """
 
 from __future__ import annotations
@@ -73,11 +75,16 @@ class ItemIndex:
         texts = [words.hashes[a:b] for a, b in zip(words.offsets[:-1], words.offsets[1:])]
         self.shingles = [window_hashes(text, SHINGLE) for text in texts]
         # Shingles that many items share say less about any one of them.
-        every, found = np.unique(np.concatenate(
-            [np.zeros(0, np.uint64), *map(np.unique, self.shingles)]), return_counts=True)
+        distinct = [np.unique(s) for s in self.shingles]
+        listed = np.concatenate([np.zeros(0, np.uint64), *distinct])
+        every, found = np.unique(listed, return_counts=True)
+        self._holders = np.repeat(np.arange(len(texts)), [len(s) for s in distinct])[
+            np.argsort(listed, kind="stable")]
+        self._holders_end = np.cumsum(found)
         self._known, self._weights = every, 1 / np.maximum(found, 1)
         lengths = np.array([len(s) and len(text) for s, text in zip(self.shingles, texts)])
         self.sizes: dict[int, tuple] = {}
+        self._window = np.zeros(len(texts), np.int64)
         masks = _near_values(RADIUS // _BLOCKS)
         size = int(lengths[lengths > 0].min()) if (lengths > 0).any() else 0
         while size and size <= lengths.max():
@@ -94,6 +101,7 @@ class ItemIndex:
                 for block, values in enumerate(prints.view(np.uint16).reshape(-1, _BLOCKS).T):
                     near[block][(values[:, None] ^ masks).ravel()] = True
                 self.sizes[size] = (near, prints, np.array(owners))
+                self._window[members] = size
             size = following
 
     def weigh(self, shingles: np.ndarray) -> dict[int, float]:
@@ -125,6 +133,7 @@ class ItemIndex:
             return found
         shingles, left, rows = (window_hashes(words.hashes, SHINGLE), words.words_left(),
                                 words.row_of_word())
+        self._find_in_short(words, shingles, left, rows, found)
         for at in range(0, len(words.hashes), _ROWS):
             sums = _running_sums(_votes(words.hashes[at:at + _ROWS + max(self.sizes, default=0)]))
             for size, (near, prints, owners) in self.sizes.items():
@@ -149,6 +158,28 @@ class ItemIndex:
                                      int(rows[start]), found)
         return found
 
+    def _find_in_short(self, words: Words, shingles: np.ndarray, left: np.ndarray,
+                       rows: np.ndarray, found: dict[tuple[int, int], float]) -> None:
+        """Items whose window is longer than the whole text."""
+        if not self.sizes:
+            return
+        n = len(shingles)
+        places = np.flatnonzero((left[:n] >= SHINGLE) & (words.counts[rows[:n]] < max(self.sizes)))
+        at = np.minimum(np.searchsorted(self._known, shingles[places]), len(self._known) - 1)
+        known = self._known[at] == shingles[places]
+        at, places = at[known], places[known]
+        lengths = np.array([len(s) for s in self.shingles])
+        texts, first = np.unique(rows[places], return_index=True)
+        for row, shared in zip(texts.tolist(), np.split(at, first[1:])):
+            ends = self._holders_end[shared]
+            starts = np.where(shared > 0, self._holders_end[shared - 1], 0)
+            items = np.concatenate([self._holders[a:b] for a, b in zip(starts, ends)])
+            counts = np.bincount(items, minlength=len(lengths))
+            likely = (counts >= np.maximum(1, lengths * SIMILARITY / 2)) & (
+                self._window > words.counts[row])
+            for item in np.flatnonzero(likely).tolist():
+                self._verify(item, int(words.offsets[row]), words, shingles, row, found)
+
     def _verify(self, item: int, start: int, words: Words, shingles: np.ndarray, row: int,
                 found: dict[tuple[int, int], float]) -> None:
         first, end = words.offsets[row], max(words.offsets[row + 1] - SHINGLE + 1, 0)

@@ -34,3 +34,19 @@ def test_finds_planted_items_only(spark):
     assert min(r.similarity for r in found) >= 0.8
     assert find_leaks(docs.limit(0), benchmark).count() == 0
     assert find_leaks(docs.limit(9), benchmark.limit(0)).count() == 0
+
+
+def test_finds_items_with_words_missing(spark):
+    rng = random.Random(13)
+    items = [[f"i{item}x{rng.randrange(900)}" for _ in range(n)]
+             for item, n in enumerate((14, 20, 40, 41, 60))]
+    texts, want = [], set()
+    for number, item in enumerate(items):
+        for part in (item[:-1], item[1:], item[:-2]):
+            want.add((len(texts), number))
+            texts.append(" ".join(part))
+        texts.append(" ".join(item[:len(item) // 2]))
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)],
+                                      "item_id int, text string")
+    found = find_leaks(documents(spark, texts), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == want and len(found) == len(want)
