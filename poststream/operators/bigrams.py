@@ -76,14 +76,13 @@ def approx_top_bigrams(posts: DataFrame, k: int = 100, error: float = 0.001) ->
     Uses a frequent-items sketch per partition, merged across partitions.
     Its estimates never fall below the true count and exceed it by at most
     3.5 / capacity of all grams, so the capacity is chosen from ``error``.
-    More than ``k`` candidates are drawn so that ties at the cut are ordered
-    by gram.
+    All grams that the sketch holds are drawn, so that ties at the cut are
+    ordered by gram.
     """
     capacity = 1
     while 3.5 / capacity > error:
         capacity *= 2
-    wanted = min(capacity, max(4 * k, k + 64))
-    top = _grams(posts).agg(F.expr(f"approx_top_k(gram, {wanted}, {capacity})").alias("top"))
+    top = _grams(posts).agg(F.expr(f"approx_top_k(gram, {capacity}, {capacity})").alias("top"))
     rows = top.select(F.explode("top").alias("t")).select(
         F.col("t.item").alias("gram"), F.col("t.count").cast("bigint").alias("estimate"))
     order = [F.col("estimate").desc(), F.col("gram").asc()]

@@ -91,6 +91,14 @@ def test_approx_top_bigrams_bounds(spark, sf001, k):
     assert all(g in listed for g, c in exact.items() if c > kth + 0.001 * n)
 
 
+def test_approx_top_bigrams_orders_all_ties(spark):
+    grams = [chr(0x4E00 + i) + "x" for i in range(1500)]
+    feed = spark.createDataFrame([(i, None, g) for i, g in enumerate(reversed(grams))],
+                                 "post_id long, received_at timestamp, text string")
+    assert [tuple(r) for r in bigrams.approx_top_bigrams(feed, 100).collect()] == \
+        [(g, 1) for g in grams[:100]]
+
+
 def test_two_forms_of_bucket_counts_agree(spark, sf001):
     from poststream.functions.text import with_bucket_counts
     feed = read_table(spark, sf001, "post_feed").select("post_id", "received_at", "text")
