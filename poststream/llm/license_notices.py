@@ -4,7 +4,8 @@ Wherever a word of licensing occurs, the stretch of text around it is aligned
 with each notice that has this word. Words that occur once in both are paired;
 the longest run of pairs in rising order gives the anchors, and the gaps between
 anchors are aligned the same way. Coverage is the share of the notice's words
-that found a partner.
+that found a partner. Names and versions, which tell related licences apart, have
+to stand in the text word for word.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator, Mapping
-from functools import partial
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,29 +23,117 @@ from pyspark.sql import DataFrame
 from poststream.llm.wordarrays import blocks, words_of
 
 COVERAGE = 0.8
-#: Notices by SPDX identifier: the short statements and the opening paragraphs
-#: that authors put into files.
+#: Notices by SPDX identifier: short statements, the paragraphs that authors put
+#: into files, and paragraphs of the licences that no other licence shares.
 NOTICES = {
     "MIT": ["Released under the MIT License.", "Licensed under the MIT License.",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
             "software and associated documentation files (the \"Software\"), to deal in the "
-            "Software without restriction"],
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0."],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3.",
-                "This program is free software: you can redistribute it and/or modify it under the "
-                "terms of the GNU General Public License as published by the Free Software "
-                "Foundation, either version 3 of the License, or (at your option) any later "
-                "version."],
-    "BSD": ["Redistribution and use in source and binary forms, with or without modification, are "
-            "permitted provided that the following conditions are met"],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0.",
-                  "This work is licensed under a Creative Commons Attribution 4.0 International "
-                  "License."],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
+            "Software without restriction",
+            "The above copyright notice and this permission notice shall be included in all copies "
+            "or substantial portions of the Software."],
+    "Apache-2.0": ["Licensed under the Apache License, Version 2.0.",
+                   "Unless required by applicable law or agreed to in writing, software distributed "
+                   "under the License is distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR "
+                   "CONDITIONS OF ANY KIND, either express or implied.",
+                   "Subject to the terms and conditions of this License, each Contributor hereby "
+                   "grants to You a perpetual, worldwide, non-exclusive, no-charge, royalty-free, "
+                   "irrevocable copyright license to reproduce, prepare Derivative Works of, "
+                   "publicly display, publicly perform, sublicense, and distribute the Work and "
+                   "such Derivative Works in Source or Object form."],
+    "BSD": ["Licensed under the BSD License.",
+            "Redistribution and use in source and binary forms, with or without modification, are "
+            "permitted provided that the following conditions are met",
+            "Redistributions of source code must retain the above copyright notice, this list of "
+            "conditions and the following disclaimer.",
+            "Redistributions in binary form must reproduce the above copyright notice, this list "
+            "of conditions and the following disclaimer in the documentation and/or other "
+            "materials provided with the distribution."],
+    "BSD-2-Clause": ["Licensed under the BSD 2-Clause License."],
+    "BSD-3-Clause": ["Licensed under the BSD 3-Clause License.",
+                     "Neither the name of the copyright holder nor the names of its contributors "
+                     "may be used to endorse or promote products derived from this software "
+                     "without specific prior written permission."],
+    "ISC": ["Licensed under the ISC License.",
+            "Permission to use, copy, modify, and/or distribute this software for any purpose with "
+            "or without fee is hereby granted, provided that the above copyright notice and this "
+            "permission notice appear in all copies."],
+    "0BSD": ["Permission to use, copy, modify, and/or distribute this software for any purpose "
+             "with or without fee is hereby granted."],
+    "Zlib": ["Licensed under the zlib License.",
+             "Permission is granted to anyone to use this software for any purpose, including "
+             "commercial applications, and to alter it and redistribute it freely, subject to the "
+             "following restrictions"],
+    "BSL-1.0": ["Distributed under the Boost Software License, Version 1.0.",
+                "Permission is hereby granted, free of charge, to any person or organization "
+                "obtaining a copy of the software and accompanying documentation covered by this "
+                "license (the \"Software\") to use, reproduce, display, distribute, execute, and "
+                "transmit the Software"],
+    "MPL-1.1": ["The contents of this file are subject to the Mozilla Public License Version 1.1"],
+    "MPL-2.0": ["Licensed under the Mozilla Public License, version 2.0.",
+                "This Source Code Form is subject to the terms of the Mozilla Public License, v. "
+                "2.0. If a copy of the MPL was not distributed with this file, You can obtain one "
+                "at http://mozilla.org/MPL/2.0"],
+    "EPL-1.0": ["This program and the accompanying materials are made available under the terms of "
+                "the Eclipse Public License v1.0"],
+    "EPL-2.0": ["This program and the accompanying materials are made available under the terms of "
+                "the Eclipse Public License 2.0"],
+    "Unlicense": ["Released under the Unlicense.",
+                  "This is free and unencumbered software released into the public domain.",
+                  "In jurisdictions that recognize copyright laws, the author or authors of this "
+                  "software dedicate any and all copyright interest in the software to the public "
+                  "domain."],
+    "CC0-1.0": ["Licensed under CC0 1.0.", "Released under CC0 1.0 Universal.",
+                "CC0 1.0 Universal",
+                "To the extent possible under law, the author has waived all copyright and related "
+                "or neighboring rights to this work."],
+    "all-rights-reserved": ["All rights reserved."],
 }
+for _licence, _kind, _version, _date in (
+        ("GPL-1.0", "", "1", "February 1989"), ("GPL-2.0", "", "2", "June 1991"),
+        ("GPL-3.0", "", "3", "29 June 2007"), ("LGPL-2.0", "Library ", "2", "June 1991"),
+        ("LGPL-2.1", "Lesser ", "2.1", "February 1999"), ("LGPL-3.0", "Lesser ", "3", "29 June 2007"),
+        ("AGPL-3.0", "Affero ", "3", "19 November 2007")):
+    _title = f"GNU {_kind}General Public License"
+    NOTICES[_licence] = [
+        f"This work is licensed under the {_title}, version {_version}.",
+        f"Licensed under the {_title}, version {_version}.",
+        f"{_title} Version {_version}, {_date}",
+        "This program is free software: you can redistribute it and/or modify it under the terms "
+        f"of the {_title} as published by the Free Software Foundation, either version {_version} "
+        "of the License, or (at your option) any later version."]
+for _name, _kind in (("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"),
+                     ("BY-NC", "Attribution-NonCommercial"), ("BY-ND", "Attribution-NoDerivs"),
+                     ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+                     ("BY-NC-ND", "Attribution-NonCommercial-NoDerivs")):
+    for _version, _scope in (("1.0", "Generic"), ("2.0", "Generic"), ("2.5", "Generic"),
+                             ("3.0", "Unported"), ("4.0", "International")):
+        _title = _kind.replace("Derivs", "Derivatives") if _version == "4.0" else _kind
+        NOTICES[f"CC-{_name}-{_version}"] = [
+            f"Licensed under CC {_name} {_version}.",
+            f"This work is licensed under a Creative Commons {_title} {_version} {_scope} License."]
 _WORD = re.compile(r"\w+")
-_SIGNAL = re.compile(r"licen[cs]e|permission|permitted|redistribut")
+_SIGNAL = re.compile(r"licen[cs]e|permission|permitted|redistribut|reserved|waived|unlicense|"
+                     r"unencumbered|domain|cc0")
+#: Words of a notice that have to be found side by side.
+_TELLING = re.compile(
+    r"\b(?:(?:gnu(?: \w+)? general|mozilla|eclipse) public license|"
+    r"(?:mit|isc|zlib|apache|boost software|bsd(?: \d clause)?) license|unlicense|"
+    r"cc0 1 0|cc by(?: \w\w)* \d \d|creative commons [a-z ]+ \d \d|all rights reserved|"
+    r"\d+(?: \d+)*)\b")
+_VERSION = re.compile(r"v(?=\d+$)")
+
+
+def _plain(word: str) -> str:
+    """A word in lower case, and "v3" as "3"."""
+    return _VERSION.sub("", word.lower())
+
+
+@lru_cache(maxsize=4096)
+def _parts(notice: str) -> tuple[list[str], list[str]]:
+    """Words of a notice, and the runs of them that tell it from others."""
+    words = [_plain(w) for w in _WORD.findall(notice)]
+    return words, [f" {run} " for run in _TELLING.findall(" ".join(words))]
 
 
 def aligned_words(text: list[str], notice: list[str]) -> list[tuple[int, int]]:
@@ -89,17 +178,25 @@ def find_notices(text: str, notices: Mapping[str, list[str]] = NOTICES,
 
     Of notices that overlap, the one with most matched words is given."""
     spans = [m.span() for m in _WORD.finditer(text)]
-    words = [text[a:b].lower() for a, b in spans]
+    words = [_plain(text[a:b]) for a, b in spans]
+    known, joined = set(words), f" {' '.join(words)} "
     signals = [i for i, w in enumerate(words) if _SIGNAL.match(w)]
     hits = []
     for licence, forms in notices.items():
         for form in forms:
-            notice = _WORD.findall(form.lower())
+            notice, telling = _parts(form)
+            least = coverage * len(notice) - 1e-9
+            if (any(run not in joined for run in telling)
+                    or sum(w in known for w in notice) < least):
+                continue
             slack = len(notice) // 4 + 1
             for start in {i - j for i in signals for j, w in enumerate(notice) if w == words[i]}:
                 first = max(0, start - slack)
                 pairs = aligned_words(words[first:start + len(notice) + slack], notice)
-                if len(pairs) >= coverage * len(notice) - 1e-9:
+                if len(pairs) < least or not pairs:
+                    continue
+                found = f" {' '.join(words[first + pairs[0][0]:first + pairs[-1][0] + 1])} "
+                if all(run in found for run in telling):
                     hits.append((len(pairs), len(pairs) / len(notice), licence,
                                  first + pairs[0][0], first + pairs[-1][0]))
     kept: list[tuple] = []

@@ -6,7 +6,7 @@ import random
 
 from corpus import documents, words
 
-from poststream.llm.license_notices import NOTICES, aligned_words, license_notices
+from poststream.llm.license_notices import NOTICES, aligned_words, find_notices, license_notices
 
 
 def test_alignment():
@@ -15,6 +15,25 @@ def test_alignment():
     assert len(aligned_words(["a", "b"] * 9, ["a", "b"] * 9)) == 18
 
 
+def test_tells_related_licences_apart():
+    def names(text):
+        return [hit[0] for hit in find_notices(text)]
+
+    gnu = "This work is licensed under the GNU {}General Public License, version {}."
+    assert names(gnu.format("", 2)) == ["GPL-2.0"]
+    assert names(gnu.format("Lesser ", 3)) == ["LGPL-3.0"]
+    assert names(gnu.format("Lesser ", 2.1)) == ["LGPL-2.1"]
+    assert names(gnu.format("Affero ", 3)) == ["AGPL-3.0"]
+    assert names("Licensed under CC BY-ND 4.0.") == ["CC-BY-ND-4.0"]
+    assert names("Licensed under CC BY 3.0.") == ["CC-BY-3.0"]
+    assert names("This work is licensed under the GNU General Public License v3") == ["GPL-3.0"]
+    assert names("Licensed under the Apache License 2.0") == ["Apache-2.0"]
+    assert names("See the GNU General Public License, version 2, for a comparison.") == []
+    assert names("Licensed under CC BY 9.0. Licensed under the Fair License.") == []
+    assert names("Copyright Example. All rights reserved.") == ["all-rights-reserved"]
+    assert names("All of these rights are reserved.") == []
+
+
 def test_finds_planted_notices(spark):
     rng = random.Random(7)
     texts, want = [None, "", "license", "a driving license under the tree " * 200], set()
