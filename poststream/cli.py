@@ -18,6 +18,7 @@ import json
 import sys
 
 from poststream.operators import clustering
+from poststream.operators.archive import replay_messages
 from poststream.operators.batches import DEFAULT_ORIGIN
 from poststream.plans import workflows
 from poststream.session import build_session
@@ -100,24 +101,12 @@ def cmd_console(spark, args):
 
 
 def cmd_replay(spark, args):
-    from pyspark.sql import Window
-    from pyspark.sql import functions as F
-
-    from poststream.functions import jsonx
-    from poststream.operators.archive import ARCHIVE_ORDER
-
     lines = read_table(spark, args.tables, "archive_lines")
-    first = lines.filter(F.length("line") > 0).orderBy(*ARCHIVE_ORDER).limit(args.n)
-    valid = jsonx.is_json_value(jsonx.wrapped_variant("line"))
-    messages = first.select(
-        F.row_number().over(Window.orderBy(*ARCHIVE_ORDER)).alias("seq"),
-        F.lit(args.topic).alias("topic"), F.lit(None).cast("binary").alias("key"),
-        F.when(valid, jsonx.decode_escapes(jsonx.indent_json("line"))).otherwise(F.col("line")).alias("value"))
-    _sink(args).publish(messages.orderBy("seq").coalesce(1), "replay")
+    _sink(args).publish(replay_messages(lines, args.n, args.topic).coalesce(1), "replay")
 
 
 def cmd_keyed(spark, args):
-    table = post_jobs.posts_keyed_table(args.table)
+    table = post_jobs.posts_keyed_table(args.table, args.table_format, dict(args.table_option))
     query = post_jobs.stream_posts_to_keyed_table(_feed(spark, args), table, args.checkpoint,
                                                   cap=args.cap, interval_seconds=args.interval,
                                                   origin=_origin(args.origin),
@@ -146,6 +135,11 @@ def cmd_odd(spark, args):
     await_done(query)
 
 
+def _text_setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
 def _setting(text: str) -> tuple[str, object]:
     name, value = text.split("=", 1)
     try:
@@ -215,7 +209,11 @@ def parser() -> argparse.ArgumentParser:
     c.add_argument("--out", required=True)
 
     c = add("stream-to-keyed-table", cmd_keyed, "upsert capped batches into a keyed table")
-    c.add_argument("--table", required=True)
+    c.add_argument("--table", help="folder of the table, unless it is in a database")
+    c.add_argument("--table-format", default="parquet",
+                   help="a database's data source, e.g. org.apache.spark.sql.cassandra")
+    c.add_argument("--table-option", type=_text_setting, action="append", default=[],
+                   metavar="NAME=VALUE", help="option of that data source; may be repeated")
     c.add_argument("--cap", type=int, default=50)
     c.add_argument("--interval", type=float, default=3.0)
     c.add_argument("--origin", default=None)

@@ -3,9 +3,14 @@
 Each write lands in its own folder and is written with overwrite, so
 repeating a write is a no-op. A scan returns, for every key, the row with the
 greatest version. Numbered writes (micro-batches) are merged as they come in,
-so their folders do not pile up. A database with native upserts (such as the
-Cassandra connector) can be used instead by passing its format and options;
-its table holds the key, version and value columns.
+so their folders do not pile up.
+
+A database with native upserts (such as the Cassandra connector) can be used
+instead by passing its format and options; its table holds the key, version
+and value columns. Every row is sent with its write time, by which the database
+itself keeps the newer of two rows, so a write reads nothing of the table
+however large it is. Rows of one write with equal times are settled before they
+are sent; between writes the database settles equal times by its own rule.
 """
 
 from __future__ import annotations
@@ -14,6 +19,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from poststream.operators.keyed import latest_per_key
 
@@ -22,7 +28,10 @@ from poststream.operators.keyed import latest_per_key
 class KeyedTable:
     """A table with primary key ``keys``; ``version`` orders writes to a key.
 
-    ``merge_every`` numbered writes are merged into one.
+    ``merge_every`` numbered writes are merged into one. ``write_time`` is the
+    option by which a database's data source learns the column with each row's
+    write time, in microseconds; None if it has none. Then the rows held are read
+    to leave out older ones, which takes a scan of the table for every write.
     """
 
     path: str | None
@@ -32,6 +41,7 @@ class KeyedTable:
     format: str = "parquet"
     options: dict[str, str] = field(default_factory=dict)
     merge_every: int = 32
+    write_time: str | None = "writetime"
 
     @property
     def is_log(self) -> bool:
@@ -49,17 +59,29 @@ class KeyedTable:
         """
         rows = rows.select(*self.columns)
         if not self.is_log:
-            (self._newer(rows).write.format(self.format).options(**self.options)
-             .mode("append").save())
+            self._upsert(rows)
         elif isinstance(write, int):
             self._write_numbered(rows, write)
         else:
             rows.write.mode("overwrite").parquet(f"{self.path}/write={write}")
 
-    def _newer(self, rows: DataFrame) -> DataFrame:
-        """One row per key, without those older than what the database holds."""
+    def _upsert(self, rows: DataFrame) -> None:
+        """Send the newest row of each key to the database."""
         newest = latest_per_key(rows, self.keys, self.version, self.values)
-        held = self.scan(rows.sparkSession, with_version=True).select(
+        options = dict(self.options)
+        if self.write_time:
+            time = F.col(self.version[0])
+            if rows.schema[self.version[0]].dataType == T.TimestampType():
+                time = F.unix_micros(time)
+            newest = newest.withColumn("write_time", time.cast("long"))
+            options[self.write_time] = "write_time"
+        else:
+            newest = self._newer(newest)
+        newest.write.format(self.format).options(**options).mode("append").save()
+
+    def _newer(self, newest: DataFrame) -> DataFrame:
+        """The rows that are not older than what the database holds."""
+        held = self.scan(newest.sparkSession, with_version=True).select(
             *self.keys, F.struct(*self.version).alias("_held"))
         return (newest.join(held, self.keys, "left")
                 .where(F.col("_held").isNull() | (F.struct(*self.version) >= F.col("_held")))

@@ -36,8 +36,26 @@ def test_numbered_writes_are_merged(spark, tmp_path):
     assert len(table_folders) <= 4 * 5                  # four a level, whatever the number of writes
 
 
-def test_database_keeps_newer_rows(spark, tmp_path):
-    table = KeyedTable(None, ["id"], ["version"], ["value"], "orc", {"path": f"{tmp_path}/db"})
+def test_database_orders_writes_by_their_time(spark, tmp_path):
+    """Writes in any order, repeated, and without a table to read."""
+    start = dt.datetime(2026, 3, 14, tzinfo=dt.timezone.utc)
+    table = KeyedTable(None, ["id"], ["written_at", "seq"], ["value"], "orc", {"path": f"{tmp_path}/db"})
+    schema = "id string, written_at timestamp, seq int, value string"
+    writes = [[("a", 5, 0, "new"), ("b", 1, 0, "old")], [("a", 4, 1, "older"), ("b", 2, 3, None), ("b", 2, 2, "x")],
+              [("c", 1, 0, "only"), ("b", 1, 9, "late")]]
+    for n in (0, 2, 1, 1):
+        rows = [(i, start + dt.timedelta(microseconds=t), s, v) for i, t, s, v in writes[n]]
+        table.write(spark.createDataFrame(rows, schema), n)
+    sent = spark.read.orc(f"{tmp_path}/db")
+    assert sent.count() == 8                            # one row a key and write
+    held = keyed.latest_per_key(sent, ["id"], ["write_time"], ["value"])   # as the database keeps them
+    assert {(r.id, r.value) for r in held.collect()} == {("a", "new"), ("b", None), ("c", "only")}
+    assert sent.where("write_time != unix_micros(written_at)").count() == 0
+
+
+def test_database_without_write_times_keeps_newer_rows(spark, tmp_path):
+    table = KeyedTable(None, ["id"], ["version"], ["value"], "orc", {"path": f"{tmp_path}/db"},
+                       write_time=None)
     schema = "id string, version int, value string"
     spark.createDataFrame([("a", 5, "held"), ("b", 1, "held")], schema).write.orc(f"{tmp_path}/db")
     table.write(spark.createDataFrame(
