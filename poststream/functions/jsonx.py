@@ -50,6 +50,14 @@ def json_value(wrapped) -> Column:
     return F.try_variant_get(_col(wrapped), "$[0]", "variant")
 
 
+def id_text(value, path: str = "$.id") -> Column:
+    """The id at ``path`` of a variant as decimal text, when it is a number or a
+    string; null otherwise."""
+    found = F.try_variant_get(_col(value), path, "variant")
+    usable = F.schema_of_variant(found).rlike("^(BIGINT|INT|DECIMAL|DOUBLE|FLOAT|STRING)")
+    return F.when(found.isNotNull() & usable, F.try_variant_get(_col(value), path, "string"))
+
+
 def first_char(text) -> Column:
     """The first character after leading JSON white space ('' if none)."""
     return F.regexp_extract(_col(text), f"^{_JSON_WS}*(.)", 1)

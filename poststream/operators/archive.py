@@ -109,18 +109,20 @@ def quarantine_reasons(lines: DataFrame, fields=RECORD_FIELDS) -> DataFrame:
 
     Reasons: ``empty`` (no characters or only white space), ``not_json``
     (not exactly one JSON value), ``not_object`` (JSON but not an object),
-    ``no_id`` (an object without an id or with a null id).
+    ``no_id`` (an object without an id or with a null id). ``post_id`` is the
+    id as decimal text if it is a number or a string.
     """
     parsed = lines.withColumn("_w", jsonx.wrapped_variant("line"))
     valid = jsonx.is_json_value(F.col("_w"))
     is_object = valid & (jsonx.first_char("line") == "{")
     id_path = next(path for name, path, _ in fields if name == "record_id")
-    post_id = F.try_variant_get(F.col("_w"), id_path.replace("$", "$[0]"), "string")
+    id_path = id_path.replace("$", "$[0]")
     reason = (F.when(jsonx.is_blank("line"), "empty")
               .when(~valid, "not_json")
               .when(~is_object, "not_object")
-              .when(post_id.isNull(), "no_id"))
-    return parsed.select("*", reason.alias("reason"), post_id.alias("post_id")).drop("_w")
+              .when(F.try_variant_get("_w", id_path, "string").isNull(), "no_id"))
+    return parsed.select("*", reason.alias("reason"),
+                         jsonx.id_text("_w", id_path).alias("post_id")).drop("_w")
 
 
 def archive_quarantine(lines: DataFrame) -> DataFrame:
@@ -135,9 +137,11 @@ def compact_archive(lines: DataFrame, fields=RECORD_FIELDS) -> tuple[DataFrame,
     Returns ``(compacted, quarantined)``. The latest copy is chosen with a
     max aggregate over ``(batch_time, part_file, line_no, line)``, which is
     combined map-side, so a post saved many times costs one row per map
-    partition in the shuffle.
+    partition in the shuffle. An id must be a number or a string; lines with
+    another one are set aside too (``unusable_id``).
     """
-    classified = quarantine_reasons(lines, fields)
+    classified = quarantine_reasons(lines, fields).withColumn(
+        "reason", F.coalesce("reason", F.when(F.col("post_id").isNull(), "unusable_id")))
     posts = classified.filter(F.col("reason").isNull())
     latest = posts.groupBy("post_id").agg(
         F.max(F.struct(*ARCHIVE_ORDER, "line")).alias("_last"))
@@ -184,6 +188,18 @@ def json_reformat(lines: DataFrame) -> DataFrame:
                          F.when(F.col("_valid"), jsonx.indent_json("line")).alias("pretty"))
 
 
+def replay_messages(lines: DataFrame, n: int, topic: str) -> DataFrame:
+    """The first ``n`` non-blank lines in archive order as messages: valid JSON
+    indented, other lines unchanged, all without a key."""
+    first = lines.filter(~jsonx.is_blank("line")).orderBy(*ARCHIVE_ORDER).limit(n)
+    valid = jsonx.is_json_value(jsonx.wrapped_variant("line"))
+    return first.select(
+        F.row_number().over(Window.orderBy(*ARCHIVE_ORDER)).cast("int").alias("seq"),
+        F.lit(topic).alias("topic"), F.lit(None).cast("binary").alias("key"), valid.alias("valid"),
+        F.when(valid, jsonx.decode_escapes(jsonx.indent_json("line"))).otherwise(F.col("line"))
+        .alias("value")).orderBy("seq")
+
+
 def json_quarantine(lines: DataFrame) -> DataFrame:
     """Lines that are not exactly one JSON value, with their raw text."""
     return lines.filter(~jsonx.is_json_value(jsonx.wrapped_variant("line")))

@@ -12,13 +12,14 @@ shuffle and no join. Distances use the sparse bucket counts of a text:
 from __future__ import annotations
 
 import json
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
+from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +27,8 @@ from poststream.functions.text import (NUM_FEATURES, bucket_tokens, char_bigrams
                                        with_bucket_counts)
 from poststream.schemas import SAVED_CENTER
 
+#: Partitions of the training vectors: one for so many texts, but not too few.
+TEXTS_PER_PART, MIN_TRAINING_PARTS = 50_000, 16
 #: Largest model (centres times width) that is shipped to tasks as a constant.
 MAX_MODEL_VALUES = 50_000_000
 
@@ -47,6 +50,10 @@ class CenterModel:
         return spark.createDataFrame(rows, SAVED_CENTER)
 
 
+#: The model fitted on no texts.
+NO_MODEL = CenterModel((), (), NUM_FEATURES)
+
+
 def model_from_frame(centers: DataFrame) -> CenterModel:
     """Collect a model table after checking it is a valid, bounded model.
 
@@ -97,7 +104,7 @@ def save_model(spark: SparkSession, model: CenterModel | DataFrame, path: str,
                overwrite: bool = False) -> bool:
     """Save centres with their ids and width unless a model is already there.
 
-    Returns whether the model was written. With ``overwrite`` a new version is
+    Returns whether the model was written; one without centres never is. With ``overwrite`` a new version is
     stored beside the existing one and loaded from then on, so a failed write
     leaves a usable model; otherwise an existing model is left untouched (the
     write uses mode ``ignore``, so two writers racing for an empty location
@@ -105,6 +112,8 @@ def save_model(spark: SparkSession, model: CenterModel | DataFrame, path: str,
     """
     if isinstance(model, DataFrame):
         model = model_from_frame(model)
+    if not model.k:
+        return False
     exists = model_exists(spark, path)
     if exists and not overwrite:
         return False
@@ -160,12 +169,12 @@ def assign_clusters(df: DataFrame, model: CenterModel, text_col: str = "text",
     The score is produced by a one-row generator rather than a projection.
     A later filter on the cluster then stays above it: the optimizer does not
     copy the scoring expression into the filter, so each row is featurized
-    and scored exactly once.
+    and scored exactly once. A model without centres gives null to every row.
     """
     feats = featurize(df, text_col, model.num_features, "_features")
     no_score = F.struct(F.lit(None).cast("double").alias("sq_distance"),
                         F.lit(None).cast("int").alias("cluster"))
-    nearest = F.coalesce(nearest_center("_features", model), no_score)
+    nearest = F.coalesce(nearest_center("_features", model), no_score) if model.k else no_score
     out = feats.select("*", F.inline(F.array(nearest)))
     return out if keep_features else out.drop("_features")
 
@@ -257,35 +266,51 @@ def cluster_examples(posts: DataFrame, model: CenterModel, n: int = 100,
 
 # ------------------------------------------------------------ training ----
 
+def _by_content(texts: DataFrame, column: str) -> DataFrame:
+    """Each distinct text with its number of rows as ``weight``, laid out by content.
+
+    The number of partitions, the partition and the place of a text depend on
+    the texts alone, not on how they were stored or how large the cluster is.
+    """
+    distinct = texts.groupBy(F.col(column).alias("text")).agg(F.count("*").cast("double").alias("weight"))
+    parts = max(MIN_TRAINING_PARTS, texts.count() // TEXTS_PER_PART)
+    return distinct.repartition(parts, "text").sortWithinPartitions("text")
+
+
 def training_vectors(posts: DataFrame, text_col: str = "text",
                      num_features: int = NUM_FEATURES) -> DataFrame:
-    """Sparse count vectors (``features``) of every row with a text.
+    """Sparse count vectors (``features``) of the distinct texts with their
+    ``weight``, the number of rows that hold the text.
 
     Bucket ids become tokens for a count vectorizer whose vocabulary is the
     bucket ids themselves, so the vectors are built in the JVM.
     """
     from pyspark.ml.feature import CountVectorizerModel
 
-    tokens = (posts.filter(F.col(text_col).isNotNull())
-              .select(bucket_tokens(char_bigrams(text_col), num_features).alias("_tokens")))
+    texts = _by_content(posts.select(text_col).filter(F.col(text_col).isNotNull()), text_col)
+    tokens = texts.select(bucket_tokens(char_bigrams("text"), num_features).alias("_tokens"), "weight")
     vectorizer = CountVectorizerModel.from_vocabulary(
         [str(i) for i in range(num_features)], inputCol="_tokens", outputCol="features")
-    return vectorizer.transform(tokens).select("features")
+    return vectorizer.transform(tokens).select("features", "weight")
 
 
 def fit_kmeans(vectors: DataFrame, k: int = 10, max_iter: int = 100, seed: int = 42,
                tol: float = 1e-4, num_features: int = NUM_FEATURES):
-    """Fit k-means (k-means|| start, Euclidean).
-
-    Returns ``(CenterModel, training_cost)``. Vectors that the caller has not
-    persisted are kept by the trainer while it runs. The row solver is used so a
-    corpus with fewer distinct vectors than ``k`` yields fewer centres
-    instead of failing.
+    """Fit k-means (k-means|| start, Euclidean) on :func:`training_vectors`.
+
+    Returns ``(CenterModel, training_cost)``. The start is drawn by partition and
+    row, so for vectors laid out by content one seed gives one start, however
+    the posts are partitioned. Vectors that the caller has not persisted are kept
+    by the trainer while it runs. The row solver is used so a corpus with fewer
+    distinct vectors than ``k`` yields fewer centres instead of failing; without
+    any vector the model has no centres.
     """
     from pyspark.ml.clustering import KMeans
 
+    if vectors.isEmpty():
+        return NO_MODEL, 0.0
     km = KMeans(k=k, maxIter=max_iter, seed=seed, tol=tol, featuresCol="features",
-                initMode="k-means||", solver="row")
+                weightCol="weight", initMode="k-means||", solver="row")
     fitted = km.fit(vectors)
     centers = tuple(tuple(float(x) for x in c) for c in fitted.clusterCenters())
     cost = float(fitted.summary.trainingCost)
@@ -313,6 +338,11 @@ def kmeans_cost_by_k(spark: SparkSession, posts: DataFrame, ks=(2, 4, 6, 8, 10,
     return spark.createDataFrame(rows, "k int, clusters int, cost double")
 
 
+# The Python step below is shipped to executors by value, so they need no
+# installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def _sums_per_cluster(batches: Iterator[pa.RecordBatch], model: CenterModel
                       ) -> Iterator[pa.RecordBatch]:
     """Sum of the vectors nearest to each centre, by bucket. Bucket -1 holds

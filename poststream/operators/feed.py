@@ -84,16 +84,6 @@ def approx_text_length_quantiles(posts: DataFrame, accuracy: int = 10000) -> Dat
                     F.col("_q")[2].cast("int").alias("p99")))
 
 
-def first_arrivals(posts: DataFrame, columns=("received_at", "created_at", "text")) -> DataFrame:
-    """One row per post id, from its earliest arrival.
-
-    Copies of a row are identical, so the row with the smallest
-    ``received_at`` is well defined; the min aggregate is combined map-side.
-    """
-    first = posts.groupBy("post_id").agg(F.min(F.struct(*columns)).alias("_first"))
-    return first.select("post_id", *[F.col(f"_first.{c}").alias(c) for c in columns])
-
-
 # ------------------------------------------------- clients, tags, bursts --
 
 # A posting client is written as an HTML anchor; its name is the anchor text.

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from poststream.functions import jsonx
+from poststream.sources.topics import TopicLog
 
 IDENTITY = ["topic", "partition", "offset"]
 
@@ -95,28 +96,16 @@ def archive_lines_from_topics(records: DataFrame) -> tuple[DataFrame, DataFrame]
     return lines, rejected
 
 
-def post_id_text(wrapped) -> F.Column:
-    """The id of a post object as decimal text, when it is a number or a
-    string; null otherwise."""
-    w = F.col(wrapped) if isinstance(wrapped, str) else wrapped
-    raw = F.try_variant_get(w, "$[0].id", "variant")
-    kind = F.schema_of_variant(raw)
-    usable = kind.startswith("BIGINT") | kind.startswith("DECIMAL") | \
-        kind.startswith("DOUBLE") | (kind == "STRING") | kind.startswith("INT") | \
-        kind.startswith("FLOAT")
-    return F.when(raw.isNotNull() & usable, F.try_variant_get(w, "$[0].id", "string"))
-
-
 def keyed_posts_from_topics(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Upsert candidates ``(id, tweet_text, timestamp, offset, partition,
     topic)`` from object payloads with a usable id, and the records set aside
     for lack of one."""
-    objects = object_payloads(records).withColumn("id", post_id_text("_w"))
+    objects = object_payloads(records).withColumn("id", jsonx.id_text("_w", "$[0].id"))
     candidates = objects.filter(F.col("id").isNotNull()).select(
         "id", F.col("_text").alias("tweet_text"), "timestamp", "offset", "partition", "topic")
     decoded = records.withColumn("_text", jsonx.utf8_text("value"))
     with_id = decoded.withColumn("_w", jsonx.wrapped_variant("_text")).withColumn(
-        "_id", F.when(jsonx.is_json_object(F.col("_text"), F.col("_w")), post_id_text("_w")))
+        "_id", F.when(jsonx.is_json_object(F.col("_text"), F.col("_w")), jsonx.id_text("_w", "$[0].id")))
     rejected = with_id.filter(F.col("_id").isNull()).select(
         *IDENTITY, F.col("_text").alias("value"))
     return candidates, rejected
@@ -143,13 +132,14 @@ def topic_to_keyed_table(records: DataFrame) -> DataFrame:
                        F.col("_b.offset").alias("offset"))
 
 
-def resume_points(commits: DataFrame, group: str) -> DataFrame:
-    """The group's resume offset per (topic, partition): its latest commit by
-    ``committed_at``, ties to the larger offset; resets count as commits."""
-    mine = commits.filter(F.col("group_id") == group)
-    last = mine.groupBy("topic", "partition").agg(
-        F.max(F.struct("committed_at", "offset")).alias("_c"))
-    return last.select("topic", "partition", F.col("_c.offset").alias("resume_offset"))
+def resume_points(commits: DataFrame, group: str) -> dict[tuple[str, int], int]:
+    """The group's resume offset per topic and partition: its latest commit by
+    ``committed_at``, ties to the larger offset; resets count as commits. There
+    is one per partition, so they fit in the driver."""
+    last = (commits.filter((F.col("group_id") == group) & F.col("offset").isNotNull())
+            .groupBy("topic", "partition").agg(F.max(F.struct("committed_at", "offset")).alias("_c")))
+    return {(r["topic"], r["partition"]): r["offset"]
+            for r in last.select("topic", "partition", "_c.offset").collect()}
 
 
 def commits_after(records: DataFrame, group: str) -> DataFrame:
@@ -161,19 +151,17 @@ def commits_after(records: DataFrame, group: str) -> DataFrame:
         F.current_timestamp().alias("committed_at"))
 
 
-def pending_records(records: DataFrame, commits: DataFrame, group: str) -> DataFrame:
-    """The distinct records at or after the group's resume point; partitions
-    it never committed start at their earliest record."""
-    points = resume_points(commits, group)
-    joined = records.join(points, ["topic", "partition"], "left")
-    todo = joined.filter(F.col("resume_offset").isNull() |
-                         (F.col("offset") >= F.col("resume_offset")))
-    return distinct_records(todo.select(records.columns))
+def pending_records(log: TopicLog, commits: DataFrame, group: str,
+                    topics: list[str] | None = None) -> DataFrame:
+    """The distinct records at or after the group's resume points; partitions
+    it never committed start at their earliest record. Committed records are not
+    read again."""
+    return distinct_records(log.read_from(commits.sparkSession, resume_points(commits, group), topics))
 
 
-def resume_from_offsets(records: DataFrame, commits: DataFrame, group: str) -> DataFrame:
+def resume_from_offsets(log: TopicLog, commits: DataFrame, group: str) -> DataFrame:
     """Identity and decoded value of the group's :func:`pending_records`."""
-    return pending_records(records.select(*IDENTITY, "value"), commits, group).select(*IDENTITY, jsonx.utf8_text("value").alias("value"))
+    return pending_records(log, commits, group).select(*IDENTITY, jsonx.utf8_text("value").alias("value"))
 
 
 def _every_pair(groups: DataFrame, partitions: DataFrame) -> DataFrame:

@@ -11,16 +11,14 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from poststream.functions import jsonx
 from poststream.operators import archive, clustering, keyed
 from poststream.operators import topics as topic_ops
 from poststream.session import work_dir
 from poststream.sources.keyed import KeyedTable
-from poststream.sources.tables import read_table, read_table_stream, spread
-from poststream.sources.topics import TopicSink
+from poststream.sources.tables import read_table, read_table_stream, spread, table_path
+from poststream.sources.topics import TopicLog, TopicSink
 from poststream.streaming import posts as post_jobs
 from poststream.streaming import topics as topic_jobs
 from poststream.streaming.runner import await_done, read_parquet_or_empty
@@ -188,9 +186,10 @@ def json_reformat(spark: SparkSession, base: str) -> DataFrame:
 
 
 def resume_from_offsets(spark: SparkSession, base: str, group: str = "archiver",
-                        progress: str | None = None) -> DataFrame:
+                        progress: str | None = None, log: TopicLog | None = None) -> DataFrame:
     """Process what a consumer group has not committed yet, then commit it.
 
+    ``log`` is where the topics are read, by default the table of records.
     ``progress`` names the folder that holds the runs' output and the group's
     own commit log (a new one by default). A run starts after the group's
     latest commit in the table or the log, writes the pending records and only
@@ -200,7 +199,8 @@ def resume_from_offsets(spark: SparkSession, base: str, group: str = "archiver",
     commits = read_table(spark, base, "committed_offsets")
     commits = commits.unionByName(
         read_parquet_or_empty(spark, f"{progress}/commits", commits.schema).select(commits.columns))
-    pending = topic_ops.resume_from_offsets(read_table(spark, base, "topic_records"), commits, group)
+    log = log or TopicLog(path=table_path(base, "topic_records"))
+    pending = topic_ops.resume_from_offsets(log, commits, group)
     out = f"{progress}/records/{uuid.uuid4().hex}"
     pending.write.parquet(out)
     done = spark.read.schema(pending.schema).parquet(out)
@@ -214,16 +214,7 @@ def replay_archive_to_topic(spark: SparkSession, base: str, n: int = 5,
     """Publish the first ``n`` non-blank archived lines, in archive order,
     as null-keyed messages: valid JSON re-indented, other lines unchanged."""
     run = work_dir(spark, "replay_archive_to_topic")
-    lines = read_table(spark, base, "archive_lines")
-    first = (lines.filter(F.length("line") > 0)
-             .orderBy(*archive.ARCHIVE_ORDER).limit(n))
-    valid = jsonx.is_json_value(jsonx.wrapped_variant("line"))
-    messages = first.select(
-        F.row_number().over(Window.orderBy(*archive.ARCHIVE_ORDER)).cast("int").alias("seq"),
-        F.lit(topic).alias("topic"), F.lit(None).cast("binary").alias("key"),
-        valid.alias("valid"),
-        F.when(valid, jsonx.decode_escapes(jsonx.indent_json("line"))).otherwise(F.col("line")).alias("value"))
-    messages = messages.orderBy("seq")
+    messages = archive.replay_messages(read_table(spark, base, "archive_lines"), n, topic)
     TopicSink("parquet", f"{run}/topic").publish(messages, "0")
     messages.write.mode("overwrite").parquet(f"{run}/published")
     return spark.read.parquet(f"{run}/published")

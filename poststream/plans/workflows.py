@@ -18,8 +18,8 @@ from poststream.plans.explore import explore_and_train
 from poststream.session import work_dir
 from poststream.sources.archive import read_archive_folder
 from poststream.sources.keyed import KeyedTable
-from poststream.sources.tables import read_table, read_table_stream, spread
-from poststream.sources.topics import TopicSink
+from poststream.sources.tables import read_table, read_table_stream, spread, table_path
+from poststream.sources.topics import TopicLog, TopicSink
 from poststream.streaming import posts as post_jobs
 from poststream.streaming import topics as topic_jobs
 from poststream.streaming.runner import await_done, read_parquet_or_empty
@@ -37,14 +37,14 @@ def collect_train_and_score(spark: SparkSession, base: str, out: str | None = No
         read_table_stream(spark, base, "post_feed"), f"{out}/archive", f"{out}/collecting",
         quota=quota, interval_seconds=interval)
     post_jobs.run_collector(query, collector)
-    # The archive has a small file or more per batch, so it is read only once.
-    read_archive_folder(spark, f"{out}/archive", interval).write.parquet(f"{out}/lines")
-    lines = spark.read.parquet(f"{out}/lines")
+    lines = read_archive_folder(spark, f"{out}/archive", interval)
     explore_and_train(spark, lines, f"{out}/model", f"{out}/reports", k=k, max_iter=max_iter,
                       seed=seed, fields=archive.FEED_FIELDS)
     collected = lines.select(F.col("batch_time").alias("batch_start"))
+    model = (clustering.load_model(spark, f"{out}/model")
+             if clustering.model_exists(spark, f"{out}/model") else clustering.NO_MODEL)
     await_done(post_jobs.label_posts(
-        read_table_stream(spark, base, "post_feed"), clustering.load_model(spark, f"{out}/model"),
+        read_table_stream(spark, base, "post_feed"), model,
         collected.distinct(), f"{out}/labelled", f"{out}/labelling", interval))
     return read_parquet_or_empty(
         spark, f"{out}/labelled",
@@ -63,7 +63,7 @@ def retrain_and_promote(spark: SparkSession, base: str, out: str | None = None,
     posts = spread(read_table(spark, base, "post_feed").select("text"))
     texts, saved_cost = clustering.total_cost(posts, saved)
     _, new_cost = clustering.total_cost(posts, new)
-    replaced = new_cost < saved_cost
+    replaced = new.k > 0 and new_cost < saved_cost
     if replaced:
         clustering.save_model(spark, new, f"{out}/model", overwrite=True)
     return spark.createDataFrame(
@@ -85,11 +85,14 @@ def publish_post_table(spark: SparkSession, base: str, out: str | None = None) -
 
 
 def push_writes_to_database(spark: SparkSession, base: str, out: str | None = None,
-                            format: str = "parquet", **options: str) -> DataFrame:
+                            format: str = "parquet", write_time: str | None = "writetime",
+                            **options: str) -> DataFrame:
     """Upsert the writes that are newer than the stored posts into a database.
 
-    ``format`` and ``options`` name a Spark data source with native upserts;
-    the default is a keyed table in ``out``. Writes without an id are set aside.
+    ``format`` and ``options`` name a Spark data source with native upserts, and
+    ``write_time`` its option for the column of write times (see
+    :class:`KeyedTable`); the default is a keyed table in ``out``. Writes without
+    an id are set aside.
     """
     out = out or work_dir(spark, "push_writes_to_database")
     writes = read_table(spark, base, "post_writes")
@@ -98,15 +101,17 @@ def push_writes_to_database(spark: SparkSession, base: str, out: str | None = No
     newer.write.mode("overwrite").parquet(f"{out}/sent")
     sent = spark.read.schema(newer.schema).parquet(f"{out}/sent")
     KeyedTable(f"{out}/table", ["id"], ["written_at"], ["tweet_text"], format,
-               options).write(sent, "sent")
+               options, write_time=write_time).write(sent, "sent")
     return sent
 
 
 def catch_up_keyed_table(spark: SparkSession, base: str, out: str | None = None,
-                         group: str = "archiver", topics=POST_TOPICS) -> DataFrame:
+                         group: str = "archiver", topics=POST_TOPICS,
+                         log: TopicLog | None = None) -> DataFrame:
     """Apply the topic posts that a consumer group has not committed yet to the
     keyed post table, then commit them.
 
+    ``log`` is where the topics are read, by default the table of records.
     ``out`` holds the table and the group's own commit log; run again with the
     same folder to continue. A run that fails before its commit is repeated.
     """
@@ -116,9 +121,9 @@ def catch_up_keyed_table(spark: SparkSession, base: str, out: str | None = None,
     commits = read_table(spark, base, "committed_offsets")
     commits = commits.unionByName(
         read_parquet_or_empty(spark, f"{out}/commits", commits.schema).select(commits.columns))
-    records = topic_ops.subscribe(read_table(spark, base, "topic_records"), list(topics))
     run = uuid.uuid4().hex
-    pending = topic_ops.pending_records(records, commits, group)
+    pending = topic_ops.pending_records(log or TopicLog(path=table_path(base, "topic_records")),
+                                        commits, group, list(topics))
     pending.write.parquet(f"{out}/records/{run}")
     pending = spark.read.schema(pending.schema).parquet(f"{out}/records/{run}")
 

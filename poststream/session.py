@@ -11,7 +11,11 @@ from pyspark.sql import SparkSession
 #: handling, no web UI, and streaming state kept in RocksDB (on local disk,
 #: with changelog checkpoints to the checkpoint folder) rather than on the
 #: JVM heap, since the first-arrival state of a feed grows with every post id.
+#: An object may repeat a field; the last one counts. Operators on JSON need this.
+JSON_CONF = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
 DEFAULT_CONF = {
+    **JSON_CONF,
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -36,6 +40,12 @@ def build_session(app_name: str = "poststream", master: str | None = None,
     return builder.getOrCreate()
 
 
+def prepare_session(spark: SparkSession) -> None:
+    """Give a session made elsewhere the settings that the operators rely on."""
+    for key, value in JSON_CONF.items():
+        spark.conf.set(key, value)
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 

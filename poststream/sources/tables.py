@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from poststream.schemas import TABLE_SCHEMAS
+from poststream.session import prepare_session
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -13,7 +14,9 @@ def table_path(base_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read ``<base_dir>/<name>.parquet``; filters and column choices made
-    later are pushed into the Parquet scan by the optimizer."""
+    later are pushed into the Parquet scan by the optimizer. The session is
+    prepared for the operators on JSON."""
+    prepare_session(spark)
     return spark.read.parquet(table_path(base_dir, name))
 
 
@@ -27,6 +30,7 @@ def read_table_stream(spark: SparkSession, base_dir: str, name: str,
     refused. A table may be one file or a folder of part files; part files
     added to the folder later are processed by later triggers.
     """
+    prepare_session(spark)
     schema = schema if schema is not None else TABLE_SCHEMAS.get(name)
     if schema is None:
         raise ValueError(f"no declared schema for streamed table {name!r}")

@@ -14,6 +14,7 @@ import json
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from poststream.schemas import TOPIC_RECORD
 
@@ -43,13 +44,59 @@ def read_record_folder_stream(spark: SparkSession, path: str, glob: str | None =
     return reader.parquet(path)
 
 
-def starting_offsets_json(points: list[tuple[str, int, int]]) -> str:
-    """Kafka ``startingOffsets`` for ``(topic, partition, offset)`` resume
-    points; partitions not listed start at the earliest offset."""
-    spec: dict[str, dict[str, int]] = {}
-    for topic, partition, offset in points:
-        spec.setdefault(topic, {})[str(partition)] = int(offset)
-    return json.dumps(spec)
+#: Kafka's number for the earliest offset of a partition.
+EARLIEST = -2
+
+
+def starting_offsets_json(points: dict[tuple[str, int], int], partitions: dict[str, int]) -> str:
+    """Kafka ``startingOffsets`` for resume ``points``.
+
+    Kafka wants every partition named, so ``partitions`` gives each topic's
+    number of partitions; those without a point start at the earliest offset.
+    """
+    return json.dumps({topic: {str(p): points.get((topic, p), EARLIEST) for p in range(n)}
+                       for topic, n in partitions.items()})
+
+
+@dataclass
+class TopicLog:
+    """Recorded topics to read in batch from given offsets on: Kafka topics (with
+    the connector's ``options`` and each topic's number of ``partitions``), or a
+    folder of files with the Kafka row layout at ``path``."""
+
+    format: str = "parquet"
+    path: str | None = None
+    options: dict[str, str] = field(default_factory=dict)
+    partitions: dict[str, int] = field(default_factory=dict)
+
+    def read_from(self, spark: SparkSession, points: dict[tuple[str, int], int],
+                  topics: list[str] | None = None) -> DataFrame:
+        """The records at or after ``points`` (an offset per topic and partition),
+        and all of partitions without one.
+
+        The source gets the offsets themselves: Kafka sends no earlier record, and
+        a file scan skips the row groups that hold only earlier ones.
+        """
+        if self.format == "kafka":
+            partitions = {t: n for t, n in self.partitions.items() if topics is None or t in topics}
+            return (spark.read.format("kafka").options(**self.options)
+                    .option("subscribe", ",".join(partitions))
+                    .option("startingOffsets", starting_offsets_json(points, partitions)).load())
+        records = spark.read.format(self.format).options(**self.options).load(self.path)
+        if topics is not None:
+            records = records.where(F.col("topic").isin(topics))
+        by_topic: dict[str, dict[int, int]] = {}
+        for (topic, partition), offset in points.items():
+            by_topic.setdefault(topic, {})[partition] = offset
+        if not by_topic:
+            return records
+        wanted = ~F.col("topic").isin(list(by_topic))
+        for topic, starts in by_topic.items():
+            later = ~F.col("partition").isin(list(starts))
+            for partition, offset in starts.items():
+                later |= (F.col("partition") == partition) & (F.col("offset") >= offset)
+            wanted |= (F.col("topic") == topic) & later
+        return records.where(wanted)
 
 
 @dataclass

@@ -30,23 +30,63 @@ from poststream.streaming.runner import (path_exists, read_parquet_or_empty, sta
 class BatchLedger:
     """Rows written per arrival batch, for totals and caps.
 
-    Two folders take turns: a micro-batch reads what its predecessor left in
-    one and writes the new totals to the other. A replay starts from the same
-    totals, and the number of folders does not grow.
+    Batches are kept in parts of ``part_batches`` consecutive numbers (a day of
+    2-second batches). A micro-batch reads and rewrites the parts that its rows
+    fall in, and a table with one total per part, so its cost does not grow with
+    the age of the stream. Two folders take turns for that table and for each
+    part: a micro-batch reads what its predecessors left in one and writes to the
+    other. A replay therefore starts from the same totals.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, part_batches: int = 43_200):
         self.path = path
-
-    def earlier(self, spark: SparkSession, epoch_id: int) -> DataFrame:
-        return read_parquet_or_empty(spark, f"{self.path}/turn={(epoch_id + 1) % 2}",
-                                     "batch_id bigint, rows bigint")
+        self.part_batches = part_batches
+
+    def _parts(self, batches: DataFrame) -> DataFrame:
+        return batches.withColumn("part", F.floor(F.col("batch_id") / self.part_batches))
+
+    def _totals(self, spark: SparkSession, epoch_id: int) -> dict[int, tuple[int, int]]:
+        """Rows, and the folder in use, of every part before this micro-batch."""
+        held = read_parquet_or_empty(spark, f"{self.path}/totals/turn={(epoch_id + 1) % 2}",
+                                     "part bigint, rows bigint, folder int")
+        return {r["part"]: (r["rows"], r["folder"]) for r in held.collect()}
+
+    def _held(self, spark: SparkSession, parts: dict[int, tuple[int, int]]) -> DataFrame:
+        schema = "batch_id bigint, rows bigint"
+        folders = [f"{self.path}/batches/part={p}/folder={f}" for p, (_, f) in parts.items()]
+        return spark.read.schema(schema).parquet(*folders) if folders else \
+            spark.createDataFrame([], schema)
+
+    def earlier(self, batches: DataFrame, epoch_id: int) -> DataFrame:
+        """``batch_id, rows`` that earlier micro-batches wrote, for the parts that
+        ``batches`` (``batch_id``) fall in; each other part is a single row."""
+        spark = batches.sparkSession
+        totals = self._totals(spark, epoch_id)
+        mine = {r["part"] for r in self._parts(batches).select("part").distinct().collect()}
+        others = [((part + 1) * self.part_batches - 1, rows)
+                  for part, (rows, _) in totals.items() if part not in mine]
+        held = self._held(spark, {p: t for p, t in totals.items() if p in mine})
+        return held.unionByName(spark.createDataFrame(others, "batch_id bigint, rows bigint"))
 
     def record(self, counts: DataFrame, epoch_id: int) -> None:
-        totals = (self.earlier(counts.sparkSession, epoch_id)
-                  .unionByName(counts.select("batch_id", "rows"))
-                  .groupBy("batch_id").agg(F.sum("rows").alias("rows")))
-        totals.coalesce(1).write.mode("overwrite").parquet(f"{self.path}/turn={epoch_id % 2}")
+        """Add this micro-batch's ``batch_id, rows``."""
+        spark = counts.sparkSession
+        counts = counts.select("batch_id", "rows")
+        totals = self._totals(spark, epoch_id)
+        added = {r["part"]: r["n"] for r in
+                 self._parts(counts).groupBy("part").agg(F.sum("rows").alias("n")).collect()}
+        held = self._held(spark, {p: t for p, t in totals.items() if p in added})
+        for part, rows in added.items():
+            before, folder = totals.get(part, (0, 1))
+            totals[part] = (before + rows, 1 - folder)
+        if added:
+            folder = F.create_map(*[F.lit(x) for p in added for x in (p, totals[p][1])])
+            (self._parts(held.unionByName(counts).groupBy("batch_id").agg(F.sum("rows").alias("rows")))
+             .withColumn("folder", folder[F.col("part")]).repartition("part")
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("part", "folder").parquet(f"{self.path}/batches"))
+        (spark.createDataFrame([(p, *t) for p, t in totals.items()], "part bigint, rows bigint, folder int")
+         .coalesce(1).write.mode("overwrite").parquet(f"{self.path}/totals/turn={epoch_id % 2}"))
 
 
 def archive_line(posts: DataFrame) -> DataFrame:
@@ -67,12 +107,11 @@ class ArchiveCollector:
         self.quota_passed = False
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
         rows = B.with_batch(batch, self.interval, self.origin)
         sizes = rows.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows")).persist()
         # An arrival batch is judged by the rows of the batches before it only, so
         # one that a micro-batch boundary cuts is written whole.
-        so_far = (self.ledger.earlier(spark, epoch_id).unionByName(sizes)
+        so_far = (self.ledger.earlier(sizes, epoch_id).unionByName(sizes)
                   .groupBy("batch_id").agg(F.sum("rows").alias("rows")))
         within = B.batches_within_quota(so_far, self.quota).select("batch_id")
         allowed = sizes.join(within, "batch_id", "left_semi").persist()
@@ -144,10 +183,8 @@ class CappedBatches:
         self.origin = origin
 
     def kept(self, batch: DataFrame, epoch_id: int) -> DataFrame:
-        spark = batch.sparkSession
         rows = B.with_batch(batch, self.interval, self.origin)
-        earlier = (self.ledger.earlier(spark, epoch_id).groupBy("batch_id")
-                   .agg(F.sum("rows").alias("_done")))
+        earlier = self.ledger.earlier(rows, epoch_id).withColumnRenamed("rows", "_done")
         ranked = B.first_per_batch(rows, self.cap)
         ranked = ranked.join(earlier, "batch_id", "left")
         return ranked.filter(F.col("_seq") + F.coalesce("_done", F.lit(0)) <= self.cap) \
@@ -175,12 +212,14 @@ def relay_posts_to_topic(posts: DataFrame, sink: TopicSink, checkpoint: str,
     capper = CappedBatches(f"{checkpoint}-ledger", cap, interval_seconds, origin)
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
+        batch = batch.persist()
         kept = capper.kept(batch, epoch_id).persist()
         try:
             sink.publish(relay_messages(kept, topic), str(epoch_id))
             capper.record(kept, epoch_id)
         finally:
             kept.unpersist()
+            batch.unpersist()
 
     return start(posts.writeStream.foreachBatch(publish), checkpoint, trigger,
                  "relay_posts_to_topic")
@@ -197,6 +236,7 @@ def stream_posts_to_keyed_table(posts: DataFrame, table: KeyedTable, checkpoint:
     capper = CappedBatches(f"{checkpoint}-ledger", cap, interval_seconds, origin)
 
     def upsert(batch: DataFrame, epoch_id: int) -> None:
+        batch = batch.persist()
         kept = capper.kept(batch, epoch_id).persist()
         try:
             rows = kept.select(F.col("post_id").cast("string").alias("id"), "received_at",
@@ -205,14 +245,17 @@ def stream_posts_to_keyed_table(posts: DataFrame, table: KeyedTable, checkpoint:
             capper.record(kept, epoch_id)
         finally:
             kept.unpersist()
+            batch.unpersist()
 
     return start(posts.writeStream.foreachBatch(upsert), checkpoint, trigger,
                  "stream_posts_to_keyed_table")
 
 
-def posts_keyed_table(path: str) -> KeyedTable:
-    """The keyed post table written by :func:`stream_posts_to_keyed_table`."""
-    return KeyedTable(path, ["id"], ["received_at"], ["tweet_text"])
+def posts_keyed_table(path: str | None, format: str = "parquet",
+                      options: dict[str, str] | None = None) -> KeyedTable:
+    """The keyed post table written by :func:`stream_posts_to_keyed_table`: a log
+    at ``path``, or a database table named by ``format`` and ``options``."""
+    return KeyedTable(path, ["id"], ["received_at"], ["tweet_text"], format, options or {})
 
 
 def score_stream_by_cluster(posts: DataFrame, model: CenterModel, cluster: int, out_dir: str,
@@ -264,24 +307,19 @@ def dedupe_redelivered_posts(posts: DataFrame, table: KeyedTable, checkpoint: st
                              trigger: str | None = None) -> StreamingQuery:
     """Keep each post id's first arrival.
 
-    A streaming aggregate keeps, per post id, the row with the smallest
-    ``received_at`` seen so far; its state is in the checkpoint, so a copy
-    arriving in a later micro-batch is recognised. Each micro-batch's
-    updates are upserted into ``table`` (see :func:`first_arrivals_table`).
+    The checkpoint holds the ids and arrival times seen, no texts: a row that is
+    read again, in whatever micro-batch, is dropped there. What is left goes to
+    ``table`` (see :func:`first_arrivals_table`), where the earliest arrival of
+    an id wins over copies delivered later.
     """
-    first = posts.groupBy("post_id").agg(
-        F.min(F.struct("received_at", "created_at", "text")).alias("_f"))
-    rows = first.select("post_id", "_f.received_at", "_f.created_at", "_f.text")
-
-    def upsert(batch: DataFrame, epoch_id: int) -> None:
-        table.write(batch.withColumn("epoch", F.lit(epoch_id).cast("bigint")), epoch_id)
-
-    return start(rows.writeStream.outputMode("update").foreachBatch(upsert), checkpoint,
-                 trigger, "dedupe_redelivered_posts")
+    fresh = posts.dropDuplicates(["post_id", "received_at"]).select(
+        "post_id", (-F.unix_micros("received_at")).alias("earliness"), "received_at", "created_at", "text")
+    return start(fresh.writeStream.foreachBatch(table.write), checkpoint, trigger,
+                 "dedupe_redelivered_posts")
 
 
 def first_arrivals_table(path: str) -> KeyedTable:
-    return KeyedTable(path, ["post_id"], ["epoch"], ["received_at", "created_at", "text"])
+    return KeyedTable(path, ["post_id"], ["earliness"], ["received_at", "created_at", "text"])
 
 
 def _running_counts(rows: DataFrame, keys: list[str], table: KeyedTable, checkpoint: str,

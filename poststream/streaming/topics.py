@@ -145,8 +145,6 @@ def route_posts_by_cluster(records: DataFrame, model: CenterModel, sink: TopicSi
     unique = ops.subscribe(records, topics).dropDuplicates(ops.IDENTITY)
 
     def route(batch: DataFrame, epoch_id: int) -> None:
-        # A post may repeat a field; the last one counts. The setting is the stream's own.
-        batch.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
         scored = assign_clusters(batch.withColumn("text", ops.post_text("value")), model).persist()
         try:
             posts = scored.where("text IS NOT NULL").withColumn(
