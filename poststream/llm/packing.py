@@ -35,8 +35,10 @@ _tokenizers: dict[str, WordIds] = {}
 
 # Up to U+02FF a word is its own normal form and falls into letters, digits and
 # other signs, as the vocabulary's own split has it. Apostrophes and "<" are left
-# to the tokenizer, which gives them a meaning in endings and special tokens.
-_PLAIN = [c for c in map(chr, range(0x21, 0x300)) if c.isprintable() and c not in "'< "]
+# to the tokenizer, which gives them a meaning in endings and special tokens, and so
+# are the few letters whose lower case lies further on.
+_PLAIN = [c for c in map(chr, range(0x21, 0x300))
+          if c.isprintable() and c not in "'< " and all(x < "\u0300" for x in c.lower())]
 _LETTERS = "".join(c for c in _PLAIN if c.isalpha())
 _DIGITS = "".join(c for c in _PLAIN if unicodedata.category(c)[0] == "N")
 _PLAIN_WORD = re.compile(f"[{re.escape(''.join(_PLAIN))}]+")
@@ -83,9 +85,11 @@ class WordIds(dict):
         return b"".join(map(self.__getitem__, parts))
 
 
-def _pieces(batches: Iterator[pa.RecordBatch], tokenizer: str, with_ids: bool
-            ) -> Iterator[pa.RecordBatch]:
-    words = _tokenizers.get(tokenizer) or _tokenizers.setdefault(tokenizer, WordIds(tokenizer))
+def _pieces(batches: Iterator[pa.RecordBatch], tokenizer: str, with_ids: bool,
+            keep_words: bool = True) -> Iterator[pa.RecordBatch]:
+    words = _tokenizers.get(tokenizer) or WordIds(tokenizer)
+    if keep_words:
+        _tokenizers[tokenizer] = words
     end = END_ID.to_bytes(4, "little")
     for block in blocks(batches):
         rows, out = [], []
@@ -104,16 +108,21 @@ def _pieces(batches: Iterator[pa.RecordBatch], tokenizer: str, with_ids: bool
             ["doc_id", "piece", "start", "length", "ids_crc32", "ids"])
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, with_ids: bool = True) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer: str, with_ids: bool = True,
+                 keep_words: bool = True) -> DataFrame:
     """Tokenize texts, end each with the end id and cut those too long.
 
     Only documents of more than 4,096 tokens are cut, into full pieces and a
     last one that may be shorter. Returns ``doc_id, piece, start, length,
     ids_crc32, ids``; ``ids`` is null unless ``with_ids``. A null text is empty.
+
+    With ``keep_words`` the encoded words stay in the Python worker for its next
+    task, some 100 MB for as long as the worker lives. Leave it off where other
+    work follows in the same session.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
-        partial(_pieces, tokenizer=tokenizer, with_ids=with_ids),
+        partial(_pieces, tokenizer=tokenizer, with_ids=with_ids, keep_words=keep_words),
         f"doc_id {id_type}, piece int, start long, length long, ids_crc32 long, ids array<int>")
 
 
@@ -190,6 +199,19 @@ def pack_pieces(pieces: DataFrame) -> DataFrame:
             .select("m.*", "sequence_id", before.alias("offset")))
 
 
+def pack_token_ids(docs: DataFrame, tokenizer: str) -> DataFrame:
+    """Tokenize documents and pack their pieces, token ids included.
+
+    Only the lengths of the pieces are packed; their ids wait in a written table
+    and are joined to the places found, so no packing task holds them. Returns
+    the columns of :func:`token_pieces` with ``sequence_id`` and ``offset``.
+    """
+    pieces = token_pieces(docs, tokenizer, keep_words=False)
+    pieces = saved(pieces.withColumn("row", F.monotonically_increasing_id()), "token-pieces")
+    places = pack_pieces(pieces.select("row", "length")).drop("length")
+    return pieces.join(places, "row").drop("row")
+
+
 def packed_sequences(packed: DataFrame) -> DataFrame:
     """``sequence_id, ids``: the token ids of each sequence, from packed pieces with ids."""
     return (packed.groupBy("sequence_id")

@@ -11,7 +11,7 @@ import numpy as np
 from corpus import documents, words
 from tokenizers import Tokenizer
 
-from poststream.llm.packing import (best_fit, pack_pieces, packed_sequences, token_pieces)
+from poststream.llm.packing import (best_fit, pack_pieces, pack_token_ids, packed_sequences, token_pieces)
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
@@ -21,8 +21,9 @@ def test_round_trip(spark):
     texts = [None, "", "Été ÇA\tva?\x0b don't 3.14 é \x1cx İI", "<|endoftext|> A<|endoftext|>b", "<|ENDOFTEXT|> DON'T",
              " ".join(words(rng, 9000)), "ΑΣ ΑΣ. 漢字 🙂"]
     texts += [" ".join(words(rng, int(900 * rng.random() ** 3))) for _ in range(300)]
-    pieces = token_pieces(documents(spark, texts).repartition(6), PATH)
-    packed = pack_pieces(pieces).cache()
+    # Every letter of the tables for plain words, alone and within a word.
+    texts += [f"{chr(c)} a{chr(c)}b {chr(c)}1" for c in range(0x21, 0x300)]
+    packed = pack_token_ids(documents(spark, texts).repartition(6), PATH).cache()
     ids = {r.sequence_id: r.ids for r in packed_sequences(packed).collect()}
     got = defaultdict(list)
     for r in sorted(packed.drop("ids").collect(), key=lambda r: (r.doc_id, r.piece)):
@@ -51,4 +52,6 @@ def test_odd_rows(spark):
                                "doc_id long, text string, offset int")
     got = pack_pieces(token_pieces(df, PATH))
     assert sorted(r.offset for r in got.collect()) == [0, 2, 4]
+    assert sorted(r.offset for r in pack_token_ids(df, PATH).collect()) == [0, 2, 4]
+    assert pack_token_ids(df.limit(0), PATH).count() == 0
     assert pack_pieces(token_pieces(df.limit(0), PATH)).count() == 0
