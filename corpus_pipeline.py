@@ -15,16 +15,22 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from poststream.llm.benchmark_leaks import find_leaks
 from poststream.llm.languages import UNKNOWN, fit_languages, identify_languages
 from poststream.llm.near_duplicates import near_duplicate_groups
-from poststream.llm.packing import pack_pieces, token_pieces
+from poststream.llm.packing import pack_token_ids
 from poststream.llm.repeated_lines import drop_repeated_lines
 from poststream.llm.saved import saved
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a recognisable language: null texts and those
-    without any letter."""
-    found = identify_languages(docs, fit_languages(docs))
-    return found.where(F.col("lang_pred") != UNKNOWN).select(docs.columns)
+    without any letter. A corpus in which no language is labelled keeps all
+    texts with a letter."""
+    model = fit_languages(docs)
+    if not model.labels:
+        return docs.where("text RLIKE '\\\\p{L}'")
+    others = [c for c in docs.columns if c != "text"]
+    rows = docs.select("text", F.struct(*others).alias("row"))
+    found = identify_languages(rows, model).where(F.col("lang_pred") != UNKNOWN)
+    return found.select("row.*", "text").select(docs.columns)
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,15 +51,16 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that contain a benchmark item."""
+    """Drop documents that contain a benchmark item; null texts contain none."""
     leaks = find_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
     return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and pack them into training sequences."""
+    """Tokenize the documents and pack them into training sequences; a null text
+    is an empty document of one end token."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return pack_pieces(token_pieces(docs, tokenizer))
+    return pack_token_ids(docs, tokenizer)
 
 
 STAGES = [
