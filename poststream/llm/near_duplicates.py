@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from poststream.llm.components import connected_components
-from poststream.llm.joins import join_by_id, skew_safe_join
+from poststream.llm.joins import join_by_id, skew_safe_join, split_by_ids
 from poststream.llm.saved import saved
 from poststream.llm.wordarrays import Words, blocks, mixed, span_hashes, words_of
 
@@ -207,8 +207,9 @@ def _links(texts: DataFrame, docs: DataFrame) -> DataFrame:
     groups = (every.groupBy(keys).agg(F.min("a").alias("b"), F.count("*").alias("n"))
               .where("n > 1").drop("n"))
     members = saved(skew_safe_join(every, groups, keys), "near-groups")
-    involved = members.select("a").distinct()
-    bodies = saved(docs.join(involved, docs["doc_id"] == involved["a"], "left_semi"), "near-texts")
+    involved = saved(members.select("a").distinct(), "near-involved")
+    likely, _ = split_by_ids(docs, involved, "doc_id")
+    bodies = saved(likely.join(involved, likely["doc_id"] == involved["a"], "left_semi"), "near-texts")
     pairs = members.where("a != b").select("a", "b").distinct()
     alike = (pairs.join(bodies.toDF("a", "text"), "a").join(bodies.toDF("b", "pivot_text"), "b")
              .mapInArrow(_aligned, pairs.schema))
