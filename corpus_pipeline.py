@@ -13,6 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from poststream.llm.benchmark_leaks import find_leaks
+from poststream.llm.joins import split_by_ids
 from poststream.llm.languages import UNKNOWN, fit_languages, identify_languages
 from poststream.llm.near_duplicates import near_duplicate_groups
 from poststream.llm.packing import pack_token_ids
@@ -44,16 +45,22 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return out.select(docs.columns)
 
 
+def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Drop the documents with these ids; only rows that may have one are shuffled."""
+    likely, others = split_by_ids(docs, ids, "doc_id")
+    return others.unionByName(likely.join(ids, "doc_id", "left_anti").select(docs.columns))
+
+
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
     gone = near_duplicate_groups(docs).where("NOT kept").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    return _without(docs, saved(gone, "near-duplicates"))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark item; null texts contain none."""
     leaks = find_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    return _without(docs, saved(leaks.select("doc_id").distinct(), "leaks"))
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
