@@ -2,55 +2,61 @@
 
 A passage is any run of ``WINDOW`` words. Repeats are found by recompression:
 each text's words are rewritten in rounds that name runs of one word and then
-pairs of neighbouring symbols. A name is a hash of what it stands for, so
-equal passages get equal symbols in every document without a shared
-dictionary. Whether a symbol border survives all rounds depends on at most
-``REACH`` words on either side of it; every window therefore holds the same
-borders wherever it occurs. The window is filed under one of them, the border
-whose surrounding words hash lowest. Only these few border keys are counted
-over the corpus, and only windows filed under a repeated key are compared.
+pairs of neighbouring symbols. A name is a hash of what it stands for, so every
+round names equal runs and pairs alike in all documents without a shared
+dictionary. Where a symbol begins depends on at most ``REACH`` words on either
+side, so a repeated passage holds the same symbols inside wherever it occurs.
+
+Every window is filed under the symbols around one of its inner borders, the one
+with the lowest key. Two filters of fixed size, for keys seen once and seen twice,
+tell which keys may repeat; only these are shuffled and counted. Windows under a
+repeated key are then compared as a whole, by 128 bits of hash.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from poststream.llm.joins import join_by_id, skew_safe_join
-from poststream.llm.wordarrays import Words, blocks, mixed, window_hashes, words_of
+from poststream.llm.seen_twice import FILTER_BITS, in_filter, partial_filters, seen_twice_filter
+from poststream.llm.wordarrays import Words, blocks, mixed, span_hashes, window_hashes, words_of
 
 WINDOW = 20
-ROUNDS = 3
-#: Words on one side of a border that can decide its fate in three rounds.
-REACH = 5
-
-
-def surviving_borders(words: Words, rounds: int = ROUNDS) -> np.ndarray:
-    """For each word, whether a symbol still begins there after all rounds."""
-    names, starts, rows = words.hashes, np.arange(len(words.hashes)), words.row_of_word()
-    same = np.zeros(len(names), dtype=bool)      # equal to the word before it
-    same[1:] = (names[1:] == names[:-1]) & (rows[1:] == rows[:-1])
-    in_run = same.copy()
-    in_run[:-1] |= same[1:]
-    # A run becomes one symbol, which later rounds leave alone.
-    names, starts, rows, closed = (a[~same] for a in (names, starts, rows, in_run))
+ROUNDS = 2
+#: Words on one side of a border that can decide its fate in two rounds.
+REACH = 3
+#: Words on either side of a border whose symbols make up its key.
+AROUND = 5
+
+
+def recompressed(words: Words, rounds: int = ROUNDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The symbols of all texts after some rounds: their names, and the first
+    word and the word after each."""
+    names, rows = words.hashes, words.row_of_word()
+    n = len(names)
+    first = np.ones(n, dtype=bool)                # not equal to the word before it
+    first[1:] = (names[1:] != names[:-1]) | (rows[1:] != rows[:-1])
+    starts = np.flatnonzero(first)
+    ends = np.append(starts[1:], n)[:len(starts)]
+    # A run becomes one symbol, named by its word and length, which later rounds leave alone.
+    closed = ends - starts > 1
+    names, rows = mixed(names[starts] + (ends - starts).astype(np.uint64)), rows[starts]
     for number in range(rounds):
         right = (mixed(names + np.uint64(number)) & np.uint64(1)).astype(bool)
-        joins = np.zeros(len(names), dtype=bool)  # this symbol and the next one pair up
-        joins[:-1] = (~right[:-1] & right[1:] & (rows[:-1] == rows[1:])
-                      & ~closed[:-1] & ~closed[1:])
-        first = np.flatnonzero(joins)
-        names = names.copy()
-        names[first] = mixed(names[first] * np.uint64(3) + names[first + 1])
+        pair = np.flatnonzero(~right[:-1] & right[1:] & (rows[:-1] == rows[1:])
+                              & ~closed[:-1] & ~closed[1:])
+        names, ends = names.copy(), ends.copy()
+        names[pair] = mixed(names[pair] * np.uint64(3) + names[pair + 1])
+        ends[pair] = ends[pair + 1]
         keep = np.ones(len(names), dtype=bool)
-        keep[first + 1] = False
-        names, starts, rows, closed = (a[keep] for a in (names, starts, rows, closed))
-    alive = np.zeros(len(words.hashes), dtype=bool)
-    alive[starts] = True
-    return alive
+        keep[pair + 1] = False
+        names, starts, ends, rows, closed = (a[keep] for a in (names, starts, ends, rows, closed))
+    return names, starts, ends
 
 
 def _sliding(func, values: np.ndarray, width: int) -> np.ndarray:
@@ -66,15 +72,19 @@ def border_keys(words: Words, window: int = WINDOW
                 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The key that each window is filed under (0 where its text ends first),
     and the place and key of every border that some window uses."""
-    n, places = len(words.hashes), window - 2 * REACH + 1
+    n, margin = len(words.hashes), AROUND + REACH
+    places = window - 2 * margin + 1
     filed = np.zeros(n, np.uint64)
     if n < window:
         return filed, np.zeros(0, np.int64), np.zeros(0, np.uint64)
     top = np.uint64(2**63)
-    keys = window_hashes(words.hashes, 2 * REACH) | np.uint64(1)
-    # Borders that a round removed serve only windows without any other.
-    alive = surviving_borders(words)[REACH:REACH + len(keys)]
-    keys = np.where(alive, keys & ~top, keys | top)
+    # Only within a run of one word does a window lack a border; it is filed under its words.
+    keys = window_hashes(words.hashes, 2 * margin) | top
+    names, starts, ends = recompressed(words)
+    inner = starts[(starts >= margin) & (starts <= n - margin)]
+    around = span_hashes(names, np.searchsorted(starts, inner - AROUND),
+                         np.searchsorted(ends, inner + AROUND, side="right"))
+    keys[inner - margin] = (around | np.uint64(1)) & ~top
     least = _sliding(np.minimum, keys, places)
     filed[:len(least)] = np.where(words.words_left()[:len(least)] >= window, least, 0)
     padded = np.concatenate([np.zeros(places - 1, np.uint64), filed])
@@ -82,12 +92,19 @@ def border_keys(words: Words, window: int = WINDOW
     return filed, used, keys[used]
 
 
-def _borders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    for block in blocks(batches):
+        yield border_keys(words_of(block.column("text")))[2]
+
+
+def _borders(batches: Iterator[pa.RecordBatch], seen_twice, bits: int) -> Iterator[pa.RecordBatch]:
+    """The border keys that may repeat, with their documents."""
     for block in blocks(batches):
         words = words_of(block.column("text"))
         _, at, keys = border_keys(words)
-        ids = block.column("doc_id").take(pa.array(words.row_of_word()[at]))
-        yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), ids],
+        likely = in_filter(keys, seen_twice.value, bits)
+        ids = block.column("doc_id").take(pa.array(words.row_of_word()[at[likely] + AROUND + REACH]))
+        yield pa.RecordBatch.from_arrays([pa.array(keys[likely].view(np.int64)), ids],
                                          ["border", "doc_id"])
 
 
@@ -108,11 +125,12 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not len(at):
             continue
         rows = words.row_of_word()[at]
-        hashes = window_hashes(words.hashes, WINDOW)[at].view(np.int64)
+        hashes = [pa.array(window_hashes(h, WINDOW)[at].view(np.int64))
+                  for h in (words.hashes, mixed(words.hashes + np.uint64(1)))]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(hashes), block.column("doc_id").take(pa.array(rows)),
+            [*hashes, block.column("doc_id").take(pa.array(rows)),
              pa.array((at - words.offsets[rows]).astype(np.int32))],
-            ["passage", "doc_id", "start"])
+            ["passage_a", "passage_b", "doc_id", "start"])
 
 
 def _kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,7 +160,7 @@ def _kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["doc_id", "n_words", "n_removed", "kept_text"])
 
 
-def remove_repeated_passages(docs: DataFrame) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, filter_bits: int = FILTER_BITS) -> DataFrame:
     """Drop every word covered by a 20-word window seen earlier in the corpus.
 
     Earlier means in a document with a smaller ``doc_id``, or further up in
@@ -155,13 +173,17 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select("doc_id", "text")
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    borders = docs.mapInArrow(_borders, f"border long, doc_id {id_type}")
+    shared = seen_twice_filter(docs.select("text").mapInArrow(
+        lambda batches: partial_filters(_keys(batches), filter_bits), "block long, seen long, places binary"),
+        filter_bits)
+    borders = docs.mapInArrow(partial(_borders, seen_twice=shared, bits=filter_bits),
+                              f"border long, doc_id {id_type}")
     repeated = borders.groupBy("border").count().where("count > 1").select("border")
     suspects = (skew_safe_join(borders, repeated, ["border"])
                 .groupBy("doc_id").agg(F.collect_set("border").alias("borders")))
     windows = join_by_id(docs, suspects, "doc_id", "inner").mapInArrow(
-        _windows, f"passage long, doc_id {id_type}, start int")
-    firsts = (windows.groupBy("passage").agg(F.min(F.struct("doc_id", "start")).alias("first"))
+        _windows, f"passage_a long, passage_b long, doc_id {id_type}, start int")
+    firsts = (windows.groupBy("passage_a", "passage_b").agg(F.min(F.struct("doc_id", "start")).alias("first"))
               .groupBy("first.doc_id").agg(F.collect_list("first.start").alias("firsts")))
     marked = join_by_id(join_by_id(docs, suspects, "doc_id"), firsts, "doc_id")
     return marked.mapInArrow(

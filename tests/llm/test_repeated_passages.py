@@ -5,9 +5,11 @@ from __future__ import annotations
 import random
 import re
 
+import pyarrow as pa
 from corpus import documents, words
 
-from poststream.llm.repeated_passages import remove_repeated_passages
+from poststream.llm.repeated_passages import REACH, recompressed, remove_repeated_passages
+from poststream.llm.wordarrays import words_of
 
 
 def brute_force(texts: dict[int, str | None]) -> dict[int, tuple[int, int, str]]:
@@ -40,8 +42,25 @@ def test_equals_brute_force(spark):
     texts += texts[20:40]                        # exact copies
     texts.append(" ".join(words(rng, 9000)))     # one very long text
     df = documents(spark, texts).repartition(7)
-    got = {r[0]: tuple(r)[1:] for r in remove_repeated_passages(df).collect()}
-    assert got == brute_force(dict(enumerate(texts)))
+    want = brute_force(dict(enumerate(texts)))
+    for bits in (22, 16):      # the small filter is full, so that nearly all keys are suspected
+        got = {r[0]: tuple(r)[1:] for r in remove_repeated_passages(df, bits).collect()}
+        assert got == want
+
+
+def test_symbols_depend_on_nearby_words_only():
+    """A shared passage has the same symbols inside, whatever surrounds it."""
+    rng = random.Random(9)
+    for _ in range(60):
+        passage = [w for w in words(rng, 20, 30) for _ in range(rng.choice([1, 1, 1, 2, 5]))]
+        found = []
+        for _ in range(2):
+            head, tail = words(rng, rng.randint(3, 9), 30), words(rng, 6, 30)
+            names, starts, ends = recompressed(words_of(pa.array([" ".join(head + passage + tail)])))
+            inside = (starts >= len(head) + REACH) & (ends <= len(head) + len(passage) - REACH)
+            found.append(list(zip(names[inside], starts[inside] - len(head))))
+        assert found[0] == found[1]
+        assert len(found[0]) > 2
 
 
 def test_odd_rows(spark):
