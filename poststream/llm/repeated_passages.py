@@ -7,10 +7,10 @@ round names equal runs and pairs alike in all documents without a shared
 dictionary. Where a symbol begins depends on at most ``REACH`` words on either
 side, so a repeated passage holds the same symbols inside wherever it occurs.
 
-Every window is filed under the symbols around one of its inner borders, the one
-with the lowest key. Two filters of fixed size, for keys seen once and seen twice,
+Every window is filed under one of its inner borders, the one with the lowest key:
+a hash of the symbols next to it and of the words they were made from. Two filters of fixed size, for keys seen once and seen twice,
 tell which keys may repeat; only these are shuffled and counted. Windows under a
-repeated key are then compared as a whole, by 128 bits of hash.
+repeated key are then compared as a whole, by 96 bits of hash.
 """
 
 from __future__ import annotations
@@ -30,8 +30,8 @@ WINDOW = 20
 ROUNDS = 2
 #: Words on one side of a border that can decide its fate in two rounds.
 REACH = 3
-#: Words on either side of a border whose symbols make up its key.
-AROUND = 5
+#: Words on either side of a border whose symbols are part of its key.
+AROUND = 3
 
 
 def recompressed(words: Words, rounds: int = ROUNDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -79,12 +79,13 @@ def border_keys(words: Words, window: int = WINDOW
         return filed, np.zeros(0, np.int64), np.zeros(0, np.uint64)
     top = np.uint64(2**63)
     # Only within a run of one word does a window lack a border; it is filed under its words.
-    keys = window_hashes(words.hashes, 2 * margin) | top
+    nearby = window_hashes(words.hashes, 2 * margin)
+    keys = nearby | top
     names, starts, ends = recompressed(words)
     inner = starts[(starts >= margin) & (starts <= n - margin)]
     around = span_hashes(names, np.searchsorted(starts, inner - AROUND),
                          np.searchsorted(ends, inner + AROUND, side="right"))
-    keys[inner - margin] = (around | np.uint64(1)) & ~top
+    keys[inner - margin] = (mixed(around ^ nearby[inner - margin]) | np.uint64(1)) & ~top
     least = _sliding(np.minimum, keys, places)
     filed[:len(least)] = np.where(words.words_left()[:len(least)] >= window, least, 0)
     padded = np.concatenate([np.zeros(places - 1, np.uint64), filed])
@@ -125,10 +126,10 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not len(at):
             continue
         rows = words.row_of_word()[at]
-        hashes = [pa.array(window_hashes(h, WINDOW)[at].view(np.int64))
-                  for h in (words.hashes, mixed(words.hashes + np.uint64(1)))]
+        one, two = (window_hashes(h, WINDOW)[at]
+                    for h in (words.hashes, mixed(words.hashes + np.uint64(1))))
         yield pa.RecordBatch.from_arrays(
-            [*hashes, block.column("doc_id").take(pa.array(rows)),
+            [pa.array(one.view(np.int64)), pa.array(two.astype(np.uint32).view(np.int32)), block.column("doc_id").take(pa.array(rows)),
              pa.array((at - words.offsets[rows]).astype(np.int32))],
             ["passage_a", "passage_b", "doc_id", "start"])
 
@@ -182,7 +183,7 @@ def remove_repeated_passages(docs: DataFrame, filter_bits: int = FILTER_BITS) ->
     suspects = (skew_safe_join(borders, repeated, ["border"])
                 .groupBy("doc_id").agg(F.collect_set("border").alias("borders")))
     windows = join_by_id(docs, suspects, "doc_id", "inner").mapInArrow(
-        _windows, f"passage_a long, passage_b long, doc_id {id_type}, start int")
+        _windows, f"passage_a long, passage_b int, doc_id {id_type}, start int")
     firsts = (windows.groupBy("passage_a", "passage_b").agg(F.min(F.struct("doc_id", "start")).alias("first"))
               .groupBy("first.doc_id").agg(F.collect_list("first.start").alias("firsts")))
     marked = join_by_id(join_by_id(docs, suspects, "doc_id"), firsts, "doc_id")

@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame
 from poststream.llm.repeated_lines import _BLOCK_BITS, FILTER_BITS, _merged_filters
 from poststream.llm.wordarrays import mixed
 
+_HELD_KEYS = 2_000_000
+
 __all__ = ["FILTER_BITS", "in_filter", "partial_filters", "seen_twice_filter"]
 
 
@@ -28,13 +30,21 @@ def _places(keys: np.ndarray, bits: int) -> np.ndarray:
 
 
 def partial_filters(keys: Iterator[np.ndarray], bits: int) -> Iterator[pa.RecordBatch]:
-    """Places that one task's keys hit once, and more than once, by filter block."""
-    once = twice = np.zeros(0, np.int64)
+    """Places that a task's keys hit once, and more than once, by filter block;
+    handed on whenever ``_HELD_KEYS`` keys have gathered."""
+    held: list[np.ndarray] = []
     for part in keys:
-        hits, counts = np.unique(_places(part, bits), return_counts=True)
-        twice = np.union1d(twice, np.concatenate([hits[counts > 1], np.intersect1d(once, hits, True)]))
-        once = np.union1d(once, hits)
-    for seen, places in ((1, once), (2, twice)):
+        held.append(part)
+        if sum(map(len, held)) >= _HELD_KEYS:
+            yield from _counted(np.concatenate(held), bits)
+            held = []
+    if held:
+        yield from _counted(np.concatenate(held), bits)
+
+
+def _counted(keys: np.ndarray, bits: int) -> Iterator[pa.RecordBatch]:
+    hits, counts = np.unique(_places(keys, bits), return_counts=True)
+    for seen, places in ((1, hits), (2, hits[counts > 1])):
         number, first = np.unique(places >> _BLOCK_BITS, return_index=True)
         if len(number):
             parts = np.split((places & (2**_BLOCK_BITS - 1)).astype(np.uint16), first[1:])
