@@ -23,6 +23,8 @@ from poststream.llm.wordarrays import blocks, text_buffers
 
 #: Hashed n-gram presence bits per text.
 BITS = 1 << 13
+#: Bytes of text looked at together; their n-grams take some sixty times as much.
+TEXT_BYTES = 1 << 18
 LONGEST_GRAM = 4
 #: Training texts and landmarks per language, an upper bound at every corpus size.
 TRAIN_TEXTS = 600
@@ -72,7 +74,7 @@ class LanguageModel:
 
 
 def _presence_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in blocks(batches):
+    for block in blocks(batches, most=TEXT_BYTES):
         bits = np.packbits(presence(block.column("text")).astype(bool), axis=1)
         yield pa.RecordBatch.from_arrays(
             [block.column("lang"), block.column("rank"),
@@ -129,7 +131,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def predicted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
-        for block in blocks(batches):
+        for block in blocks(batches, most=TEXT_BYTES):
             texts = block.column("text")
             letters = pc.match_substring_regex(texts.fill_null(""), r"\pL").to_numpy(
                 zero_copy_only=False)

@@ -128,7 +128,11 @@ def words_of(column: pa.Array, plain: bool = False) -> Words:
 def blocks(batches: Iterator[pa.RecordBatch], column: str = "text",
            most: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into pieces of at most ``BLOCK_ROWS`` texts that hold about
-    ``most`` bytes."""
+    ``most`` bytes.
+
+    After each batch Arrow returns the memory that it no longer uses, which
+    would otherwise stay with the Python worker for as long as it lives.
+    """
     for batch in batches:
         limits = text_buffers(batch.column(column))[1]
         at = 0
@@ -137,3 +141,5 @@ def blocks(batches: Iterator[pa.RecordBatch], column: str = "text",
             end = min(max(end, at + 1), at + BLOCK_ROWS, batch.num_rows)
             yield batch.slice(at, end - at)
             at = end
+        del batch, limits
+        pa.default_memory_pool().release_unused()

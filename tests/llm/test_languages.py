@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
-from poststream.llm.languages import fit_languages, identify_languages
+import pyarrow as pa
+
+from poststream.llm.languages import _presence_rows, fit_languages, identify_languages
 
 SYLLABLES = {"aa": ["ka", "lo", "mi", "ne", "ru", "ta"], "bb": ["sch", "ein", "ung", "der", "ich"],
              "cc": ["é", "eau", "que", "tion", "les"]}
@@ -30,3 +33,15 @@ def test_held_out_accuracy_and_odd_rows(spark):
             .collect()] == [("und", False)] * 3 + [("aa", True)]
     empty = fit_languages(df.limit(0))
     assert {r.lang_pred for r in identify_languages(df.limit(3), empty).collect()} == {"und"}
+
+
+def test_memory_for_many_texts_is_bounded():
+    texts = [sentence(random.Random(i), "aa") * 8 for i in range(2000)]
+    batch = pa.record_batch([pa.array(texts), pa.array(["aa"] * 2000), pa.array(range(2000))],
+                            ["text", "lang", "rank"])
+    tracemalloc.start()
+    try:
+        assert sum(rows.num_rows for rows in _presence_rows([batch])) == 2000
+        assert tracemalloc.get_traced_memory()[1] < 32e6
+    finally:
+        tracemalloc.stop()
