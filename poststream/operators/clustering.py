@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from poststream.functions.text import (NUM_FEATURES, bucket_tokens, char_bigrams,
-                                       with_bucket_counts)
+                                       gram_buckets, with_bucket_counts)
 from poststream.schemas import SAVED_CENTER
 
 #: Partitions of the training vectors: one for so many texts, but not too few.
@@ -212,12 +212,26 @@ def cluster_cost(spark: SparkSession, posts: DataFrame, model: CenterModel) -> D
                          .alias("mean_cost"))
 
 
+def total_costs(posts: DataFrame, *models: CenterModel) -> tuple[int, list[float]]:
+    """Number of rows with a text, and for each model the sum of their squared
+    distances to its nearest centre (0 for a model without centres).
+
+    The posts are read once for all models. Each partition counts the buckets of
+    its texts and sums their distances, a batch of texts at a time.
+    """
+    texts = posts.filter(F.col("text").isNotNull())
+    buckets = texts.select(*[gram_buckets(char_bigrams("text"), width).alias(str(width))
+                             for width in sorted({m.num_features for m in models})])
+    sums = buckets.mapInArrow(partial(_sum_of_distances, models=models), "texts long, costs array<double>")
+    row = sums.agg(F.coalesce(F.sum("texts"), F.lit(0)),
+                   *[F.coalesce(F.sum(F.col("costs")[i]), F.lit(0.0)) for i in range(len(models))]).first()
+    return row[0], list(row[1:])
+
+
 def total_cost(posts: DataFrame, model: CenterModel) -> tuple[int, float]:
-    """Number of rows with a text, and the sum of their squared distances to
-    the nearest centre."""
-    scored = assign_clusters(posts.filter(F.col("text").isNotNull()).select("text"), model)
-    row = scored.agg(F.count(F.lit(1)), F.coalesce(F.sum("sq_distance"), F.lit(0.0))).first()
-    return row[0], row[1]
+    """:func:`total_costs` of one model."""
+    texts, (cost,) = total_costs(posts, model)
+    return texts, cost
 
 
 def cluster_language_mix(posts: DataFrame, model: CenterModel) -> DataFrame:
@@ -343,6 +357,29 @@ def kmeans_cost_by_k(spark: SparkSession, posts: DataFrame, ks=(2, 4, 6, 8, 10,
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def _sum_of_distances(batches: Iterator[pa.RecordBatch], models: tuple[CenterModel, ...]
+                      ) -> Iterator[pa.RecordBatch]:
+    """Number of texts, given as the buckets of their bigrams for each width, and
+    per model their summed squared distance to the nearest centre."""
+    centers = [np.array(m.centers) for m in models]
+    texts, costs = 0, np.zeros(len(models))
+    for batch in batches:
+        n = batch.num_rows
+        texts += n
+        entries = {}
+        for name, buckets in zip(batch.schema.names, batch.columns):
+            width, row = int(name), np.repeat(np.arange(n), buckets.value_lengths().to_numpy())
+            at, tf = np.unique(row * width + buckets.flatten().to_numpy(), return_counts=True)
+            entries[width] = at // width, at % width, tf.astype(float)
+        for i, model in enumerate(models):
+            if model.k:
+                row, bucket, tf = entries[model.num_features]
+                distances = [(c ** 2).sum() - 2 * np.bincount(row, tf * c[bucket], n) for c in centers[i]]
+                costs[i] += np.min(distances, axis=0).sum() + (tf ** 2).sum()
+    yield pa.RecordBatch.from_arrays([pa.array([texts]), pa.array([costs.tolist()], pa.list_(pa.float64()))],
+                                     ["texts", "costs"])
+
+
 def _sums_per_cluster(batches: Iterator[pa.RecordBatch], model: CenterModel
                       ) -> Iterator[pa.RecordBatch]:
     """Sum of the vectors nearest to each centre, by bucket. Bucket -1 holds

@@ -61,8 +61,7 @@ def retrain_and_promote(spark: SparkSession, base: str, out: str | None = None,
     records = archive.parse_records(spread(read_table(spark, base, "archive_lines")))
     new, _ = clustering.fit_kmeans(clustering.training_vectors(records), k, max_iter, seed)
     posts = spread(read_table(spark, base, "post_feed").select("text"))
-    texts, saved_cost = clustering.total_cost(posts, saved)
-    _, new_cost = clustering.total_cost(posts, new)
+    texts, (saved_cost, new_cost) = clustering.total_costs(posts, saved, new)
     replaced = new.k > 0 and new_cost < saved_cost
     if replaced:
         clustering.save_model(spark, new, f"{out}/model", overwrite=True)

@@ -89,6 +89,18 @@ def test_cluster_sizes_and_cost(spark, sf001, scored):
         assert (cost[c][2] is None) if not ds else cost[c][2] == pytest.approx(sum(ds) / len(ds))
 
 
+def test_costs_of_several_models_in_one_reading(spark, sf001, scored):
+    model, rows, vecs, expect = scored
+    origin = CenterModel((0,), ((0.0,) * 1000,), 1000)
+    one_bucket = CenterModel((0,), ((0.0,),), 1)
+    posts = read_table(spark, sf001, "post_feed")
+    texts, costs = clustering.total_costs(posts, model, origin, one_bucket, clustering.NO_MODEL)
+    x = [v for v in vecs if v is not None]
+    assert texts == len(x)
+    assert costs == pytest.approx([sum(e[1] for e in expect if e is not None),
+                                   sum((v ** 2).sum() for v in x), sum(v.sum() ** 2 for v in x), 0.0])
+
+
 def test_language_mix_sums_to_sizes(spark, sf001):
     mix = q.cluster_language_mix(spark, sf001).groupBy("cluster").agg(F.sum("posts").alias("p"))
     sizes = q.cluster_sizes(spark, sf001).filter("posts > 0")
