@@ -33,56 +33,92 @@ _CACHED_WORDS = 500_000
 _ENCODED_AT_ONCE = 2000
 _tokenizers: dict[str, WordIds] = {}
 
-# Up to U+02FF a word is its own normal form and falls into letters, digits and
-# other signs, as the vocabulary's own split has it. Apostrophes and "<" are left
-# to the tokenizer, which gives them a meaning in endings and special tokens, and so
-# are the few letters whose lower case lies further on.
+# Up to U+02FF a text is its own normal form and falls into letters, digits and
+# other signs, as the vocabulary's own split has it, with the same endings behind an
+# apostrophe. Words with other characters or with special tokens are left to the
+# tokenizer, and so are the few letters whose lower case lies further on.
 _PLAIN = [c for c in map(chr, range(0x21, 0x300))
-          if c.isprintable() and c not in "'< " and all(x < "\u0300" for x in c.lower())]
+          if c.isprintable() and all(x < "\u0300" for x in c.lower())]
 _LETTERS = "".join(c for c in _PLAIN if c.isalpha())
 _DIGITS = "".join(c for c in _PLAIN if unicodedata.category(c)[0] == "N")
-_PLAIN_WORD = re.compile(f"[{re.escape(''.join(_PLAIN))}]+")
-_PARTS = re.compile(f"[{_LETTERS}]+|[{_DIGITS}]|[^{_LETTERS}{_DIGITS}]+")
+_SPACES = " \t\n\r\x0b\x0c"
+_PLAIN_TEXT = re.compile(f"[{re.escape(''.join(_PLAIN))}{_SPACES}]*")
+_PART = re.compile(f"'(?:[stmd]|re|ve|ll)|[{_LETTERS}]+|[{_DIGITS}]|[^{_LETTERS}{_DIGITS}{_SPACES}]+")
+
+
+def _is_plain(text: str) -> bool:
+    return "<|" not in text and _PLAIN_TEXT.fullmatch(text) is not None
+
+
+def _parts(text: bytes) -> list[str]:
+    """The parts of plain words and the other words of a text, in order."""
+    # Special tokens are case-sensitive, all else is lower-cased by the tokenizer.
+    whole = text.decode()
+    if _is_plain(whole):
+        return _PART.findall(whole.lower())
+    parts: list[str] = []
+    for word in (text if b"<|" in text else text.lower()).split():
+        word = word.decode()
+        if _is_plain(word):
+            parts += _PART.findall(word.lower())
+        else:
+            parts.append(word)
+    return parts
 
 
-class WordIds(dict):
+class WordIds:
     """Token ids of white-space separated words, as little-endian 32-bit bytes.
 
     The vocabularies this serves never merge across white space, so a text's
     ids are those of its words in a row, and frequent words are encoded once.
-    Words are put together from their lower-case letter and sign parts, of which
-    there are far fewer.
+    Plain words are put together from their lower-case letter and sign parts, of
+    which there are far fewer.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self._encode = Tokenizer.from_file(path).encode_batch
+        tokenizer = Tokenizer.from_file(path)
+        self._encode = tokenizer.encode_batch_fast
+        self._ids: dict[str, bytes] = {}
+        suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = tokenizer.get_vocab()
+        self._ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        if suffix:
+            self._ends[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
 
     def _learn(self, words: list[str]) -> None:
         for at in range(0, len(words), _ENCODED_AT_ONCE):
             part = words[at:at + _ENCODED_AT_ONCE]
             for word, found in zip(part, self._encode(part, add_special_tokens=False)):
-                self[word] = np.array(found.ids, dtype="<u4").tobytes()
+                self._ids[word] = np.array(found.ids, dtype="<u4").tobytes()
+
+    def _learn_parts(self, parts: list[str]) -> None:
+        """Encode parts of plain words in one text, which takes far less time than
+        one by one. The last token of each part, and no other, ends a word."""
+        for at in range(0, len(parts), _ENCODED_AT_ONCE):
+            some = parts[at:at + _ENCODED_AT_ONCE]
+            ids = np.array(self._encode([" ".join(some)], add_special_tokens=False)[0].ids, "<u4")
+            ends = (4 * np.flatnonzero(self._ends[ids]) + 4).tolist()
+            if len(ends) != len(some):      # a vocabulary that does not mark ends
+                self._learn(some)
+                continue
+            found = ids.tobytes()
+            self._ids.update(zip(some, map(found.__getitem__, map(slice, [0, *ends], ends))))
 
     def of_text(self, text: bytes) -> bytes:
-        parts: list[str] = []
-        # Special tokens are case-sensitive, all else is lower-cased by the tokenizer.
-        for word in (text if b"<|" in text else text.lower()).split():
-            word = word.decode()
-            if word in self:
-                parts.append(word)
-            elif _PLAIN_WORD.fullmatch(word):
-                parts += _PARTS.findall(word.lower())
-            else:
-                parts.append(word)
-        missing = {p for p in parts if p not in self}
-        if missing:
-            if len(self) + len(missing) > _CACHED_WORDS:
-                self.clear()
+        parts = _parts(text)
+        ids = list(map(self._ids.get, parts))
+        if None in ids:
+            missing = {p for p, known in zip(parts, ids) if known is None}
+            if len(self._ids) + len(missing) > _CACHED_WORDS:
+                self._ids.clear()
                 missing = set(parts)
-            self._learn(list(missing))
-        return b"".join(map(self.__getitem__, parts))
+            whole = {p for p in missing if not _is_plain(p)}
+            self._learn(list(whole))
+            self._learn_parts(list(missing - whole))
+            ids = map(self._ids.__getitem__, parts)
+        return b"".join(ids)
 
 
 def _pieces(batches: Iterator[pa.RecordBatch], tokenizer: str, with_ids: bool,

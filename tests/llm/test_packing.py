@@ -11,7 +11,7 @@ import numpy as np
 from corpus import documents, words
 from tokenizers import Tokenizer
 
-from poststream.llm.packing import (best_fit, pack_pieces, pack_token_ids, packed_sequences, token_pieces)
+from poststream.llm.packing import (WordIds, best_fit, pack_pieces, pack_token_ids, packed_sequences, token_pieces)
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
@@ -55,3 +55,16 @@ def test_odd_rows(spark):
     assert sorted(r.offset for r in pack_token_ids(df, PATH).collect()) == [0, 2, 4]
     assert pack_token_ids(df.limit(0), PATH).count() == 0
     assert pack_pieces(token_pieces(df.limit(0), PATH)).count() == 0
+
+
+def test_new_words_are_encoded_together():
+    words = WordIds(PATH)
+    encode, calls = words._encode, []
+    words._encode = lambda texts, **options: calls.extend(texts) or encode(texts, **options)
+    text = "Don't 'tis 're-do x's' --'s 3.14 <b> '' we'll " + " ".join(f"ab{'cdefgh'[i % 6] * (i // 6 + 1)}" for i in range(300))
+    want = Tokenizer.from_file(PATH).encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(words.of_text(text.encode()), "<u4").tolist() == want
+    assert len(calls) == 1
+    odd = text + " “it’s” a<|endoftext|>'s <|ENDOFTEXT|> éa"
+    want = Tokenizer.from_file(PATH).encode(odd, add_special_tokens=False).ids
+    assert np.frombuffer(words.of_text(odd.encode()), "<u4").tolist() == want
