@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.sql import functions as F
 
 from poststream.operators import clustering
@@ -176,6 +177,38 @@ def test_cost_by_k_is_the_cost_of_each_fit(spark, sf001, scored):
         assert clusters == k and cost == pytest.approx(fitted, rel=1e-6)
 
 
+def test_fits_of_several_k_share_their_passes(spark, sf001, monkeypatch):
+    vectors = clustering.training_vectors(read_table(spark, sf001, "post_feed").limit(2000))
+    passes, reduce = [], RDD.treeReduce
+    monkeypatch.setattr(RDD, "treeReduce", lambda rdd, *args: passes.append(1) or reduce(rdd, *args))
+    alone, needed = [], []
+    for k in (2, 3, 7):
+        passes.clear()
+        alone.append(clustering.fit_kmeans(vectors, k))
+        needed.append(len(passes))
+    passes.clear()
+    together = clustering.fit_kmeans_each(vectors, (2, 3, 7))
+    assert len(passes) == max(needed) > 1
+    for (model, cost), (other, other_cost) in zip(alone, together):
+        assert np.allclose(model.centers, other.centers) and cost == pytest.approx(other_cost)
+
+
+def test_nearest_centres_do_not_depend_on_rounding():
+    rng = np.random.default_rng(5)
+    x = rng.poisson(0.1, (700, 50)) * rng.choice([1, 3000], (700, 1))
+    weights = rng.choice([1.0, 2.0], 700)
+    weights[600:] = 5e6
+    rows = [{"buckets": np.repeat(np.arange(50), v).tolist(), "weight": w} for v, w in zip(x, weights)]
+    near = x[:4] + 0.5
+    fits = [np.concatenate([near, near + 1e-3]), near[:1]]
+    want = np.zeros((9, 51))
+    for part, fit in ((want[:8], fits[0]), (want[8:], fits[1])):
+        nearest = ((fit ** 2).sum(axis=1) - 2 * (x @ fit.T)).argmin(axis=1)
+        np.add.at(part, nearest, np.column_stack([x, np.ones(700)]) * weights[:, None])
+    (got,) = clustering._sums_of_nearest(clustering._vector_blocks(iter(rows), 50), fits)
+    assert np.array_equal(got[:, -1], want[:, -1]) and np.allclose(got, want, rtol=1e-12)
+
+
 def test_model_save_is_save_if_absent(spark, sf001, tmp_path):
     model = q._model(spark, sf001)
     path = str(tmp_path / "model")
