cluster_representatives: find the runs of equal buckets once per text

Symptom: Listing the posts nearest to each centre took 3071 s of JVM CPU and 33 s of GC per GB of posts (0.03 GB, 400,000 posts).
Evidence: 97 of 100 task seconds were in the stage that scores texts. When bucket counts were built, the list of run starts was written into the expression several times, and Spark computed it anew for each use, with a struct per character pair.
Fix: The run starts are a column of their own, computed once per text. Lengths and ids are then put together with arrays_zip. Null and empty texts count as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1656 -> 814 s, shuffle 0.14 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 146 -> 67 s, peak JVM execution memory of a task 92 -> 92 MB; at 6 GB of input CPU 8349 -> 3517 s, shuffle 0.84 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 2.62 -> 2.62 GB, longest task 294 -> 134 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 1616 -> 767 s, shuffle 0.14 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 137 -> 60 s, peak JVM execution memory of a task 92 -> 92 MB.

@@ -47,31 +47,29 @@ def gram_buckets(grams, num_features: int = NUM_FEATURES) -> Column:
     return F.transform(_col(grams), lambda g: gram_bucket(g, num_features))
 
 
-_EMPTY_COUNTS = "cast(array() as array<struct<bucket:int,tf:bigint>>)"
+def _run_starts(sorted_buckets: Column) -> Column:
+    """``(bucket, previous, pos)`` where a run of equal ids starts in a sorted id array.
 
-
-def _run_counts(sorted_buckets: Column) -> Column:
-    """``(bucket, tf)`` per run of equal ids in a sorted id array.
-
-    Run starts are found by zipping the array with itself shifted one place,
-    and each run's length is the distance to the next start. No lambda reads
-    an array other than its own argument, so the cost stays linear in the
-    number of grams even where the optimizer copies the expression into a
+    Run starts are found by zipping the array with itself shifted one place. No
+    lambda reads an array other than its own argument, so the cost stays linear
+    in the number of grams even where the optimizer copies the expression into a
     pushed-down filter.
     """
     s = sorted_buckets
-    n = F.size(s)
-    prev = F.concat(F.array(F.lit(-1)), F.slice(s, 1, F.greatest(n - 1, F.lit(0))))
-    marked = F.transform(F.arrays_zip(s.alias("b"), prev.alias("p")),
-                         lambda e, i: F.struct(i.alias("pos"), e["b"].alias("bucket"),
-                                               (e["b"] != e["p"]).alias("first")))
-    starts = F.filter(marked, lambda e: e["first"])
-    k = F.size(starts)
-    next_pos = F.concat(F.slice(F.transform(starts, lambda e: e["pos"]), 2,
-                                F.greatest(k - 1, F.lit(0))), F.array(n))
-    counts = F.zip_with(starts, next_pos, lambda a, e: F.struct(
-        a["bucket"].alias("bucket"), (e - a["pos"]).cast("bigint").alias("tf")))
-    return F.when(s.isNotNull(), F.when(n > 0, counts).otherwise(F.expr(_EMPTY_COUNTS)))
+    last = F.greatest(F.size(s) - 1, F.lit(0))
+    previous = F.concat(F.array(F.lit(-1)), F.slice(s, 1, last))
+    places = F.arrays_zip(s.alias("bucket"), previous.alias("previous"),
+                          F.sequence(F.lit(0), last).alias("pos"))
+    return F.filter(places, lambda e: e["bucket"] != e["previous"])
+
+
+def _run_counts(starts: Column, n: Column) -> Column:
+    """``(bucket, tf)`` per run of an array of ``n`` ids: a run's length is the
+    distance from its start to the next one."""
+    pos = starts["pos"]
+    next_pos = F.slice(F.concat(pos, F.array(n)), 2, F.size(starts))
+    tf = F.zip_with(next_pos, pos, lambda end, start: (end - start).cast("bigint"))
+    return F.arrays_zip(starts["bucket"].alias("bucket"), tf.alias("tf"))
 
 
 def bucket_counts(grams, num_features: int = NUM_FEATURES) -> Column:
@@ -81,7 +79,8 @@ def bucket_counts(grams, num_features: int = NUM_FEATURES) -> Column:
     appear; a null gram list gives null. The cost per row is n log n in its
     number of grams.
     """
-    return _run_counts(F.array_sort(gram_buckets(grams, num_features)))
+    ids = F.array_sort(gram_buckets(grams, num_features))
+    return _run_counts(_run_starts(ids), F.size(ids))
 
 
 def code_points(text) -> Column:
@@ -94,10 +93,11 @@ def with_bucket_counts(df: DataFrame, text_col: str = "text", out_col: str = "fe
     """Add the term counts of :func:`bucket_counts` of ``text_col``'s
     bigrams as ``out_col``.
 
-    The sorted bucket ids are materialized in their own projection first, so
-    the regex and the hash run once per row however often the later steps
-    read them.
+    The sorted bucket ids, and then the starts of their runs, are materialized
+    in their own projections first, so the regex, the hash and the search for
+    runs are done once per row however often the later steps read them.
     """
-    b = "_sorted_buckets"
+    b, starts = "_sorted_buckets", "_run_starts"
     ids = df.withColumn(b, F.array_sort(gram_buckets(char_bigrams(text_col), num_features)))
-    return ids.withColumn(out_col, _run_counts(F.col(b))).drop(b)
+    runs = ids.withColumn(starts, _run_starts(F.col(b)))
+    return runs.withColumn(out_col, _run_counts(F.col(starts), F.size(b))).drop(b, starts)

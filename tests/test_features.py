@@ -107,6 +107,16 @@ def test_two_forms_of_bucket_counts_agree(spark, sf001):
     assert one.exceptAll(two).count() == 0 and two.exceptAll(one).count() == 0
 
 
+def test_runs_of_buckets_are_searched_once(spark):
+    from poststream.functions.text import with_bucket_counts
+    df = spark.createDataFrame([("abab",), ("",), (None,), ("a",), ("a",)], "text string").coalesce(1)
+    counted = with_bucket_counts(df, "text", "f")
+    got = [None if r["f"] is None else [(x["bucket"], x["tf"]) for x in r["f"]] for r in counted.collect()]
+    assert got == [[(220, 1), (683, 2)], [], None, [(170, 1)], [(170, 1)]]
+    plan = counted._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("filter(") == 1 and plan.count("regexp_extract_all(") == 1
+
+
 def test_bucket_runs_match_python_counts_on_random_texts(spark):
     """Both forms of the per-row counts equal a plain count of each text's
     grams by bucket, over random made-up texts of mixed scripts."""
