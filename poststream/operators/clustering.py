cluster_sizes: compare posts with centres over plain numbers

Symptom: Counting posts per cluster took 2425 s of JVM CPU per GB of posts (0.03 GB, 400,000 posts).
Evidence: Nearly all of it was in the stage that scores texts. Its innermost step runs once per bucket and centre; each time it unpacked a struct, converted the count twice, looked up the centre and doubled a value.
Fix: Buckets and counts are read as two flat arrays, converted once per text, and centres are doubled once for the whole job. The additions and their order are as before, so distances are equal to the last bit.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1413 -> 577 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 125 -> 48 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 7986 -> 2968 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 1.05 GB, longest task 294 -> 110 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 1 GB of input CPU 1316 -> 656 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 113 -> 53 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -133,34 +133,33 @@ def featurize(df: DataFrame, text_col: str = "text", num_features: int = NUM_FEA
 
 
 def _model_constant(model: CenterModel) -> tuple[Column, Column, Column]:
-    centers = F.from_json(F.lit(json.dumps([list(c) for c in model.centers])),
+    """Doubled centres, their squared lengths and their cluster ids."""
+    doubled = F.from_json(F.lit(json.dumps([[2.0 * x for x in c] for c in model.centers])),
                           "array<array<double>>")
     norms = F.from_json(F.lit(json.dumps([sum(x * x for x in c) for c in model.centers])),
                         "array<double>")
     ids = F.array(*[F.lit(c) for c in model.clusters])
-    return centers, norms, ids
+    return doubled, norms, ids
 
 
-def nearest_center(features, model: CenterModel) -> Column:
-    """``struct<sq_distance double, cluster int>`` of the nearest centre.
+def nearest_center(buckets, counts, model: CenterModel) -> Column:
+    """``struct<sq_distance double, cluster int>`` of the centre nearest to the
+    vector that has these ``counts`` (doubles) in these ``buckets``.
 
-    Ties go to the lowest cluster id. A null feature list gives null.
+    Ties go to the lowest cluster id. Null buckets give null. The innermost steps
+    run once per bucket and centre, so they read plain numbers, not structs.
     """
     if model.k * model.num_features > MAX_MODEL_VALUES:
         raise ValueError("model too large to ship to tasks")
-    feats = F.col(features) if isinstance(features, str) else features
-    centers, norms, ids = _model_constant(model)
+    doubled, norms, ids = _model_constant(model)
 
-    def distance(j):
-        center = centers[j]
-        return norms[j] + F.aggregate(
-            feats, F.lit(0.0),
-            lambda acc, f: acc + f["tf"] * (f["tf"] - 2.0 * center[f["bucket"]]))
+    def distance(center, j):
+        terms = F.zip_with(counts, buckets, lambda tf, bucket: tf * (tf - center[bucket]))
+        return norms[j] + F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
 
-    scored = F.transform(F.sequence(F.lit(0), F.lit(model.k - 1)),
-                         lambda j: F.struct(distance(j).alias("sq_distance"),
-                                            ids[j].alias("cluster")))
-    return F.when(feats.isNotNull(), F.array_min(scored))
+    scored = F.transform(doubled, lambda center, j: F.struct(
+        distance(center, j).alias("sq_distance"), ids[j].alias("cluster")))
+    return F.when(F.col(buckets).isNotNull(), F.array_min(scored))
 
 
 def assign_clusters(df: DataFrame, model: CenterModel, text_col: str = "text",
@@ -176,8 +175,13 @@ def assign_clusters(df: DataFrame, model: CenterModel, text_col: str = "text",
     feats = featurize(df, text_col, model.num_features, "_features")
     no_score = F.struct(F.lit(None).cast("double").alias("sq_distance"),
                         F.lit(None).cast("int").alias("cluster"))
-    nearest = F.coalesce(nearest_center("_features", model), no_score) if model.k else no_score
-    out = feats.select("*", F.inline(F.array(nearest)))
+    if model.k:
+        feats = feats.select("*", F.col("_features.bucket").alias("_buckets"),
+                             F.col("_features.tf").cast("array<double>").alias("_counts"))
+        nearest = F.coalesce(nearest_center("_buckets", "_counts", model), no_score)
+    else:
+        nearest = no_score
+    out = feats.select("*", F.inline(F.array(nearest))).drop("_buckets", "_counts")
     return out if keep_features else out.drop("_features")
 
 

@@ -58,6 +58,23 @@ def test_tie_goes_to_lowest_cluster(spark):
     assert got == [(0, 0.0), (0, 2.0), (1, 0.0), (0, 1.0), (None, None)]
 
 
+def test_innermost_scoring_steps_read_plain_numbers(spark):
+    """Null, empty and repeated texts keep their scores, a centre that is no number is
+    never the nearest, and no step per bucket and centre unpacks a struct."""
+    centers = [[0.0] * 1000, [0.0] * 1000, [float("nan")] * 1000]
+    centers[0][683] = 1.0
+    centers[1][170] = 1.0
+    model = CenterModel((7, 3, 1), tuple(tuple(c) for c in centers), 1000)
+    texts = ["abab", "ab", "ab", "a", "", None]
+    df = spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1)
+    scored = clustering.assign_clusters(df, model)
+    assert scored.columns == ["text", "sq_distance", "cluster"]
+    assert [(r["cluster"], r["sq_distance"]) for r in scored.collect()] == \
+        [(7, 2.0), (7, 0.0), (7, 0.0), (3, 0.0), (3, 1.0), (None, None)]
+    plan = scored._jdf.queryExecution().optimizedPlan().toString()
+    assert ".tf" not in plan.split("inline(")[1].split("\n")[0]
+
+
 def test_cluster_assign_matches_dense(spark, sf001, scored):
     model, rows, vecs, expect = scored
     got = q.cluster_assign(spark, sf001).collect()
