cluster_language_mix: sort bucket ids as plain numbers

Symptom: Counting posts per cluster and language took 1642 s of JVM CPU and 20 s of GC per GB of posts (0.03 GB, 400,000 posts).
Evidence: Timed alone on 40,000 posts, array_sort added about 1.5 s to the 1 s that splitting and hashing the texts takes; sort_array added 0.2 s. array_sort compares each pair of ids with an interpreted function.
Fix: Bucket ids are sorted with sort_array, which sorts integers directly. Ids are never null, so the order is the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1458 -> 662 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 125 -> 55 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 7211 -> 3393 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.08 GB, longest task 253 -> 127 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 1436 -> 698 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 126 -> 57 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -79,7 +79,7 @@ def bucket_counts(grams, num_features: int = NUM_FEATURES) -> Column:
     appear; a null gram list gives null. The cost per row is n log n in its
     number of grams.
     """
-    ids = F.array_sort(gram_buckets(grams, num_features))
+    ids = F.sort_array(gram_buckets(grams, num_features))
     return _run_counts(_run_starts(ids), F.size(ids))
 
 
@@ -98,6 +98,6 @@ def with_bucket_counts(df: DataFrame, text_col: str = "text", out_col: str = "fe
     runs are done once per row however often the later steps read them.
     """
     b, starts = "_sorted_buckets", "_run_starts"
-    ids = df.withColumn(b, F.array_sort(gram_buckets(char_bigrams(text_col), num_features)))
+    ids = df.withColumn(b, F.sort_array(gram_buckets(char_bigrams(text_col), num_features)))
     runs = ids.withColumn(starts, _run_starts(F.col(b)))
     return runs.withColumn(out_col, _run_counts(F.col(starts), F.size(b))).drop(b, starts)

@@ -115,6 +115,7 @@ def test_runs_of_buckets_are_searched_once(spark):
     assert got == [[(220, 1), (683, 2)], [], None, [(170, 1)], [(170, 1)]]
     plan = counted._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("filter(") == 1 and plan.count("regexp_extract_all(") == 1
+    assert "array_sort(" not in plan       # it compares numbers with a lambda function
 
 
 def test_bucket_runs_match_python_counts_on_random_texts(spark):
